@@ -119,13 +119,17 @@ def strict_ratings(records: DataFrame) -> DataFrame:
     return checked.select(*RATING_COLUMNS)
 
 
-def triage(records: DataFrame) -> DataFrame:
-    """Each distinct record (redeliveries count once) with an ``outcome`` of
-    'accepted' or 'quarantined', its parsed fields, raw value and reason."""
-    distinct = records.dropDuplicates(RECORD_KEY)
-    parsed = parse_records(distinct)
+def classify_records(records: DataFrame) -> DataFrame:
+    """Records with an ``outcome`` of 'accepted' or 'quarantined', their parsed fields,
+    raw value and reason."""
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
-    return parsed.withColumn("outcome", outcome)
+    return parse_records(records).withColumn("outcome", outcome)
+
+
+def triage(records: DataFrame) -> DataFrame:
+    """Each distinct record (redeliveries count once), classified as accepted or
+    quarantined."""
+    return classify_records(records.dropDuplicates(RECORD_KEY))
 
 
 def write_triaged(triaged: DataFrame, target: str) -> None:
