@@ -37,6 +37,11 @@ def root():
     return data_root("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_root():
+    return data_root("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def small_root():
     return data_root("sf0.001")
