@@ -93,50 +93,73 @@ def tune_als(train: DataFrame, validation: DataFrame, settings: Sequence[AlsSett
     return trials, best_model, settings[best_index]
 
 
-def top_n_unseen(model: ALSModel, seen: DataFrame, catalog: DataFrame, n: int = 10,
-                 tier_base: int = 64) -> DataFrame:
+def _power_of_two_at_least(x) -> F.Column:
+    return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(x, F.lit(1))))).cast("int")
+
+
+def _ranked_lists(recs: DataFrame, allowed: DataFrame, seen: DataFrame, n: int) -> DataFrame:
+    """Exploded top lists with seen and non-recommendable movies removed, ranked per user."""
+    exploded = recs.select(F.col(USER).cast("bigint").alias(USER), F.explode("recommendations").alias("r")).select(
+        USER, F.col(f"r.{ITEM}").cast("bigint").alias(ITEM), F.col("r.rating").cast("double").alias("score")
+    )
+    kept = exploded.join(allowed, ITEM, "left_semi").join(seen, [USER, ITEM], "left_anti")
+    order = Window.partitionBy(USER).orderBy(F.col("score").desc(), F.col(ITEM).asc())
+    return kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+
+
+def top_n_unseen(model: ALSModel, seen: DataFrame, catalog: DataFrame, n: int = 10, slack: int = 16) -> DataFrame:
     """The ``n`` best-scoring catalog movies each user has not seen, with ranks.
 
     ``seen`` holds distinct ``(user_id, movie_id)`` pairs and ``catalog`` the movie
-    ids that may be recommended. Only users with factors get rows. For each user, ALS
-    asks for ``n`` plus the number of candidates that may have to be skipped: their
-    seen movies and the trained movies outside the catalog. Users are grouped into
-    tiers by their seen count (up to ``tier_base``, then doubling), so a very active
-    user enlarges only the request of its own small tier; each tier is scored with
-    Spark's blocked all-items scoring, which keeps a bounded top list per user.
+    ids that may be recommended. Only users with factors get rows.
+
+    Every user first gets a top list of ``n + slack`` movies (rounded up to a power of
+    two) from one all-users scoring pass. Seen and non-catalog movies are removed; a
+    user left with fewer than ``n`` is asked again with a list of at least ``n`` plus
+    its seen count plus ``slack``, doubling each round, until the list covers every
+    trained movie. Very active users therefore only enlarge their own, small retry
+    rounds. The result is exact, and every round uses Spark's blocked scoring, which
+    keeps a bounded top list per user.
     """
     spark = model.userFactors.sparkSession
     trained = model.itemFactors.select(F.col("id").cast("bigint").alias(ITEM))
-    outside = trained.join(catalog.select(ITEM).distinct(), ITEM, "left_anti").count()
-    users = model.userFactors.select(F.col("id").cast("bigint").alias(USER))
-    seen_trained = seen.join(trained, ITEM, "left_semi")
-    seen_counts = seen_trained.groupBy(USER).agg(F.count(F.lit(1)).alias("n_seen"))
-    tier = F.when(F.col("n_seen") <= tier_base, 0).otherwise(
-        F.ceil(F.log2(F.col("n_seen") / F.lit(float(tier_base)))).cast("int")
-    )
-    # The tier table is read once per tier; a reliable checkpoint computes it once
-    # and survives lost executors.
-    tiered = users.join(seen_counts, USER, "left").fillna(0, ["n_seen"]).withColumn("tier", tier).checkpoint()
-    tiers = sorted(r.tier for r in tiered.select("tier").distinct().collect())
-    parts = []
-    for t in tiers:
-        request = n + outside + tier_base * (2**t)
-        subset = tiered.where(F.col("tier") == t).select(F.col(USER).cast("int").alias(USER))
-        recs = model.recommendForUserSubset(subset, int(request))
-        parts.append(
-            recs.select(F.col(USER).cast("bigint").alias(USER), F.explode("recommendations").alias("r"))
-            .select(USER, F.col(f"r.{ITEM}").cast("bigint").alias(ITEM),
-                    F.col("r.rating").cast("double").alias("score"))
-        )
-    if not parts:
+    n_items = trained.count()
+    if n_items == 0:
         return spark.createDataFrame([], f"{USER} bigint, rank int, {ITEM} bigint, score double")
-    candidates = parts[0]
-    for part in parts[1:]:
-        candidates = candidates.unionByName(part)
-    kept = (
-        candidates.join(catalog.select(ITEM).distinct(), ITEM, "left_semi")
-        .join(seen, [USER, ITEM], "left_anti")
-    )
-    order = Window.partitionBy(USER).orderBy(F.col("score").desc(), F.col(ITEM).asc())
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-    return ranked.select(USER, F.col("rank").cast("int"), ITEM, "score")
+    allowed = catalog.select(ITEM).distinct().join(trained, ITEM, "left_semi")
+    seen_counts = seen.join(trained, ITEM, "left_semi").groupBy(USER).agg(F.count(F.lit(1)).alias("n_seen"))
+    users = model.userFactors.select(F.col("id").cast("bigint").alias(USER))
+    first_k = min(n_items, 1 << (n + slack - 1).bit_length())
+    need = F.least(_power_of_two_at_least(F.lit(n + slack) + F.col("n_seen")), F.lit(n_items))
+    needs = users.join(seen_counts, USER, "left").fillna(0, ["n_seen"]).select(USER, need.alias("need"))
+    pending = None
+    done = []
+    while True:
+        if pending is None:
+            recs = model.recommendForAllUsers(first_k)
+            asked = users.select(USER, F.lit(first_k).alias("k"))
+        else:
+            sizes = sorted(r.k for r in pending.select("k").distinct().collect())
+            if not sizes:
+                break
+            recs = None
+            for k in sizes:
+                subset = pending.where(F.col("k") == k).select(F.col(USER).cast("int").alias(USER))
+                part = model.recommendForUserSubset(subset, int(k))
+                recs = part if recs is None else recs.unionByName(part)
+            asked = pending
+        # One reliable checkpoint per round: the lists are scored once, and a lost
+        # executor recovers from the checkpoint instead of rescoring.
+        lists = _ranked_lists(recs, allowed, seen, n).checkpoint()
+        found = lists.groupBy(USER).agg(F.count(F.lit(1)).alias("found"))
+        status = asked.join(found, USER, "left").fillna(0, ["found"])
+        complete = (F.col("found") >= n) | (F.col("k") >= n_items)
+        done.append(lists.join(status.where(complete).select(USER), USER, "left_semi"))
+        retry = status.where(~complete).join(needs, USER, "inner")
+        pending = retry.select(
+            USER, F.least(F.greatest(F.col("k") * 2, F.col("need")), F.lit(n_items)).alias("k")
+        ).checkpoint()
+    result = done[0]
+    for part in done[1:]:
+        result = result.unionByName(part)
+    return result.select(USER, F.col("rank").cast("int"), ITEM, "score")
