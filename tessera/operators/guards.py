@@ -19,6 +19,17 @@ def fail_unless(df: DataFrame, ok: Column, message: Column) -> DataFrame:
     return df.where(F.assert_true(F.coalesce(ok, F.lit(False)), message).isNull())
 
 
+def seal(df: DataFrame) -> DataFrame:
+    """Fix the computed columns of ``df`` so a later filter reads them as values.
+
+    Catalyst pushes a filter below the projections that compute its inputs by pasting
+    their expressions into the condition; for a parse built from regular expressions
+    that repeats the work once per reference. Passing each row through a one-element
+    generator (``inline``) stops that: filters above it read the generated columns.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows.
 

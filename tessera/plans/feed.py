@@ -8,8 +8,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.ratings import parse_rating_value
-from tessera.operators.guards import fail_unless
+from tessera.functions.ratings import with_parsed_rating
+from tessera.operators.guards import fail_unless, seal
 from tessera.session import fresh_path
 from tessera.sinks.files import write_table
 from tessera.sinks.snapshots import read_snapshot, snapshot_versions, write_snapshot
@@ -100,16 +100,13 @@ def feed_table(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Feed records with their parsed rating fields and a ``reason`` (null when valid)."""
-    parsed = parse_rating_value(F.col("msg_value")).alias("parsed")
-    return records.select(*RECORD_KEY, "msg_value", parsed).select(
-        *RECORD_KEY, "msg_value", *[F.col(f"parsed.{c}").alias(c) for c in RATING_COLUMNS + ["reason"]]
-    )
+    return with_parsed_rating(records.select(*RECORD_KEY, "msg_value"), "msg_value")
 
 
 def strict_ratings(records: DataFrame) -> DataFrame:
     """Typed rating rows, one per record; the job fails on the first malformed value,
     naming it. The check is a filter, so it also runs for counts and narrow selects."""
-    parsed = parse_records(records)
+    parsed = seal(parse_records(records))
     checked = fail_unless(
         parsed,
         F.col("reason").isNull(),
@@ -260,7 +257,7 @@ def ratings_union_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_rating_updates(records: DataFrame) -> DataFrame:
     """Rating rows of the 'ratings' topic whose value parses; the others are skipped."""
-    parsed = parse_records(subscribed(records, ["ratings"]))
+    parsed = seal(parse_records(subscribed(records, ["ratings"])))
     return parsed.where(F.col("reason").isNull()).select(*RATING_COLUMNS)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.cells import row_key
 from tessera.functions.text import parse_decimal, parse_integer, split_fields
 from tessera.operators.cells import to_cells, write_cells
+from tessera.operators.guards import seal
 from tessera.session import fresh_path
 from tessera.sources.tables import read_table
 
@@ -81,7 +82,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def usable(lines: DataFrame) -> DataFrame:
     """Usable lines with one column per field, named as in the file layout."""
-    split = with_fields(lines).where(
+    split = seal(with_fields(lines)).where(
         F.col("line").isNotNull() & (F.col("line") != "") & (F.size("f") == len(TICK_FIELDS))
     )
     return split.select("src", "line", *[F.col("f")[i].alias(name) for i, name in enumerate(TICK_FIELDS)])

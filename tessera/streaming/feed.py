@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.calendar import event_time, utc_date_of_timestamp
+from tessera.operators.guards import seal
 from tessera.plans.feed import RATING_TOPICS, RECORD_KEY, classify_records, read_accepted
 from tessera.session import fresh_path
 from tessera.sources.broker import read_feed_stream, subscribed
@@ -62,7 +63,7 @@ def parsed_feed_ratings(records: DataFrame, lateness: str = EVENT_LATENESS) -> D
     Copies share their value and so their event time; deduplicating on the
     event-time watermark keeps one watermark for the whole query.
     """
-    parsed = classify_records(subscribed(records, ["ratings"])).where(F.col("outcome") == "accepted")
+    parsed = seal(classify_records(subscribed(records, ["ratings"]))).where(F.col("outcome") == "accepted")
     timed = parsed.withColumn("event_time", event_time("ts")).withWatermark("event_time", lateness)
     return timed.dropDuplicatesWithinWatermark(RECORD_KEY)
 
