@@ -134,6 +134,11 @@ def write_triaged(triaged: DataFrame, target: str) -> None:
     write_table(triaged, target, mode="error", partition_by=["outcome"])
 
 
+def accepted_rows(triaged: DataFrame) -> DataFrame:
+    """Typed ratings of the accepted records of a classified feed."""
+    return triaged.where(F.col("outcome") == "accepted").select(*RECORD_KEY, *RATING_COLUMNS)
+
+
 def read_accepted(spark: SparkSession, target: str) -> DataFrame:
     """Typed ratings of a triaged feed: ``topic, slot, msg_offset, user_id, movie_id, rating, ts``."""
     return spark.read.parquet(target).where(F.col("outcome") == "accepted").select(*RECORD_KEY, *RATING_COLUMNS)

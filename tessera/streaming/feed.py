@@ -29,8 +29,6 @@ from tessera.streaming.runner import (
 )
 
 FEED_FILE = "feed_records.parquet"
-# How long after a record's broker time a redelivered copy may still arrive.
-REDELIVERY_HORIZON = "3 days"
 # Event time may lag broker time by up to three days; one more day absorbs
 # out-of-order arrival between partitions before a day's counts are final.
 EVENT_LATENESS = "4 days"
@@ -51,9 +49,17 @@ def audit_lines(records: DataFrame, topics: Iterable[str] | None = None) -> Data
     return subscribed(records, topics).select("topic", "slot", "msg_offset", line.alias("line"))
 
 
-def without_redeliveries(records: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop copies of an already seen (topic, slot, msg_offset). Keys are remembered
-    until the broker-time watermark passes them by ``horizon``."""
+def without_redeliveries(records: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop copies of an already seen (topic, slot, msg_offset).
+
+    Without ``horizon`` every key is remembered, so no record is ever lost, however
+    late a partition is replayed; the state grows by one small key per record (use the
+    RocksDB state store for large feeds). With ``horizon`` keys are forgotten once the
+    broker-time watermark passes them by that much, which bounds the state but drops
+    records that arrive later than the horizon behind the newest broker time seen.
+    """
+    if horizon is None:
+        return records.dropDuplicates(RECORD_KEY)
     return records.withWatermark("logged_at", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
@@ -122,10 +128,10 @@ def feed_audit_lines(spark: SparkSession, root: str, topics: Iterable[str] | Non
     return spark.read.parquet(target)
 
 
-def ingest_ratings(records: DataFrame) -> DataFrame:
+def ingest_ratings(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """Distinct rating-topic records with an outcome: accepted typed ratings, or
     quarantined raw values with a reason."""
-    return classify_records(without_redeliveries(subscribed(records, RATING_TOPICS)))
+    return classify_records(without_redeliveries(subscribed(records, RATING_TOPICS), horizon))
 
 
 def feed_rating_stream_ingest(spark: SparkSession, root: str, target: str | None = None,
