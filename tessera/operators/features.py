@@ -7,7 +7,7 @@ operations state the same mappings as rows.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, VectorIndexer
+from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +54,7 @@ def feature_categories(df: DataFrame, features: str = "features", max_categories
     per_value = cells.groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
     per_position = per_value.groupBy("position").agg(F.count(F.lit(1)).alias("n_values"))
     categorical = per_position.where(F.col("n_values") <= max_categories).select("position")
+    # At most one row per vector position, so the broadcast side is bounded by the width.
     kept = per_value.join(F.broadcast(categorical), "position", "left_semi")
     order = Window.partitionBy("position").orderBy((F.col("value") != 0.0).cast("int"), F.col("value"))
     return kept.select(
@@ -85,3 +86,9 @@ def principal_components(features: str = "features", output: str = "pcs", k: int
     """Project onto the top ``k`` eigenvectors of the covariance matrix. The transform
     multiplies the raw (uncentred) vector; each direction's sign is arbitrary."""
     return PCA(inputCol=features, outputCol=output, k=k)
+
+
+def assemble(df: DataFrame, columns: list[str], output: str = "assembled") -> DataFrame:
+    """One vector from scalar and vector columns, in the given order."""
+    return VectorAssembler(inputCols=columns, outputCol=output, handleInvalid="error").transform(df)
+

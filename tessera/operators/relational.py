@@ -80,3 +80,16 @@ def distinct_count_by(df: DataFrame, keys: Sequence[str], value: str, name: str)
         .select(*keys, value).distinct()
         .groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
     )
+
+
+def in_range(df: DataFrame, column: str, lo=None, hi=None) -> DataFrame:
+    """Rows with ``lo <= column < hi`` (either bound may be left open). A range on a
+    plain column is pushed into the Parquet scan."""
+    c = F.col(column)
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (c >= F.lit(lo))
+    if hi is not None:
+        cond = cond & (c < F.lit(hi))
+    return df.where(cond)
+
