@@ -8,6 +8,7 @@ lineage into the session's checkpoint folder every ``checkpoint_interval`` itera
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -69,28 +70,39 @@ def grid(ranks: Sequence[int], regs: Sequence[float], iterations: Sequence[int])
 
 
 def tune_als(train: DataFrame, validation: DataFrame, settings: Sequence[AlsSetting],
-             seed: int = DEFAULT_SEED) -> tuple[DataFrame, ALSModel, AlsSetting]:
+             seed: int = DEFAULT_SEED, parallelism: int = 2) -> tuple[DataFrame, ALSModel, AlsSetting]:
     """Fit one model per setting on ``train`` and score ``validation``.
 
     Returns the trials table (``rank, reg, iterations, n_scored, rmse, chosen``), the
     winning model and its setting; the lowest RMSE wins and ties go to the earlier
-    setting. Only one number pair per setting reaches the driver.
+    setting. Up to ``parallelism`` fits run at once (their Spark jobs share the
+    cluster); only one number pair per setting reaches the driver.
     """
     spark = train.sparkSession
-    results, best = [], None
-    for index, setting in enumerate(settings):
+
+    def trial(setting: AlsSetting):
         model = fit_als(train, rank=setting.rank, max_iter=setting.iterations, reg=setting.reg, seed=seed)
         row = holdout_error(model, validation).first()
         rmse = float("nan") if row.rmse is None else float(row.rmse)
-        results.append((setting.rank, float(setting.reg), setting.iterations, int(row.n_scored), rmse))
-        if best is None or (not math.isnan(rmse) and (math.isnan(best[0]) or rmse < best[0])):
-            best = (rmse, index, model)
-    _, best_index, best_model = best
-    rows = [(*r, i == best_index) for i, r in enumerate(results)]
+        return model, int(row.n_scored), rmse
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        outcomes = list(pool.map(trial, settings))
+    best_index = None
+    for index, (_, _, rmse) in enumerate(outcomes):
+        if math.isnan(rmse):
+            continue
+        if best_index is None or rmse < outcomes[best_index][2]:
+            best_index = index
+    best_index = 0 if best_index is None else best_index
+    rows = [
+        (s.rank, float(s.reg), s.iterations, n_scored, rmse, i == best_index)
+        for i, (s, (_, n_scored, rmse)) in enumerate(zip(settings, outcomes))
+    ]
     trials = spark.createDataFrame(
         rows, "rank int, reg double, iterations int, n_scored bigint, rmse double, chosen boolean"
     )
-    return trials, best_model, settings[best_index]
+    return trials, outcomes[best_index][0], settings[best_index]
 
 
 def _power_of_two_at_least(x) -> F.Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,16 +54,22 @@ def squad_cluster_assignment(spark: SparkSession, root: str, k: int = 3, max_ite
 
 
 def squad_kmeans_cost_by_k(spark: SparkSession, root: str, ks=range(2, 9), max_iter: int = 100,
-                           seed: int = DEFAULT_SEED) -> DataFrame:
-    """k-means cost for each k, to guide the choice of k; points are persisted once."""
+                           seed: int = DEFAULT_SEED, parallelism: int = 4) -> DataFrame:
+    """k-means cost for each k, to guide the choice of k. Points are persisted once and
+    up to ``parallelism`` fits run at once, so their many short iteration jobs overlap."""
     pts = squad_points(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit_cost(k: int):
+        # MLlib's default tolerance: the report compares costs across k, so it does
+        # not need the exact fixed point the centre report iterates to.
+        model = cluster.fit_kmeans(pts, k, max_iter, seed, tol=1e-4)
+        centres = [list(map(float, c)) for c in model.clusterCenters()]
+        c = cluster.cost(pts, COORDS, centres).first()
+        return int(k), float(c.cost), int(c.n_points)
+
     try:
-        rows = []
-        for k in ks:
-            model = cluster.fit_kmeans(pts, k, max_iter, seed)
-            centres = [list(map(float, c)) for c in model.clusterCenters()]
-            c = cluster.cost(pts, COORDS, centres).first()
-            rows.append((int(k), float(c.cost), int(c.n_points)))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(fit_cost, list(ks)))
     finally:
         pts.unpersist()
     return spark.createDataFrame(rows, "k int, cost double, n_points bigint")
