@@ -61,3 +61,42 @@ def test_assemble_and_vector_text(spark):
     out = assemble(df, ["label", "f"]).select(as_array("assembled").alias("a"))
     row = out.select(bracketed(F.col("a")).alias("t")).first()
     assert row.t == "[1.0,0.0,2.5]"
+
+
+def test_naive_bayes_reports_original_labels(spark):
+    from tessera.operators import classify
+    from tessera.operators.features import label_indexer
+
+    df = spark.createDataFrame(
+        [(1.0, [3.0, 0.0]), (1.0, [4.0, 1.0]), (2.0, [0.0, 5.0]), (2.0, [1.0, 4.0])], "label double, f array<double>"
+    ).select("label", as_vector("f").alias("features"))
+    labels = label_indexer("label").fit(df)
+    _, scored = classify.fit_and_score(df, df, [], classify.naive_bayes("features"), labels)
+    assert {r.predicted_label for r in scored.collect()} == {"1.0", "2.0"}
+
+
+def test_fifth_value_makes_position_continuous(spark):
+    from tessera.operators.features import feature_categories
+
+    four = spark.createDataFrame([([v],) for v in [-1.0, 0.0, 4.0, 5.0]], "features array<double>")
+    assert feature_categories(four).count() == 4
+    five = spark.createDataFrame([([v],) for v in [-1.0, 0.0, 4.0, 5.0, 6.0]], "features array<double>")
+    assert feature_categories(five).count() == 0
+
+
+def test_audit_line_writes_null_key_and_value(spark):
+    import datetime as dt
+
+    from tessera.streaming.feed import audit_lines
+
+    rows = [("audit", 0, 7, None, None, dt.datetime(2003, 3, 1)), ("t", 1, 8, "k", "", dt.datetime(2003, 3, 1))]
+    df = spark.createDataFrame(rows, "topic string, slot int, msg_offset bigint, msg_key string, msg_value string, logged_at timestamp")
+    got = sorted(r.line for r in audit_lines(df).collect())
+    assert got == ["======== topic: audit,key:null,offset:7,value:null", "======== topic: t,key:k,offset:8,value:"]
+
+
+def test_half_price_rounds_up(spark):
+    from tessera.sources.json_lines import BOOK_SCHEMA, parse_json_lines
+
+    lines = spark.createDataFrame([('{"id": 1, "price": 12.5}',)], "line string")
+    assert str(parse_json_lines(lines, BOOK_SCHEMA).first().price) == "13"
