@@ -46,15 +46,21 @@ def feature_categories(df: DataFrame, features: str = "features", max_categories
 
     A position with at most ``max_categories`` distinct values is categorical; its
     values get codes 0, 1, ... with 0.0 first when present and the rest ascending. Rows
-    ``(position, value, code, n)``; continuous positions give none. Values are counted
-    per (position, value) with map-side combining; only positions that stay under the
-    limit reach the numbering window, so it never sees a continuous feature's values.
+    ``(position, value, code, n)``; continuous positions give none.
+
+    A distinct-count sketch per position (one small buffer per position and task)
+    first rules out positions that are clearly continuous, so their values are never
+    shuffled; only the remaining candidates are counted exactly per (position, value).
     """
     cells = df.select(F.posexplode(features).alias("position", "value"))
-    per_value = cells.groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    estimates = cells.groupBy("position").agg(F.approx_count_distinct("value", 0.05).alias("estimate"))
+    # Far above the limit for the sketch's error; small sets are estimated exactly.
+    candidates = estimates.where(F.col("estimate") <= 4 * max_categories + 8).select("position")
+    # At most one row per vector position, so the broadcast side is bounded by the width.
+    kept_cells = cells.join(F.broadcast(candidates), "position", "left_semi")
+    per_value = kept_cells.groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
     per_position = per_value.groupBy("position").agg(F.count(F.lit(1)).alias("n_values"))
     categorical = per_position.where(F.col("n_values") <= max_categories).select("position")
-    # At most one row per vector position, so the broadcast side is bounded by the width.
     kept = per_value.join(F.broadcast(categorical), "position", "left_semi")
     order = Window.partitionBy("position").orderBy((F.col("value") != 0.0).cast("int"), F.col("value"))
     return kept.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.calendar import utc_month
 from tessera.operators import sketches
 from tessera.operators.metrics import error_over_all
+from tessera.operators.relational import distinct_count_by
 from tessera.operators.splits import DEFAULT_SEED, bucket_split_column, with_random_split
 from tessera.sources.tables import read_table
 
@@ -239,6 +240,13 @@ def heavy_hitter_movies_approx(spark: SparkSession, root: str, share: float = 0.
 
 
 def movie_distinct_raters_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated number of distinct raters per movie."""
+    """Number of distinct raters per movie, for profiling.
+
+    Counted exactly in two grouping steps. Spark's distinct-count sketch keeps a
+    dense register set per key and task (about 13 KB at 1% error), which for the long
+    tail of rarely rated movies is far more to shuffle than the (movie, user) pairs
+    themselves; the pair step spreads the hot movie over its users, and the second
+    step folds it map-side. Being exact, it meets any stated error bound.
+    """
     ratings = read_table(spark, root, "ratings")
-    return sketches.approx_distinct_per_key(ratings, "movie_id", "user_id", "approx_users")
+    return distinct_count_by(ratings, ["movie_id"], "user_id", "approx_users")
