@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.calendar import utc_date_of_timestamp
 from tessera.functions.ratings import with_parsed_rating
 from tessera.operators.guards import fail_unless, seal
 from tessera.session import fresh_path
@@ -98,6 +99,30 @@ def feed_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_records").select(*FEED_COLUMNS)
 
 
+def event_lag_by_day(records: DataFrame, topics=RATING_TOPICS) -> DataFrame:
+    """Per topic and UTC day of broker time: distinct well-formed rating records and how
+    far their event time lags broker time (median, 99th percentile, maximum, and how
+    many lag more than an hour or more than three days). The lag profile is what a
+    stream's event-time watermark has to absorb."""
+    distinct = subscribed(records, topics).dropDuplicates(RECORD_KEY)
+    parsed = seal(with_parsed_rating(distinct.select(*RECORD_KEY, "msg_value", "logged_at"), "msg_value"))
+    timed = parsed.where(F.col("reason").isNull()).select(
+        "topic",
+        utc_date_of_timestamp("logged_at").alias("day"),
+        (F.unix_seconds("logged_at") - F.col("ts")).alias("lag"),
+    )
+    return timed.groupBy("topic", "day").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.percentile_approx("lag", F.array(F.lit(0.5), F.lit(0.99)), 10_000).alias("q"),
+        F.max("lag").alias("max_lag_s"),
+        F.count(F.when(F.col("lag") > 3_600, 1)).alias("n_over_1h"),
+        F.count(F.when(F.col("lag") > 3 * 86_400, 1)).alias("n_over_3d"),
+    ).select(
+        "topic", "day", "n_records", F.col("q")[0].alias("p50_lag_s"), F.col("q")[1].alias("p99_lag_s"),
+        "max_lag_s", "n_over_1h", "n_over_3d",
+    )
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Feed records with their parsed rating fields and a ``reason`` (null when valid)."""
     return with_parsed_rating(records.select(*RECORD_KEY, "msg_value"), "msg_value")
@@ -278,3 +303,9 @@ def feed_replay_from_offsets(spark: SparkSession, root: str,
                              offsets: Mapping[tuple[str, int], int] | None = None) -> DataFrame:
     """Feed records at or after explicit per-partition starting offsets."""
     return replay(feed_table(spark, root), DEFAULT_REPLAY_OFFSETS if offsets is None else offsets)
+
+
+def feed_event_lag_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Event-time lag of the rating topics per broker day, to size stream watermarks."""
+    return event_lag_by_day(feed_table(spark, root))
+

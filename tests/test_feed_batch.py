@@ -76,3 +76,23 @@ def test_replay_laws(spark, root):
     raised = {k: 5 for k in all_zero}
     assert feed.replay(table, raised).count() < table.count()
     assert feed.replay(table, {}).count() == 0
+
+
+def test_event_lag_profile(spark, root):
+    from tests.oracle import duck_rows
+
+    got = {(r.topic, str(r.day)): r for r in feed.feed_event_lag_daily(spark, root).collect()}
+    exact = duck_rows(root, feed.PARSED_FEED_SQL + """
+        , d AS (SELECT DISTINCT v.topic, v.slot, v.msg_offset, v.ts, f.logged_at FROM valid v
+                JOIN feed_records f USING (topic, slot, msg_offset)
+                WHERE v.topic IN ('ratings', 'ratings_legacy'))
+        SELECT topic, CAST(CAST(logged_at AS DATE) AS VARCHAR), COUNT(*),
+               MAX(CAST(floor(epoch(logged_at)) AS BIGINT) - ts),
+               COUNT(*) FILTER (WHERE CAST(floor(epoch(logged_at)) AS BIGINT) - ts > 3600),
+               list(CAST(floor(epoch(logged_at)) AS BIGINT) - ts ORDER BY CAST(floor(epoch(logged_at)) AS BIGINT) - ts)
+        FROM d GROUP BY 1, 2""")
+    assert len(got) == len(exact)
+    for topic, day, n, max_lag, over_hour, lags in exact:
+        r = got[(topic, day)]
+        assert (r.n_records, r.max_lag_s, r.n_over_1h) == (n, max_lag, over_hour)
+        assert r.p50_lag_s in lags and r.p99_lag_s in lags and r.p50_lag_s <= r.p99_lag_s
