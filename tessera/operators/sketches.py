@@ -12,7 +12,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +44,10 @@ def approx_quantiles(values: DataFrame, column: str, probabilities: Sequence[flo
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float, total_rows: int, name: str = "est_rows") -> DataFrame:
-    """Keys holding at least ``share`` of ``total_rows`` rows, with their row counts."""
-    threshold = share * total_rows
+    """Keys holding at least ``share`` of ``total_rows`` rows, with their row counts.
+
+    The threshold is computed in decimal arithmetic and rounded up to a whole count, so
+    a key exactly at the share is kept (binary floating point could push it over)."""
+    threshold = math.ceil(Decimal(str(share)) * total_rows)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
     return counts.where(F.col(name) >= F.lit(threshold))

@@ -73,6 +73,15 @@ SELECT CAST(COUNT(*) AS BIGINT) AS n_test, CAST(COUNT(p) AS BIGINT) AS n_scored,
 FROM scored
 """
 
+HEAVY_HITTER_MOVIES_SQL = """
+SELECT movie_id, CAST(COUNT(*) AS BIGINT) AS est_rows FROM ratings GROUP BY movie_id
+HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM ratings)
+"""
+
+MOVIE_DISTINCT_RATERS_SQL = """
+SELECT movie_id, CAST(COUNT(DISTINCT user_id) AS BIGINT) AS approx_users FROM ratings GROUP BY movie_id
+"""
+
 RATING_DEMOGRAPHICS_SQL = """
 SELECT upper(trim(m.gender)) AS gender, m.age, CAST(COUNT(*) AS BIGINT) AS n_ratings,
        CAST(COUNT(DISTINCT r.user_id) AS BIGINT) AS n_users, AVG(r.rating) AS mean_rating

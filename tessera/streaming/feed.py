@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.calendar import event_time, utc_date_of_timestamp
 from tessera.operators.guards import seal
-from tessera.plans.feed import RATING_TOPICS, RECORD_KEY, classify_records, read_accepted
+from tessera.plans.feed import PARSED_FEED_SQL, RATING_TOPICS, RECORD_KEY, classify_records, read_accepted
 from tessera.session import fresh_path
 from tessera.sources.broker import read_feed_stream, subscribed
 from tessera.streaming.runner import (
@@ -42,6 +42,14 @@ FROM feed_records
 """
 
 
+MOVIE_DAILY_COUNTS_SQL = PARSED_FEED_SQL + """
+, d AS (SELECT DISTINCT topic, slot, msg_offset, movie_id, rating, ts FROM valid WHERE topic = 'ratings')
+SELECT movie_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day, CAST(COUNT(*) AS BIGINT) AS n_ratings,
+       SUM(rating) AS sum_stars, SUM(rating) / COUNT(*) AS mean_stars
+FROM d GROUP BY 1, 2
+"""
+
+
 def audit_lines(records: DataFrame, topics: Iterable[str] | None = None) -> DataFrame:
     """One audit line per record of the subscribed topics: topic, key, offset and value,
     with ``null`` written for a missing key or value."""

@@ -25,6 +25,8 @@ CASES = [
     (ratings.cold_start_coverage, ratings.COLD_START_COVERAGE_SQL),
     (ratings.item_mean_baseline_rmse, ratings.ITEM_MEAN_BASELINE_RMSE_SQL),
     (ratings.rating_demographics, ratings.RATING_DEMOGRAPHICS_SQL),
+    (ratings.heavy_hitter_movies_approx, ratings.HEAVY_HITTER_MOVIES_SQL),
+    (ratings.movie_distinct_raters_approx, ratings.MOVIE_DISTINCT_RATERS_SQL),
     (movies.movie_rating_stats, movies.MOVIE_RATING_STATS_SQL),
     (movies.top_rated_movies, movies.TOP_RATED_MOVIES_SQL),
     (movies.genre_rating_stats, movies.GENRE_RATING_STATS_SQL),

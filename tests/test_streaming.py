@@ -115,6 +115,12 @@ def test_registered_stream_jobs_equal_batch(spark, root):
     assert subset and all(r[0] == "audit" for r in subset)
 
 
+def test_daily_counts_job_matches_sql(spark, root):
+    from tests.oracle import assert_same
+
+    assert_same(streams.movie_daily_counts_stream(spark, root), root, streams.MOVIE_DAILY_COUNTS_SQL)
+
+
 def test_error_stream_laws(spark, large_root):
     rows = streams.feed_rating_error_stream(spark, large_root).collect()
     assert rows and all(r.n_scored <= r.n_ratings for r in rows)
