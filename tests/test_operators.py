@@ -100,3 +100,12 @@ def test_half_price_rounds_up(spark):
 
     lines = spark.createDataFrame([('{"id": 1, "price": 12.5}',)], "line string")
     assert str(parse_json_lines(lines, BOOK_SCHEMA).first().price) == "13"
+
+
+def test_rmse_all_with_repeated_keys(spark):
+    actual = spark.createDataFrame([(1, 1, 3.0), (1, 1, 3.0), (2, 2, 1.0)], "user_id int, movie_id int, rating double")
+    predicted = spark.createDataFrame([(1, 1, 4.0), (1, 1, 5.0)], "user_id int, movie_id int, prediction double")
+    row = rmse_all(actual, predicted, ["user_id", "movie_id"]).first()
+    # Four pairs with errors 1, 2, 1, 2 -> SSE 10; the cold row counts only in n.
+    assert (row.n, row.n_scored) == (3, 4)
+    assert math.isclose(row.rmse_scored, math.sqrt(10 / 4)) and math.isclose(row.rmse_all, math.sqrt(10 / 3))
