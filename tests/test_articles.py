@@ -33,6 +33,7 @@ def test_tokenizer_examples(spark):
 
 
 def test_unknown_tag_fails_and_is_named(spark):
+    # A topic dictionary and tags made up for the test.
     topics = spark.createDataFrame([("体育", 0)], "tag string, label int")
     rows = spark.createDataFrame([(1, "体育"), (2, "体育 ")], "id int, tag string")
     with pytest.raises(Exception) as err:
@@ -44,6 +45,7 @@ def test_loader_rejects_wrong_field_count(spark, scratch):
     topics = spark.createDataFrame([("a", 0)], "tag string, label int")
     path = os.path.join(scratch, "lines")
     os.makedirs(path)
+    # Article lines made up for the test.
     with open(os.path.join(path, "part.txt"), "w", encoding="utf-8") as out:
         out.write("web\ta\tgood text\nweb\ta\textra\tfield\n")
     with pytest.raises(Exception) as err:

@@ -27,6 +27,7 @@ def test_book_reports_match_sql(spark, root, query, sql):
 
 
 def test_json_line_edge_cases(spark):
+    # Book lines made up for the test, including a cut-off one.
     lines = spark.createDataFrame(
         [
             ('{"id": 1, "name": "\\u6c34", "price": 26.5, "date": "2001-02-03", "lib_id": 2}',),

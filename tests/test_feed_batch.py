@@ -26,6 +26,7 @@ def test_feed_job_matches_sql(spark, root, query, sql):
 
 
 def records(spark, values):
+    # Feed records made up for the test around the given values.
     ts = dt.datetime(2003, 3, 1)
     rows = [("ratings", 0, i, str(i), v, ts) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, feed.FEED_COLUMNS)

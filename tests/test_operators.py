@@ -89,6 +89,7 @@ def test_audit_line_writes_null_key_and_value(spark):
 
     from tessera.streaming.feed import audit_lines
 
+    # Feed records made up for the test.
     rows = [("audit", 0, 7, None, None, dt.datetime(2003, 3, 1)), ("t", 1, 8, "k", "", dt.datetime(2003, 3, 1))]
     df = spark.createDataFrame(rows, "topic string, slot int, msg_offset bigint, msg_key string, msg_value string, logged_at timestamp")
     got = sorted(r.line for r in audit_lines(df).collect())

@@ -55,6 +55,7 @@ def test_drop_mode_skips_bad_lines(spark):
 
 
 def test_files_round_trip(spark, scratch):
+    # Rating lines made up for the test.
     folder = write(os.path.join(scratch, "ratings"), "part.dat", "1::10::5::978300760\n2::20::3::978302109\n")
     assert read_delimited(spark, folder, "::", RATING_SCHEMA).count() == 2
     # Points made up for the test.
@@ -80,6 +81,7 @@ def test_kafka_options_and_decoding(spark):
     assert json.loads(opts["startingOffsets"]) == {"ratings": {"0": 5, "1": 0}}
     assert kafka_options("b:1", ["t"])["startingOffsets"] == "latest"
     assert json.loads(starting_offsets_json({("t", 2): 7})) == {"t": {"2": 7}}
+    # A broker record made up for the test.
     raw = spark.createDataFrame(
         [(bytearray(b"k"), bytearray("值".encode()), "t", 0, 3, None)],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
@@ -89,6 +91,7 @@ def test_kafka_options_and_decoding(spark):
 
 
 def test_jdbc_options_split_reads():
+    # Connection details and credentials made up for the test.
     opts = jdbc_options("jdbc:x://h/db", "members", driver="D", user="u", password="p",
                         partition_column="user_id", lower_bound=1, upper_bound=1000, num_partitions=4)
     assert opts["partitionColumn"] == "user_id" and opts["numPartitions"] == "4"
