@@ -38,3 +38,17 @@ def write_cells(cells: DataFrame, target: str, ranges: int, mode: str = "overwri
     """Write sorted cells as Parquet files, one contiguous key range per file. The
     default mode replaces the target folder."""
     sort_cells(cells, ranges).write.mode(mode).parquet(target)
+
+
+def write_records_as_cells(records: DataFrame, key: F.Column, fields: Sequence[str], family: str,
+                           target: str, ranges: int, mode: str = "overwrite") -> None:
+    """Write each record's cells as sorted Parquet files with disjoint key ranges.
+
+    Records are range-partitioned on their row key before they are exploded: all
+    cells of a record share its key, so every partition still holds one contiguous
+    range, while the key sample and the shuffle move one row per record instead of
+    one per cell.
+    """
+    keyed = records.withColumn("__key", key).repartitionByRange(ranges, "__key")
+    cells = to_cells(keyed, F.col("__key"), fields, family)
+    cells.sortWithinPartitions(*CELL_ORDER).write.mode(mode).parquet(target)

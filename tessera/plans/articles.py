@@ -3,6 +3,7 @@ frequencies, per-topic counts and a naive Bayes topic classifier."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
@@ -139,11 +140,10 @@ def topic_features(articles: DataFrame, topics: DataFrame, seed: int = DEFAULT_S
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS).transform(rows)
 
 
-def classify_topics(articles: DataFrame, topics: DataFrame, seed: int = DEFAULT_SEED,
-                    smoothing: float = 1.0) -> tuple[int, DataFrame]:
-    """Train multinomial naive Bayes on the 70% part; returns the number of training
-    articles and the scored 30% part (``article_id, label, prediction``)."""
-    features = topic_features(articles, topics, seed)
+def classify_topics(features: DataFrame, smoothing: float = 1.0) -> tuple[int, DataFrame]:
+    """Train multinomial naive Bayes on the 'train' part of ``topic_features`` rows;
+    returns the number of training articles and the scored 'test' part
+    (``article_id, label, prediction``)."""
     train = features.where(F.col("split") == "train")
     test = features.where(F.col("split") == "test")
     model = NaiveBayes(smoothing=smoothing, modelType="multinomial", labelCol="label").fit(train)
@@ -154,7 +154,14 @@ def text_topic_classifier(spark: SparkSession, root: str, target: str | None = N
                           seed: int = DEFAULT_SEED) -> DataFrame:
     """Hold-out accuracy of a naive Bayes topic classifier; the scored test articles are
     kept as a table and the summary is computed from that table."""
-    n_train, scored = classify_topics(read_table(spark, root, "articles"), read_table(spark, root, "topics"), seed)
-    target = target or fresh_path(spark, "topic_predictions")
-    write_table(scored, target)
+    # Tokenising is the expensive step and the fit, the count and the scoring all
+    # read the features, so they are computed once.
+    features = topic_features(read_table(spark, root, "articles"), read_table(spark, root, "topics"), seed)
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_train, scored = classify_topics(features)
+        target = target or fresh_path(spark, "topic_predictions")
+        write_table(scored, target)
+    finally:
+        features.unpersist()
     return holdout_summary(n_train, spark.read.parquet(target))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cells import row_key
 from tessera.functions.text import parse_decimal, parse_integer, split_fields
-from tessera.operators.cells import to_cells, write_cells
+from tessera.operators.cells import to_cells, write_records_as_cells
 from tessera.operators.guards import seal
 from tessera.session import fresh_path
 from tessera.sources.tables import read_table
@@ -115,9 +115,9 @@ def tick_line_quality(spark: SparkSession, root: str) -> DataFrame:
 def export_tick_cells(spark: SparkSession, root: str, target: str, ranges: int | None = None) -> DataFrame:
     """Write the cells of every usable line to ``target`` (replacing it) as sorted files
     with disjoint key ranges, and read them back."""
-    cells = quote_cells(usable(tick_lines(spark, root)))
+    quotes = usable(tick_lines(spark, root))
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_cells(cells, target, ranges)
+    write_records_as_cells(quotes, row_key(*KEY_FIELDS), TICK_FIELDS, FAMILY, target, ranges)
     return spark.read.parquet(target)
 
 
