@@ -56,6 +56,16 @@ def test_line_edge_cases(spark):
     assert ticks.usable(lines).count() == 2
 
 
+def test_cells_with_key_separator(spark):
+    # A quote line made up for the test.
+    good = "600000,Name,SH,20190102,9,31,1.0,2.0,0.5,1.5,100,150.0,1,0"
+    lines = spark.createDataFrame([("a.csv", good)], "src string, line string")
+    cells = ticks.quote_cells(ticks.usable(lines), sep="|").collect()
+    assert len(cells) == 14
+    assert {bytes(c.row_key) for c in cells} == {b"600000|20190102|9|31"}
+    assert sorted(c.qualifier for c in cells) == sorted(ticks.TICK_FIELDS)
+
+
 def test_separator_free_keys_collide(spark):
     df = spark.createDataFrame([("a", "bc"), ("ab", "c")], "x string, y string")
     keys = {bytes(r.k) for r in df.select(row_key("x", "y").alias("k")).collect()}
