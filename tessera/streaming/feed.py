@@ -3,8 +3,8 @@
 The feed is consumed with Structured Streaming (Kafka live, or landed Parquet files
 replayed as a file stream). Every job keeps a checkpoint, so a stopped job resumes
 from where it stopped without losing or repeating output. Redelivered records, exact
-copies of an earlier (topic, slot, msg_offset), are dropped with a dedupe whose
-state is bounded by a watermark.
+copies of an earlier (topic, slot, msg_offset), are dropped by a keyed dedupe; the
+per-day aggregates bound their state with an event-time watermark.
 """
 
 from __future__ import annotations
@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 
 from tessera.functions.calendar import event_time, utc_date_of_timestamp
 from tessera.operators.guards import seal
-from tessera.plans.feed import PARSED_FEED_SQL, RATING_TOPICS, RECORD_KEY, classify_records, read_accepted
+from tessera.operators.recommend import fit_als
+from tessera.plans.feed import PARSED_FEED_SQL, RATING_COLUMNS, RATING_TOPICS, RECORD_KEY, classify_records
+from tessera.plans.ratings import rated_rows
 from tessera.session import fresh_path
 from tessera.sources.broker import read_feed_stream, subscribed
+from tessera.sources.tables import read_table
 from tessera.streaming.runner import (
     DEFAULT_TRIGGER,
     read_changelog,
+    read_output,
     run_until_caught_up,
     start_append,
     start_changelog,
@@ -33,6 +37,9 @@ FEED_FILE = "feed_records.parquet"
 # out-of-order arrival between partitions before a day's counts are final.
 EVENT_LATENESS = "4 days"
 AUDIT_FORMAT = "======== topic: %s,key:%s,offset:%s,value:%s"
+AUDIT_SCHEMA = "topic string, slot int, msg_offset bigint, line string"
+TRIAGED_SCHEMA = ("topic string, slot int, msg_offset bigint, msg_value string, user_id bigint, movie_id bigint, "
+                  "rating double, ts bigint, reason string, outcome string")
 
 FEED_AUDIT_LINES_SQL = """
 SELECT topic, slot, msg_offset,
@@ -41,7 +48,6 @@ SELECT topic, slot, msg_offset,
 FROM feed_records
 """
 
-
 MOVIE_DAILY_COUNTS_SQL = PARSED_FEED_SQL + """
 , d AS (SELECT DISTINCT topic, slot, msg_offset, movie_id, rating, ts FROM valid WHERE topic = 'ratings')
 SELECT movie_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day, CAST(COUNT(*) AS BIGINT) AS n_ratings,
@@ -133,7 +139,7 @@ def feed_audit_lines(spark: SparkSession, root: str, topics: Iterable[str] | Non
     checkpoint = checkpoint or fresh_path(spark, "audit_lines_checkpoint")
     query = start_append(audit_lines(feed_stream(spark, root), topics), target, checkpoint, every)
     run_until_caught_up(query)
-    return spark.read.parquet(target)
+    return read_output(spark, target, AUDIT_SCHEMA)
 
 
 def ingest_ratings(records: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -150,7 +156,8 @@ def feed_rating_stream_ingest(spark: SparkSession, root: str, target: str | None
     checkpoint = checkpoint or fresh_path(spark, "stream_ingest_checkpoint")
     query = start_append(ingest_ratings(feed_stream(spark, root)), target, checkpoint, every, partition_by=["outcome"])
     run_until_caught_up(query)
-    return read_accepted(spark, target)
+    triaged = read_output(spark, target, TRIAGED_SCHEMA)
+    return triaged.where(F.col("outcome") == "accepted").select(*RECORD_KEY, *RATING_COLUMNS)
 
 
 def movie_daily_counts_stream(spark: SparkSession, root: str, target: str | None = None,
@@ -160,7 +167,10 @@ def movie_daily_counts_stream(spark: SparkSession, root: str, target: str | None
     checkpoint = checkpoint or fresh_path(spark, "movie_daily_counts_checkpoint")
     query = start_changelog(daily_movie_counts(parsed_feed_ratings(feed_stream(spark, root))), target, checkpoint, every)
     run_until_caught_up(query)
-    return read_changelog(spark, target, ["movie_id", "day"], ["n_ratings", "sum_stars", "mean_stars"])
+    return read_changelog(
+        spark, target, ["movie_id", "day"], ["n_ratings", "sum_stars", "mean_stars"],
+        schema="movie_id bigint, day date, n_ratings bigint, sum_stars double, mean_stars double",
+    )
 
 
 def feed_rating_error_stream(spark: SparkSession, root: str, model: ALSModel | None = None,
@@ -168,10 +178,6 @@ def feed_rating_error_stream(spark: SparkSession, root: str, model: ALSModel | N
                              every: str = DEFAULT_TRIGGER) -> DataFrame:
     """Prediction error per UTC day of streamed feed ratings, scored by an ALS model
     fitted once on the batch ratings before the stream starts."""
-    from tessera.operators.recommend import fit_als
-    from tessera.plans.ratings import rated_rows
-    from tessera.sources.tables import read_table
-
     if model is None:
         model = fit_als(rated_rows(read_table(spark, root, "ratings")), rank=8, max_iter=5, reg=0.1)
     target = target or fresh_path(spark, "feed_error")
@@ -179,7 +185,10 @@ def feed_rating_error_stream(spark: SparkSession, root: str, model: ALSModel | N
     scored = score_with_model(parsed_feed_ratings(feed_stream(spark, root)), model)
     query = start_changelog(daily_error(scored), target, checkpoint, every)
     run_until_caught_up(query)
-    per_day = read_changelog(spark, target, ["day"], ["n_ratings", "n_scored", "sse"])
+    per_day = read_changelog(
+        spark, target, ["day"], ["n_ratings", "n_scored", "sse"],
+        schema="day date, n_ratings bigint, n_scored bigint, sse double",
+    )
     return per_day.select(
         "day", "n_ratings", "n_scored",
         F.when(F.col("n_scored") > 0, F.sqrt(F.col("sse") / F.col("n_scored"))).alias("rmse"),

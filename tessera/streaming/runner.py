@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,9 +60,23 @@ def start_changelog(stream: DataFrame, target: str, checkpoint: str, every: str
     return writer.start()
 
 
-def read_changelog(spark: SparkSession, target: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest version of every group in a changelog table."""
-    log = spark.read.parquet(target)
+def read_output(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The rows a stream wrote to ``target``; an empty table of ``schema`` when the
+    stream has not written anything yet (its sink creates the folder lazily)."""
+    try:
+        return spark.read.parquet(target)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def read_changelog(spark: SparkSession, target: str, keys: Sequence[str], values: Sequence[str],
+                   schema: str | None = None) -> DataFrame:
+    """The newest version of every group in a changelog table (``schema`` describes
+    keys and values, for a changelog that is still empty)."""
+    if schema is None:
+        log = spark.read.parquet(target)
+    else:
+        log = read_output(spark, target, f"{schema}, {BATCH_COLUMN} bigint")
     newest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN)).alias("latest")
     )

@@ -132,3 +132,15 @@ def test_error_stream_laws(spark, large_root):
     valid = feed.triage(feed.feed_table(spark, large_root).where(F.col("topic") == "ratings")).where("outcome = 'accepted'")
     base = valid.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean), 2)))).first()[0]
     assert model_rmse < base
+
+
+def test_empty_feed_gives_empty_typed_results(spark, scratch):
+    folder = os.path.join(scratch, "empty_feed")
+    os.makedirs(folder)
+    # An empty landing folder stands for a feed with no records yet.
+    audit = streams.feed_audit_lines(spark, folder)
+    assert audit.count() == 0 and audit.columns == ["topic", "slot", "msg_offset", "line"]
+    ingested = streams.feed_rating_stream_ingest(spark, folder)
+    assert ingested.count() == 0 and "rating" in ingested.columns
+    counts = streams.movie_daily_counts_stream(spark, folder)
+    assert counts.count() == 0 and counts.columns == ["movie_id", "day", "n_ratings", "sum_stars", "mean_stars"]
