@@ -70,7 +70,7 @@ def grid(ranks: Sequence[int], regs: Sequence[float], iterations: Sequence[int])
 
 
 def tune_als(train: DataFrame, validation: DataFrame, settings: Sequence[AlsSetting],
-             seed: int = DEFAULT_SEED, parallelism: int = 2) -> tuple[DataFrame, ALSModel, AlsSetting]:
+             seed: int = DEFAULT_SEED, parallelism: int = 4) -> tuple[DataFrame, ALSModel, AlsSetting]:
     """Fit one model per setting on ``train`` and score ``validation``.
 
     Returns the trials table (``rank, reg, iterations, n_scored, rmse, chosen``), the
