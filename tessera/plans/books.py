@@ -18,7 +18,8 @@ from tessera.sources.tables import read_table
 # Schema of the per-category totals, as written and read back.
 CLASSIFY_TOTALS_SCHEMA = "classify STRING, total_price DECIMAL(20,0), n_books BIGINT"
 
-# Typed book rows in SQL, used as a shared first step by the reference queries below.
+# Typed book rows in SQL: the shared first step of the SQL statements below, which
+# state the same reports for testing.
 BOOK_ROWS_SQL = r"""
 WITH src AS (
   SELECT line FROM book_lines

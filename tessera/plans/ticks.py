@@ -24,7 +24,8 @@ TICK_FIELDS = ["SC", "SN", "SY", "TD", "MT", "ST", "SP", "HP", "LP", "EP", "TQ",
 KEY_FIELDS = ["SC", "TD", "MT", "ST"]
 FAMILY = "FS"
 
-# Usable lines and their fields in SQL; shared first step of the reference queries.
+# Usable lines and their fields in SQL: the shared first step of the SQL statements
+# below, which state the same reports for testing.
 TICK_FIELDS_SQL = """
 WITH split_lines AS (
   SELECT src, line, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM tick_lines
