@@ -17,6 +17,11 @@ from tessera.operators.features import as_vector
 from tessera.operators.guards import fail_unless, seal
 
 
+# Landed text layouts: separator and typed fields of each record.
+RATINGS_LAYOUT = ("::", "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT")
+MOVIES_LAYOUT = ("::", "movie_id BIGINT, title STRING, genres STRING")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line (``value``) of the text files at ``path`` (local, HDFS, object store)."""
     return spark.read.text(path)
@@ -27,8 +32,8 @@ def parse_delimited(lines: DataFrame, sep: str, schema: StructType | str, column
     """Typed rows from delimited text lines.
 
     Each line is split on the literal ``sep`` after trailing empty fields are dropped
-    and must give exactly as many fields as ``schema`` has; fields may be surrounded
-    by blanks; numeric fields must parse. With ``strict`` the first bad line (null,
+    and must give exactly as many fields as ``schema`` has; numeric fields may be
+    surrounded by blanks and must parse; text fields are kept exactly as written. With ``strict`` the first bad line (null,
     empty, wrong field count or unparsable number) fails the job and the error names
     it; otherwise bad lines are dropped.
     """
@@ -36,10 +41,10 @@ def parse_delimited(lines: DataFrame, sep: str, schema: StructType | str, column
     width = len(st.fields)
     fields = split_fields(F.col(column), sep)
     staged = seal(lines.select(F.col(column).alias("__line"), fields.alias("__f")))
-    texts = [strip_blanks(F.get(F.col("__f"), i)) for i in range(width)]
     typed = []
-    for text, field in zip(texts, st.fields):
-        value = text if isinstance(field.dataType, StringType) else text.try_cast(field.dataType)
+    for i, field in enumerate(st.fields):
+        raw = F.get(F.col("__f"), i)
+        value = raw if isinstance(field.dataType, StringType) else strip_blanks(raw).try_cast(field.dataType)
         typed.append(value.alias(field.name))
     parsed = seal(staged.select("__line", F.size("__f").alias("__n"), *typed))
     ok = F.col("__line").isNotNull() & (F.col("__line") != "") & (F.col("__n") == width)
@@ -59,6 +64,14 @@ def read_delimited(spark: SparkSession, path: str, sep: str, schema: StructType
     return parse_delimited(read_lines(spark, path), sep, schema, strict=strict)
 
 
+def read_layout(spark: SparkSession, path: str, layout: tuple[str, str], strict: bool = True) -> DataFrame:
+    """Text files in one of the landed layouts (``RATINGS_LAYOUT``, ``MOVIES_LAYOUT``) as
+    typed rows. Tab-separated article files have their own loader,
+    ``plans.articles.load_article_lines``."""
+    sep, schema = layout
+    return read_delimited(spark, path, sep, schema, strict=strict)
+
+
 def drop_malformed(lines: DataFrame, sep: str = ",", n: int = 14, column: str = "value") -> DataFrame:
     """Lines that are not null or empty and split into exactly ``n`` fields."""
     f = split_fields(F.col(column), sep)

@@ -10,7 +10,17 @@ import pytest
 
 from tessera.sources.broker import decode_kafka_records, kafka_options, starting_offsets_json
 from tessera.sources.jdbc import jdbc_options
-from tessera.sources.text import drop_malformed, parse_delimited, read_delimited, read_libsvm, read_vectors, run_sql
+from tessera.sources.text import (
+    MOVIES_LAYOUT,
+    RATINGS_LAYOUT,
+    drop_malformed,
+    parse_delimited,
+    read_delimited,
+    read_layout,
+    read_libsvm,
+    read_vectors,
+    run_sql,
+)
 
 RATING_SCHEMA = "user_id INT, movie_id INT, rating FLOAT, ts BIGINT"
 
@@ -97,3 +107,18 @@ def test_jdbc_options_split_reads():
     assert opts["partitionColumn"] == "user_id" and opts["numPartitions"] == "4"
     with pytest.raises(ValueError):
         jdbc_options("jdbc:x://h/db", "members", partition_column="user_id")
+
+
+def test_landed_layouts_feed_the_reports(spark, scratch):
+    from tessera.plans.movies import movie_genres, movie_stats
+
+    # Rating and movie lines made up for the test.
+    r = write(os.path.join(scratch, "r"), "ratings.dat", "1::10::5::978300760\n2::10::3::978302109\n2::11::4::978301968\n")
+    m = write(os.path.join(scratch, "m"), "movies.dat", "10:: Alpha (1999) ::Comedy|Drama\n11::Beta (2001)::Drama\n")
+    stats = {row.movie_id: row for row in movie_stats(read_layout(spark, r, RATINGS_LAYOUT)).collect()}
+    assert stats[10].n_users == 2 and stats[10].mean_rating == 4.0
+    genres = sorted(tuple(row) for row in movie_genres(read_layout(spark, m, MOVIES_LAYOUT)).collect())
+    assert genres == [(10, "Comedy"), (10, "Drama"), (11, "Drama")]
+    titles = {row.movie_id: row.title for row in read_layout(spark, m, MOVIES_LAYOUT).collect()}
+    assert titles[10] == " Alpha (1999) "
+
