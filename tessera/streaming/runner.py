@@ -15,6 +15,7 @@ Both shapes only add files; nothing in a target folder is ever removed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 DEFAULT_TRIGGER = "2 seconds"
 BATCH_COLUMN = "batch_id"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A stream fixes its state partition count in its checkpoint when it first starts
+    (a query copies the session's settings at start). Without an explicit count this
+    uses the session's shuffle partitions, but never more than the cores the
+    application has, so a small stream does not commit hundreds of idle state stores
+    per micro-batch. The session setting is restored once the query has started.
+    """
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    if partitions is None:
+        partitions = max(1, min(int(previous), spark.sparkContext.defaultParallelism))
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def start_append(stream: DataFrame, target: str, checkpoint: str, every: str = DEFAULT_TRIGGER,
-                 partition_by: Sequence[str] | None = None, name: str | None = None) -> StreamingQuery:
-    """Append ``stream`` to the Parquet table at ``target``, one micro-batch per ``every``."""
+                 partition_by: Sequence[str] | None = None, name: str | None = None,
+                 partitions: int | None = None) -> StreamingQuery:
+    """Append ``stream`` to the Parquet table at ``target``, one micro-batch per ``every``
+    (``partitions``: state partitions, see ``state_partitions``)."""
     writer = (
         stream.writeStream.format("parquet")
         .outputMode("append")
@@ -38,13 +62,15 @@ def start_append(stream: DataFrame, target: str, checkpoint: str, every: str = D
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    return writer.start(target)
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start(target)
 
 
 def start_changelog(stream: DataFrame, target: str, checkpoint: str, every: str = DEFAULT_TRIGGER,
-                    name: str | None = None) -> StreamingQuery:
+                    name: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Write the groups an update-mode aggregate changes in each micro-batch to the
-    changelog table at ``target``."""
+    changelog table at ``target`` (``partitions``: state partitions, see
+    ``state_partitions``)."""
 
     def append_versions(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(target)
@@ -57,7 +83,8 @@ def start_changelog(stream: DataFrame, target: str, checkpoint: str, every: str
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start()
 
 
 def read_output(spark: SparkSession, target: str, schema: str) -> DataFrame:
