@@ -28,20 +28,27 @@ def to_cells(df: DataFrame, key: F.Column, fields: Sequence[str], family: str) -
     )
 
 
-def sort_cells(cells: DataFrame, ranges: int) -> DataFrame:
-    """Cells range-partitioned into ``ranges`` key ranges and sorted within each by
+def by_key_range(df: DataFrame, key: str, ranges: int | None) -> DataFrame:
+    """Range-partition ``df`` on ``key``: into ``ranges`` partitions when given, else
+    into ranges that adaptive execution sizes to its advisory partition size (it only
+    merges neighbouring ranges, so they stay contiguous and disjoint)."""
+    return df.repartitionByRange(ranges, key) if ranges else df.repartitionByRange(key)
+
+
+def sort_cells(cells: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Cells range-partitioned on the row key and sorted within each range by
     (row key, family, qualifier); binary keys compare as unsigned bytes."""
-    return cells.repartitionByRange(ranges, "row_key").sortWithinPartitions(*CELL_ORDER)
+    return by_key_range(cells, "row_key", ranges).sortWithinPartitions(*CELL_ORDER)
 
 
-def write_cells(cells: DataFrame, target: str, ranges: int, mode: str = "overwrite") -> None:
+def write_cells(cells: DataFrame, target: str, ranges: int | None = None, mode: str = "overwrite") -> None:
     """Write sorted cells as Parquet files, one contiguous key range per file. The
     default mode replaces the target folder."""
     sort_cells(cells, ranges).write.mode(mode).parquet(target)
 
 
 def write_records_as_cells(records: DataFrame, key: F.Column, fields: Sequence[str], family: str,
-                           target: str, ranges: int, mode: str = "overwrite") -> None:
+                           target: str, ranges: int | None = None, mode: str = "overwrite") -> None:
     """Write each record's cells as sorted Parquet files with disjoint key ranges.
 
     Records are range-partitioned on their row key before they are exploded: all
@@ -49,6 +56,6 @@ def write_records_as_cells(records: DataFrame, key: F.Column, fields: Sequence[s
     range, while the key sample and the shuffle move one row per record instead of
     one per cell.
     """
-    keyed = records.withColumn("__key", key).repartitionByRange(ranges, "__key")
+    keyed = by_key_range(records.withColumn("__key", key), "__key", ranges)
     cells = to_cells(keyed, F.col("__key"), fields, family)
     cells.sortWithinPartitions(*CELL_ORDER).write.mode(mode).parquet(target)

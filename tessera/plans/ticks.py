@@ -116,10 +116,10 @@ def tick_line_quality(spark: SparkSession, root: str) -> DataFrame:
 def export_tick_cells(spark: SparkSession, root: str, target: str, ranges: int | None = None,
                       sep: str = "") -> DataFrame:
     """Write the cells of every usable line to ``target`` (replacing it) as sorted files
-    with disjoint key ranges, and read them back. ``sep`` goes between the key parts
+    with disjoint key ranges, and read them back. ``ranges`` fixes the number of files
+    (by default adaptive execution sizes them); ``sep`` goes between the key parts
     (none by default, as bulk loaders of this feed expect)."""
     quotes = usable(tick_lines(spark, root))
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     write_records_as_cells(quotes, row_key(*KEY_FIELDS, sep=sep), TICK_FIELDS, FAMILY, target, ranges)
     return spark.read.parquet(target)
 

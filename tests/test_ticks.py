@@ -26,19 +26,20 @@ def test_tick_job_matches_sql(spark, root, query, sql):
     assert_same(query(spark, root), root, sql)
 
 
-def test_cell_files_hold_sorted_disjoint_ranges(spark, root, scratch):
-    target = os.path.join(scratch, "cells")
-    out = ticks.tick_cells_export(spark, root, target=target, ranges=6)
+@pytest.mark.parametrize("ranges", [6, None])
+def test_cell_files_hold_sorted_disjoint_ranges(spark, root, scratch, ranges):
+    target = os.path.join(scratch, f"cells_{ranges}")
+    out = ticks.tick_cells_export(spark, root, target=target, ranges=ranges)
     files = sorted(glob.glob(os.path.join(target, "*.parquet")))
-    assert len(files) > 1
-    ranges = []
+    assert len(files) >= 1
+    key_ranges = []
     for path in files:
         table = pq.read_table(path).to_pylist()
         keys = [(bytes(r["row_key"]), r["family"], r["qualifier"]) for r in table]
         assert keys == sorted(keys)
-        ranges.append((keys[0][0], keys[-1][0]))
-    ranges.sort()
-    for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
+        key_ranges.append((keys[0][0], keys[-1][0]))
+    key_ranges.sort()
+    for (_, hi), (lo, _) in zip(key_ranges, key_ranges[1:]):
         assert hi < lo
     used = ticks.usable(ticks.tick_lines(spark, root)).count()
     assert out.count() == 14 * used
