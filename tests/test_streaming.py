@@ -144,3 +144,12 @@ def test_empty_feed_gives_empty_typed_results(spark, scratch):
     assert ingested.count() == 0 and "rating" in ingested.columns
     counts = streams.movie_daily_counts_stream(spark, folder)
     assert counts.count() == 0 and counts.columns == ["movie_id", "day", "n_ratings", "sum_stars", "mean_stars"]
+
+
+def test_changelog_readers_ignore_a_replayed_batch(spark, scratch):
+    target = os.path.join(scratch, "log")
+    # Changelog rows made up for the test: batch 1 is written twice, as after a replay.
+    rows = [("a", 1, 10.0, 0), ("b", 1, 1.0, 0), ("a", 2, 12.0, 1), ("a", 2, 12.0, 1), ("b", 3, 4.0, 1)]
+    spark.createDataFrame(rows, "k string, n bigint, s double, batch_id bigint").write.parquet(target)
+    got = sorted(tuple(r) for r in read_changelog(spark, target, ["k"], ["n", "s"]).collect())
+    assert got == [("a", 2, 12.0), ("b", 3, 4.0)]
