@@ -29,6 +29,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "library_price_totals": books.library_price_totals,
     "classify_totals_json_export": books.classify_totals_json_export,
     "book_row_json": books.book_row_json,
+    "book_price_changes": books.book_price_changes,
     "doubled_ages": members.doubled_ages,
     "even_ages": members.even_ages,
     "member_count": members.member_count,

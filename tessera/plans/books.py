@@ -60,6 +60,14 @@ GROUP BY l.lib_id, l.name
 """
 
 
+BOOK_PRICE_CHANGES_SQL = BOOK_ROWS_SQL + """
+SELECT id, CAST(COUNT(*) AS BIGINT) AS n_rows, CAST(COUNT(DISTINCT price) AS BIGINT) AS n_prices,
+       MIN(price) AS min_price, MAX(price) AS max_price
+FROM book_rows WHERE id IS NOT NULL
+GROUP BY id HAVING COUNT(DISTINCT price) >= 2
+"""
+
+
 def book_rows(spark: SparkSession, root: str) -> DataFrame:
     """Typed book rows (``id, name, classify, price, date, lib_id``) from the landed
     JSON lines; a cut-off line gives an all-null row, a blank line gives none."""
@@ -127,3 +135,19 @@ def classify_totals_json_export(spark: SparkSession, root: str, target: str | No
     """Per-category totals exported as JSON lines to ``target`` (a new folder under
     the work folder when not given), read back from the written files."""
     return export_classify_totals(spark, book_rows(spark, root), target or fresh_path(spark, "classify_totals"), mode)
+
+
+def book_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Books listed more than once with different (non-null) prices: rows, distinct
+    prices, lowest and highest price per book id. Distinct prices are counted in two
+    grouping steps, so no book's rows are gathered in one place."""
+    rows = book_rows(spark, root).where(F.col("id").isNotNull())
+    per_price = rows.groupBy("id", "price").agg(F.count(F.lit(1)).alias("n"))
+    per_book = per_price.groupBy("id").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.count("price").alias("n_prices"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    return per_book.where(F.col("n_prices") >= 2)
+

@@ -20,6 +20,7 @@ from tests.oracle import assert_same
         (books.books_by_classify, books.BOOKS_BY_CLASSIFY_SQL),
         (books.books_per_library, books.BOOKS_PER_LIBRARY_SQL),
         (books.library_price_totals, books.LIBRARY_PRICE_TOTALS_SQL),
+        (books.book_price_changes, books.BOOK_PRICE_CHANGES_SQL),
     ],
 )
 def test_book_reports_match_sql(spark, root, query, sql):
