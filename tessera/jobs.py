@@ -77,6 +77,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "tick_cells_export": ticks.tick_cells_export,
     "tick_row_key_collisions": ticks.tick_row_key_collisions,
     "tick_daily_volume": ticks.tick_daily_volume,
+    "tick_minute_bars": ticks.tick_minute_bars,
     "article_label_encoding": articles.article_label_encoding,
     "article_tsv_lines": articles.article_tsv_lines,
     "article_tokens": articles.article_tokens,

@@ -76,6 +76,26 @@ GROUP BY sc, td
 """
 
 
+TICK_MINUTE_BARS_SQL = TICK_FIELDS_SQL + r"""
+, lines AS (SELECT DISTINCT line, f FROM used)
+, typed AS (
+  SELECT f[1] AS sc, f[4] AS td, f[5] AS mt, f[6] AS st,
+         CASE WHEN regexp_full_match(f[13], '[+-]?[0-9]+') THEN TRY_CAST(f[13] AS BIGINT) END AS ux,
+         CASE WHEN regexp_full_match(f[7], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f[7] AS DOUBLE) END AS sp,
+         CASE WHEN regexp_full_match(f[8], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f[8] AS DOUBLE) END AS hp,
+         CASE WHEN regexp_full_match(f[9], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f[9] AS DOUBLE) END AS lp,
+         CASE WHEN regexp_full_match(f[10], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f[10] AS DOUBLE) END AS ep,
+         CASE WHEN regexp_full_match(f[11], '[+-]?[0-9]+') THEN TRY_CAST(f[11] AS BIGINT) END AS tq
+  FROM lines
+)
+SELECT sc, td, mt, st, CAST(COUNT(*) AS BIGINT) AS n_quotes, arg_min(sp, ux) AS open, MAX(hp) AS high,
+       MIN(lp) AS low, arg_max(ep, ux) AS close, CAST(SUM(tq) AS BIGINT) AS volume
+FROM typed
+WHERE ux IS NOT NULL AND sp IS NOT NULL AND hp IS NOT NULL AND lp IS NOT NULL AND ep IS NOT NULL AND tq IS NOT NULL
+GROUP BY sc, td, mt, st
+"""
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Lines with their split fields ``f`` (trailing empty fields dropped)."""
     return lines.withColumn("f", split_fields(F.col("line"), ","))
@@ -155,3 +175,25 @@ def tick_daily_volume(spark: SparkSession, root: str) -> DataFrame:
         F.max("hp").alias("high"),
         F.min("lp").alias("low"),
     )
+
+
+def tick_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Per stock code and minute (SC, TD, MT, ST as text): distinct quotes, open (SP of
+    the lowest sequence number UX), high, low, close (EP of the highest UX) and volume.
+    Lines whose UX or TQ is not an integer or whose prices are not decimals are skipped.
+    ``min_by``/``max_by`` aggregate map-side, so a busy stock needs no sort."""
+    quotes = usable(tick_lines(spark, root)).select("line", *TICK_FIELDS).dropDuplicates(["line"])
+    typed = quotes.select(
+        F.col("SC").alias("sc"), F.col("TD").alias("td"), F.col("MT").alias("mt"), F.col("ST").alias("st"),
+        parse_integer("UX").alias("ux"), parse_decimal("SP").alias("sp"), parse_decimal("HP").alias("hp"),
+        parse_decimal("LP").alias("lp"), parse_decimal("EP").alias("ep"), parse_integer("TQ").alias("tq"),
+    ).dropna(subset=["ux", "sp", "hp", "lp", "ep", "tq"])
+    return typed.groupBy("sc", "td", "mt", "st").agg(
+        F.count(F.lit(1)).alias("n_quotes"),
+        F.min_by("sp", "ux").alias("open"),
+        F.max("hp").alias("high"),
+        F.min("lp").alias("low"),
+        F.max_by("ep", "ux").alias("close"),
+        F.sum("tq").cast("bigint").alias("volume"),
+    )
+

@@ -18,6 +18,7 @@ CASES = [
     (ticks.tick_cells_export, ticks.TICK_CELLS_EXPORT_SQL),
     (ticks.tick_row_key_collisions, ticks.TICK_ROW_KEY_COLLISIONS_SQL),
     (ticks.tick_daily_volume, ticks.TICK_DAILY_VOLUME_SQL),
+    (ticks.tick_minute_bars, ticks.TICK_MINUTE_BARS_SQL),
 ]
 
 
