@@ -25,6 +25,24 @@ def session() -> SparkSession:
     return local_session()
 
 
+def parse_options(pairs: list[str]) -> dict[str, object]:
+    """``NAME=VALUE`` pairs as keyword arguments; integers and decimals become numbers."""
+    options: dict[str, object] = {}
+    for pair in pairs:
+        name, sep, value = pair.partition("=")
+        if not sep or not name:
+            raise SystemExit(f"expected NAME=VALUE, got {pair!r}")
+        for convert in (int, float):
+            try:
+                options[name] = convert(value)
+                break
+            except ValueError:
+                continue
+        else:
+            options[name] = value
+    return options
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tessera", description="Run a named analytics job.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -32,6 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     go = sub.add_parser("run", help="run one job")
     go.add_argument("job", choices=sorted(JOBS))
     go.add_argument("--root", required=True, help="folder holding the input tables as <name>.parquet")
+    go.add_argument("--option", action="append", default=[], metavar="NAME=VALUE",
+                    help="a job parameter, e.g. --option user_id=42 (numbers are converted)")
     where = go.add_mutually_exclusive_group()
     where.add_argument("--out", help="write the result as Parquet to this new folder")
     where.add_argument("--show", type=int, default=20, help="print this many result rows (default 20)")
@@ -44,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = session()
-    result = run(spark, args.job, args.root)
+    result = run(spark, args.job, args.root, **parse_options(args.option))
     if args.out:
         result.write.mode("error").parquet(args.out)
         print(f"wrote {args.job} to {args.out}")

@@ -24,3 +24,13 @@ def test_run_writes_result(spark, root, scratch):
     out = os.path.join(scratch, "result")
     assert main(["run", "books_per_library", "--root", root, "--out", out]) == 0
     assert spark.read.parquet(out).count() == run(spark, "books_per_library", root).count()
+
+
+def test_options_are_passed_to_the_job(spark, root, scratch):
+    from tessera.__main__ import parse_options
+
+    assert parse_options(["user_id=42", "share=0.05", "name=x"]) == {"user_id": 42, "share": 0.05, "name": "x"}
+    out = os.path.join(scratch, "top3")
+    assert main(["run", "top_rated_movies", "--root", root, "--option", "k=3", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 3
+
