@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.calendar import utc_date_of_timestamp
 from tessera.functions.ratings import with_parsed_rating
-from tessera.operators.guards import fail_unless, seal
+from tessera.operators.guards import broadcast_if_small, fail_unless, seal
 from tessera.session import fresh_path
 from tessera.sinks.files import write_table
 from tessera.sinks.snapshots import read_snapshot, snapshot_versions, write_snapshot
@@ -242,15 +242,23 @@ def upsert_latest_ratings(spark: SparkSession, table: str, updates: DataFrame,
 
     The table is kept as numbered snapshots: the merge reads the current version and
     writes the next one. A table without a snapshot starts from ``initial`` (the
-    batch ratings). Merging the same updates again leaves the rows unchanged.
+    batch ratings), which is reduced to one row per pair. An existing snapshot already
+    holds one row per pair, so only pairs named by the updates can change: the other
+    rows are copied without a shuffle (an anti join against the update keys, broadcast
+    when that key set is small) and only the touched pairs are merged. Merging the
+    same updates again leaves the rows unchanged.
     """
+    feed_rows = as_candidates(updates, "feed")
     if snapshot_versions(spark, table):
         current = read_snapshot(spark, table)
+        keys = broadcast_if_small(feed_rows.select("user_id", "movie_id").distinct())
+        untouched = current.join(keys, ["user_id", "movie_id"], "left_anti")
+        touched = current.join(keys, ["user_id", "movie_id"], "left_semi")
+        merged = untouched.unionByName(latest_per_pair(touched.unionByName(feed_rows)))
     elif initial is not None:
-        current = as_candidates(initial, "batch")
+        merged = latest_per_pair(as_candidates(initial, "batch").unionByName(feed_rows))
     else:
         raise FileNotFoundError(f"no ratings table at {table} and no initial rows given")
-    merged = latest_per_pair(current.unionByName(as_candidates(updates, "feed")))
     write_snapshot(merged, table)
     return read_snapshot(spark, table)
 

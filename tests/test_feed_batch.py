@@ -97,3 +97,24 @@ def test_event_lag_profile(spark, root):
         r = got[(topic, day)]
         assert (r.n_records, r.max_lag_s, r.n_over_1h) == (n, max_lag, over_hour)
         assert r.p50_lag_s in lags and r.p99_lag_s in lags and r.p50_lag_s <= r.p99_lag_s
+
+
+def test_upsert_merges_only_touched_pairs(spark, scratch):
+    table = f"{scratch}/small_table"
+    # Rating rows made up for the test.
+    initial = spark.createDataFrame(
+        [(1, 10, 3.0, 100), (1, 10, 4.0, 200), (2, 20, 5.0, 100), (3, 30, None, 50)],
+        "user_id bigint, movie_id bigint, rating double, ts bigint",
+    )
+    first = feed.upsert_latest_ratings(spark, table, initial.limit(0), initial=initial)
+    assert sorted(tuple(r) for r in first.collect()) == [
+        (1, 10, 4.0, 200, "batch"), (2, 20, 5.0, 100, "batch"), (3, 30, None, 50, "batch")]
+    updates = spark.createDataFrame(
+        [(1, 10, 2.0, 200), (2, 20, 1.0, 50), (4, 40, 3.0, 10)],
+        "user_id bigint, movie_id bigint, rating double, ts bigint",
+    )
+    second = feed.upsert_latest_ratings(spark, table, updates)
+    assert sorted(tuple(r) for r in second.collect()) == [
+        (1, 10, 2.0, 200, "feed"), (2, 20, 5.0, 100, "batch"), (3, 30, None, 50, "batch"), (4, 40, 3.0, 10, "feed")]
+    third = feed.upsert_latest_ratings(spark, table, updates)
+    assert sorted(tuple(r) for r in third.collect()) == sorted(tuple(r) for r in second.collect())
