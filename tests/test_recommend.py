@@ -98,3 +98,16 @@ def test_recommend_all_users_laws(spark, root, scale):
     assert per_user.count() == raters
     movies = spark.read.parquet(f"{root}/movies.parquet")
     assert recs.join(movies, "movie_id", "left_anti").count() == 0
+
+
+def test_concurrent_tuning_matches_sequential(spark, small_root):
+    from tessera.operators.recommend import tune_als
+    from tessera.plans.ratings import bucket_split
+
+    splits = bucket_split(spark.read.parquet(f"{small_root}/ratings.parquet"))
+    train = splits.where("split = 'train'").drop("split")
+    validation = splits.where("split = 'validation'").drop("split")
+    one, _, best_one = tune_als(train, validation, recommend.TUNING_GRID, parallelism=1)
+    four, _, best_four = tune_als(train, validation, recommend.TUNING_GRID, parallelism=4)
+    assert [tuple(r) for r in one.collect()] == [tuple(r) for r in four.collect()]
+    assert best_one == best_four
