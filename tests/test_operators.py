@@ -110,3 +110,20 @@ def test_rmse_all_with_repeated_keys(spark):
     # Four pairs with errors 1, 2, 1, 2 -> SSE 10; the cold row counts only in n.
     assert (row.n, row.n_scored) == (3, 4)
     assert math.isclose(row.rmse_scored, math.sqrt(10 / 4)) and math.isclose(row.rmse_all, math.sqrt(10 / 3))
+
+
+def test_distinct_sketch_within_error(spark):
+    from tessera.operators.sketches import approx_distinct_per_key
+
+    df = spark.range(200_000).selectExpr("id % 3 AS k", "id AS v")
+    got = {r.k: r.n for r in approx_distinct_per_key(df, "k", "v", "n").collect()}
+    for k in range(3):
+        exact = len(range(k, 200_000, 3))
+        assert abs(got[k] - exact) <= 0.03 * exact
+
+
+def test_majority_share(spark):
+    from tessera.operators.metrics import majority_share
+
+    df = spark.createDataFrame([(1.0,), (1.0,), (0.0,), (1.0,)], "label double")
+    assert majority_share(df).first().majority_share == 0.75
