@@ -16,6 +16,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.guards import broadcast_if_small
 from tessera.operators.metrics import squared_error
 from tessera.operators.splits import DEFAULT_SEED
 from tessera.session import work_dir
@@ -122,8 +123,9 @@ def _ranked_lists(recs: DataFrame, allowed: DataFrame, seen: DataFrame, n: int)
 def top_n_unseen(model: ALSModel, seen: DataFrame, catalog: DataFrame, n: int = 10, slack: int = 16) -> DataFrame:
     """The ``n`` best-scoring catalog movies each user has not seen, with ranks.
 
-    ``seen`` holds distinct ``(user_id, movie_id)`` pairs and ``catalog`` the movie
-    ids that may be recommended. Only users with factors get rows.
+    ``seen`` holds the ``(user_id, movie_id)`` pairs users have rated (repeats allowed)
+    and ``catalog`` the movie ids that may be recommended. Only users with factors get
+    rows.
 
     Every user first gets a top list of ``n + slack`` movies (rounded up to a power of
     two) from one all-users scoring pass. Seen and non-catalog movies are removed; a
@@ -139,7 +141,10 @@ def top_n_unseen(model: ALSModel, seen: DataFrame, catalog: DataFrame, n: int =
     if n_items == 0:
         return spark.createDataFrame([], f"{USER} bigint, rank int, {ITEM} bigint, score double")
     allowed = catalog.select(ITEM).distinct().join(trained, ITEM, "left_semi")
-    seen_counts = seen.join(trained, ITEM, "left_semi").groupBy(USER).agg(F.count(F.lit(1)).alias("n_seen"))
+    seen_counts = (
+        seen.join(trained, ITEM, "left_semi").select(USER, ITEM).distinct()
+        .groupBy(USER).agg(F.count(F.lit(1)).alias("n_seen"))
+    )
     users = model.userFactors.select(F.col("id").cast("bigint").alias(USER))
     first_k = min(n_items, 1 << (n + slack - 1).bit_length())
     need = F.least(_power_of_two_at_least(F.lit(n + slack) + F.col("n_seen")), F.lit(n_items))
@@ -150,6 +155,7 @@ def top_n_unseen(model: ALSModel, seen: DataFrame, catalog: DataFrame, n: int =
         if pending is None:
             recs = model.recommendForAllUsers(first_k)
             asked = users.select(USER, F.lit(first_k).alias("k"))
+            round_seen = seen
         else:
             sizes = sorted(r.k for r in pending.select("k").distinct().collect())
             if not sizes:
@@ -160,9 +166,12 @@ def top_n_unseen(model: ALSModel, seen: DataFrame, catalog: DataFrame, n: int =
                 part = model.recommendForUserSubset(subset, int(k))
                 recs = part if recs is None else recs.unionByName(part)
             asked = pending
+            # Only the retried users' seen pairs are needed; that user set is
+            # usually small enough to broadcast.
+            round_seen = seen.join(broadcast_if_small(pending.select(USER)), USER, "left_semi")
         # One reliable checkpoint per round: the lists are scored once, and a lost
         # executor recovers from the checkpoint instead of rescoring.
-        lists = _ranked_lists(recs, allowed, seen, n).checkpoint()
+        lists = _ranked_lists(recs, allowed, round_seen, n).checkpoint()
         found = lists.groupBy(USER).agg(F.count(F.lit(1)).alias("found"))
         status = asked.join(found, USER, "left").fillna(0, ["found"])
         complete = (F.col("found") >= n) | (F.col("k") >= n_items)

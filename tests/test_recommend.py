@@ -75,7 +75,8 @@ def test_top_n_unseen_equals_brute_force_with_heavy_user(spark):
     ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
     catalog = spark.createDataFrame([(m,) for m in range(0, 60) if m % 7 != 3], "movie_id bigint")
     model = fit_als(ratings, rank=4, max_iter=5, reg=0.1)
-    seen = ratings.select("user_id", "movie_id").distinct()
+    pairs = ratings.select("user_id", "movie_id")
+    seen = pairs.unionByName(pairs)  # repeated pairs, as raw rating rows have them
     got = top_n_unseen(model, seen, catalog, n=10, slack=2)
     lists = {}
     for r in got.orderBy("user_id", "rank").collect():
