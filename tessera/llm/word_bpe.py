@@ -26,7 +26,7 @@ from tessera.llm.words import CACHED_WORDS, map_texts
 from tessera.sources.tables import read_table
 
 WORD_END = "</w>"
-CACHED_BORDERS = 1_000_000
+CACHED_BORDERS = 300_000
 # Letters, numbers and white space among the Latin characters below U+0180, which need no
 # Unicode normalisation. The pieces are those that the tokenizer file splits lower-case text into.
 LATIN = re.compile("[\0-\u012f\u0131-\u017f]*")

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 4 << 20
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 def n_words(text: str | Column) -> Column:
