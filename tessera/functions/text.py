@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Blanks that may surround a delimited field: spaces and tabs.
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_EDGE_BLANKS = r"^[ \t]+|[ \t]+\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 def drop_trailing_empty(line: Column | str, sep: str) -> Column:
     """Remove trailing separators, so that splitting drops trailing empty fields
     (``"a::b::"`` splits like ``"a::b"``), as line-oriented loaders traditionally do."""
-    return F.regexp_replace(_col(line), f"({re.escape(sep)})+$", "")
+    return F.regexp_replace(_col(line), f"({re.escape(sep)})+\\z", "")
 
 
 def split_fields(line: Column | str, sep: str, keep_trailing_empty: bool = False) -> Column:

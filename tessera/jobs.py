@@ -30,6 +30,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "classify_totals_json_export": books.classify_totals_json_export,
     "book_row_json": books.book_row_json,
     "book_price_changes": books.book_price_changes,
+    "library_collection_gaps": books.library_collection_gaps,
     "doubled_ages": members.doubled_ages,
     "even_ages": members.even_ages,
     "member_count": members.member_count,
@@ -40,6 +41,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "member_zip_regions": members.member_zip_regions,
     "rating_histogram": ratings.rating_histogram,
     "ratings_per_month": ratings.ratings_per_month,
+    "member_retention_cohorts": ratings.member_retention_cohorts,
     "ratings_global_mean": ratings.ratings_global_mean,
     "ratings_profile": ratings.ratings_profile,
     "ratings_bucket_split": ratings.ratings_bucket_split,
@@ -78,6 +80,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "tick_row_key_collisions": ticks.tick_row_key_collisions,
     "tick_daily_volume": ticks.tick_daily_volume,
     "tick_minute_bars": ticks.tick_minute_bars,
+    "stock_daily_returns": ticks.stock_daily_returns,
     "article_label_encoding": articles.article_label_encoding,
     "article_tsv_lines": articles.article_tsv_lines,
     "article_tokens": articles.article_tokens,

@@ -48,27 +48,19 @@ def feature_categories(df: DataFrame, features: str = "features", max_categories
     values get codes 0, 1, ... with 0.0 first when present and the rest ascending. Rows
     ``(position, value, code, n)``; continuous positions give none.
 
-    A distinct-count sketch per position (one small buffer per position and task)
-    first rules out positions that are clearly continuous, so their values are never
-    shuffled; only the remaining candidates are counted exactly per (position, value).
+    The fitted indexer holds the exact categories, at most ``max_categories`` per position, and
+    leaves continuous positions out, so their values are never shuffled.
     """
-    cells = df.select(F.posexplode(features).alias("position", "value"))
-    estimates = cells.groupBy("position").agg(F.approx_count_distinct("value", 0.05).alias("estimate"))
-    # Far above the limit for the sketch's error; small sets are estimated exactly.
-    candidates = estimates.where(F.col("estimate") <= 4 * max_categories + 8).select("position")
-    # At most one row per vector position, so the broadcast side is bounded by the width.
-    kept_cells = cells.join(F.broadcast(candidates), "position", "left_semi")
-    per_value = kept_cells.groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
-    per_position = per_value.groupBy("position").agg(F.count(F.lit(1)).alias("n_values"))
-    categorical = per_position.where(F.col("n_values") <= max_categories).select("position")
-    kept = per_value.join(F.broadcast(categorical), "position", "left_semi")
-    order = Window.partitionBy("position").orderBy((F.col("value") != 0.0).cast("int"), F.col("value"))
-    return kept.select(
-        F.col("position").cast("int").alias("position"),
-        "value",
-        (F.row_number().over(order) - 1).cast("int").alias("code"),
-        "n",
-    )
+    schema = "position int, value double, code int"
+    rows = df.where(F.col(features).isNotNull())
+    if rows.isEmpty():
+        return df.sparkSession.createDataFrame([], f"{schema}, n bigint")
+    maps = feature_indexer("vector", "indexed", max_categories).fit(rows.select(as_vector(features).alias("vector"))).categoryMaps
+    codes = df.sparkSession.createDataFrame(
+        [(int(p), float(v), int(code)) for p, values in maps.items() for v, code in values.items()], schema)
+    cells = rows.select(F.posexplode(features).alias("position", "value"))
+    counts = cells.join(F.broadcast(codes), ["position", "value"]).groupBy("position", "value", "code")
+    return counts.agg(F.count(F.lit(1)).alias("n"))
 
 
 def label_indexer(label: str = "label", output: str = "label_index") -> StringIndexer:

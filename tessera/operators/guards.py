@@ -1,13 +1,10 @@
-"""Guards: failing a job on bad rows, and broadcasting only sides of checked size."""
+"""Guards: failing a job on bad rows, and keeping a parse from being repeated."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def fail_unless(df: DataFrame, ok: Column, message: Column) -> DataFrame:
     """Keep every row, but fail the job on the first row where ``ok`` is not true.
@@ -28,14 +25,3 @@ def seal(df: DataFrame) -> DataFrame:
     generator (``inline``) stops that: filters above it read the generated columns.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows.
-
-    Counting is one cheap job over a dimension-sized table. Past the bound the side is
-    returned unchanged and the planner picks a shuffle join (adaptive execution can
-    still broadcast it at run time when its measured size is under the threshold).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

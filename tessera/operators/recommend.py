@@ -13,14 +13,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.guards import broadcast_if_small
 from tessera.operators.metrics import squared_error
 from tessera.operators.splits import DEFAULT_SEED
 from tessera.session import work_dir
 
+# Number of user and item blocks of a fit; Spark's default is 10, whatever the cluster.
+ALS_BLOCKS = "spark.tessera.alsBlocks"
 USER, ITEM, RATING = "user_id", "movie_id", "rating"
 
 
@@ -41,6 +42,9 @@ def als(rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = DEFAUL
         userCol=USER, itemCol=ITEM, ratingCol=RATING, coldStartStrategy=cold_start,
         checkpointInterval=checkpoint_interval,
     )
+    if blocks is None:
+        session = SparkSession.getActiveSession()
+        blocks = int(session.conf.get(ALS_BLOCKS, "0")) if session else 0
     if blocks:
         estimator = estimator.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return estimator
@@ -112,8 +116,9 @@ def _power_of_two_at_least(x) -> F.Column:
 
 def _ranked_lists(recs: DataFrame, allowed: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     """Exploded top lists with seen and non-recommendable movies removed, ranked per user."""
-    exploded = recs.select(F.col(USER).cast("bigint").alias(USER), F.explode("recommendations").alias("r")).select(
-        USER, F.col(f"r.{ITEM}").cast("bigint").alias(ITEM), F.col("r.rating").cast("double").alias("score")
+    lowest = F.array_min(F.col("recommendations.rating")).cast("double")
+    exploded = recs.select(F.col(USER).cast("bigint").alias(USER), lowest.alias("lowest"), F.explode("recommendations").alias("r")).select(
+        USER, "lowest", F.col(f"r.{ITEM}").cast("bigint").alias(ITEM), F.col("r.rating").cast("double").alias("score")
     )
     kept = exploded.join(allowed, ITEM, "left_semi").join(seen, [USER, ITEM], "left_anti")
     order = Window.partitionBy(USER).orderBy(F.col("score").desc(), F.col(ITEM).asc())
@@ -129,7 +134,8 @@ def top_n_unseen(model: ALSModel, seen: DataFrame, catalog: DataFrame, n: int =
 
     Every user first gets a top list of ``n + slack`` movies (rounded up to a power of
     two) from one all-users scoring pass. Seen and non-catalog movies are removed; a
-    user left with fewer than ``n`` is asked again with a list of at least ``n`` plus
+    user left with fewer than ``n``, or whose last place ties with the end of the list (where a
+    movie with the same score and a lower id may have been cut off), is asked again with a list of at least ``n`` plus
     its seen count plus ``slack``, doubling each round, until the list covers every
     trained movie. Very active users therefore only enlarge their own, small retry
     rounds. The result is exact, and every round uses Spark's blocked scoring, which
@@ -148,7 +154,7 @@ def top_n_unseen(model: ALSModel, seen: DataFrame, catalog: DataFrame, n: int =
     users = model.userFactors.select(F.col("id").cast("bigint").alias(USER))
     first_k = min(n_items, 1 << (n + slack - 1).bit_length())
     need = F.least(_power_of_two_at_least(F.lit(n + slack) + F.col("n_seen")), F.lit(n_items))
-    needs = users.join(seen_counts, USER, "left").fillna(0, ["n_seen"]).select(USER, need.alias("need"))
+    needs = users.join(seen_counts, USER, "left").fillna(0, ["n_seen"]).select(USER, need.alias("need")).checkpoint()
     pending = None
     done = []
     while True:
@@ -166,13 +172,13 @@ def top_n_unseen(model: ALSModel, seen: DataFrame, catalog: DataFrame, n: int =
                 part = model.recommendForUserSubset(subset, int(k))
                 recs = part if recs is None else recs.unionByName(part)
             asked = pending
-            # Only the retried users' seen pairs are needed; that user set is
-            # usually small enough to broadcast.
-            round_seen = seen.join(broadcast_if_small(pending.select(USER)), USER, "left_semi")
+            # Only the retried users' seen pairs are needed.
+            round_seen = seen.join(pending.select(USER), USER, "left_semi")
         # One reliable checkpoint per round: the lists are scored once, and a lost
         # executor recovers from the checkpoint instead of rescoring.
         lists = _ranked_lists(recs, allowed, round_seen, n).checkpoint()
-        found = lists.groupBy(USER).agg(F.count(F.lit(1)).alias("found"))
+        found = lists.groupBy(USER).agg(
+            F.count_if((F.col("rank") < n) | (F.col("score") > F.col("lowest"))).alias("found"))
         status = asked.join(found, USER, "left").fillna(0, ["found"])
         complete = (F.col("found") >= n) | (F.col("k") >= n_items)
         done.append(lists.join(status.where(complete).select(USER), USER, "left_semi"))

@@ -1,28 +1,39 @@
 """Train/validation/test splits.
 
-Random splits tag rows with a seeded uniform draw. Tag rows straight after the scan
-(before any shuffle): a scan yields its rows in the same order on every run and after
-a lost task is recomputed, so every later filter on the tag sees the same assignment.
+Random splits tag rows with a seeded uniform draw. For rows of a Parquet table the draw is a hash
+of the seed, the file and the row's place in it, so the same table gives the same parts however
+the scan is split. Tag rows straight after the scan, before any shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
 
-def random_split_column(weights: Sequence[float], names: Sequence[str], seed: int = DEFAULT_SEED) -> Column:
-    """A column naming the part of each row, drawn with probabilities ``weights``."""
+def uniform_draw(df: DataFrame, seed: int) -> Column:
+    """A uniform number in [0, 1) for each row of ``df``; for rows that do not come from Parquet
+    files it depends on how they are partitioned."""
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    try:
+        df.select(*place).schema  # fails when the rows have no place in a file
+    except AnalysisException:
+        return F.rand(seed)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *place), 11) / F.lit(float(1 << 53))
+
+
+def random_split_column(draw: Column, weights: Sequence[float], names: Sequence[str]) -> Column:
+    """A column naming the part of each row, chosen by ``draw`` with probabilities ``weights``."""
     if len(weights) != len(names) or not weights:
         raise ValueError("give one name per weight")
     total = float(sum(weights))
     if total <= 0 or any(w < 0 for w in weights):
         raise ValueError("weights must be non-negative and not all zero")
-    draw = F.rand(seed)
     bounds, acc = [], 0.0
     for w in weights[:-1]:
         acc += w / total
@@ -36,7 +47,7 @@ def random_split_column(weights: Sequence[float], names: Sequence[str], seed: in
 def with_random_split(df: DataFrame, weights: Sequence[float], names: Sequence[str] = ("train", "test"),
                       seed: int = DEFAULT_SEED, column: str = "split") -> DataFrame:
     """``df`` with a ``column`` telling which random part each row belongs to."""
-    return df.withColumn(column, random_split_column(weights, names, seed))
+    return df.withColumn(column, random_split_column(uniform_draw(df, seed), weights, names))
 
 
 def random_split(df: DataFrame, weights: Sequence[float], seed: int = DEFAULT_SEED) -> list[DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.tokens import tokenize
-from tessera.operators.guards import broadcast_if_small, fail_unless
+from tessera.operators.guards import fail_unless
 from tessera.operators.metrics import holdout_summary
 from tessera.operators.splits import DEFAULT_SEED, with_random_split
 from tessera.session import fresh_path
@@ -51,9 +51,8 @@ FROM articles GROUP BY tag
 
 def with_labels(df: DataFrame, topics: DataFrame, tag: str = "tag") -> DataFrame:
     """``df`` with the ``label`` of its tag from the topic dictionary. The tag must
-    match exactly; a null or unknown tag fails the job and the error names it. The
-    dictionary is broadcast when its size allows."""
-    dictionary = broadcast_if_small(topics.select(F.col("tag").alias(tag), "label"))
+    match exactly; a null or unknown tag fails the job and the error names it. """
+    dictionary = topics.select(F.col("tag").alias(tag), "label")
     joined = df.join(dictionary, tag, "left")
     return fail_unless(
         joined,
@@ -81,16 +80,19 @@ def load_article_lines(spark: SparkSession, path: str, topics: DataFrame) -> Dat
     checked = fail_unless(
         fields,
         F.size("f") == 3,
-        F.format_string("malformed article line (%d fields): %s", F.size("f"), F.substring("line", 1, 200)),
+        F.format_string("malformed article line (%d fields): %s", F.size("f"), F.col("line")),
     )
     typed = checked.select(F.col("f")[0].alias("category"), F.col("f")[1].alias("tag"), F.col("f")[2].alias("text"))
     return with_labels(typed, topics).select("category", "label", "text")
 
 
 def article_label_encoding(spark: SparkSession, root: str) -> DataFrame:
-    """Every article with the class number of its topic tag."""
+    """Every article with the class number of its topic tag. The distinct tags are looked up first,
+    so an unknown tag fails the job before it returns a row."""
     articles = read_table(spark, root, "articles").select("article_id", "category", "tag")
-    return with_labels(articles, read_table(spark, root, "topics")).select("article_id", "category", "tag", "label")
+    topics = read_table(spark, root, "topics")
+    with_labels(articles.select("tag").distinct(), topics).count()
+    return with_labels(articles, topics).select("article_id", "category", "tag", "label")
 
 
 def article_tsv_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -45,6 +45,16 @@ SELECT classify, CAST(SUM(price) AS DECIMAL(20,0)) AS total_price, CAST(COUNT(*)
 FROM book_rows GROUP BY classify
 """
 
+LIBRARY_COLLECTION_GAPS_SQL = BOOK_ROWS_SQL + """
+, t AS (SELECT DISTINCT b.lib_id, b.classify, b.id FROM book_rows b JOIN libraries USING (lib_id)
+        WHERE b.id IS NOT NULL AND b.classify IS NOT NULL)
+, c AS (SELECT classify, COUNT(*) / (SELECT COUNT(*) FROM t) AS overall_share FROM t GROUP BY classify)
+SELECT l.lib_id, l.name, c.classify, CAST(COUNT(t.id) AS BIGINT) AS n_titles,
+       COUNT(t.id) / NULLIF((SELECT COUNT(*) FROM t AS x WHERE x.lib_id = l.lib_id), 0) AS library_share, c.overall_share
+FROM libraries l CROSS JOIN c LEFT JOIN t ON t.lib_id = l.lib_id AND t.classify = c.classify
+GROUP BY l.lib_id, l.name, c.classify, c.overall_share
+"""
+
 BOOKS_PER_LIBRARY_SQL = BOOK_ROWS_SQL + """
 SELECT l.lib_id, l.name, CAST(COUNT(*) AS BIGINT) AS n_books
 FROM book_rows b JOIN libraries l ON b.lib_id = l.lib_id
@@ -68,6 +78,23 @@ GROUP BY id HAVING COUNT(DISTINCT price) >= 2
 """
 
 
+# Titles count once per library and category; a library has a row for every category.
+COLLECTION_GAPS = """
+WITH titles AS (
+  SELECT lib_id, classify, COUNT(*) AS n_titles
+  FROM (SELECT DISTINCT lib_id, classify, id FROM book_v WHERE id IS NOT NULL AND classify IS NOT NULL)
+  WHERE lib_id IN (SELECT lib_id FROM library_v)
+  GROUP BY lib_id, classify),
+overall AS (SELECT classify, SUM(n_titles) / SUM(SUM(n_titles)) OVER () AS overall_share FROM titles GROUP BY classify),
+held AS (SELECT lib_id, SUM(n_titles) AS n_held FROM titles GROUP BY lib_id)
+SELECT l.lib_id, l.name, o.classify, COALESCE(t.n_titles, 0) AS n_titles,
+       COALESCE(t.n_titles, 0) / h.n_held AS library_share, o.overall_share
+FROM library_v l CROSS JOIN overall o
+LEFT JOIN titles t ON t.lib_id = l.lib_id AND t.classify = o.classify
+LEFT JOIN held h ON h.lib_id = l.lib_id
+"""
+
+
 def book_rows(spark: SparkSession, root: str) -> DataFrame:
     """Typed book rows (``id, name, classify, price, date, lib_id``) from the landed
     JSON lines; a cut-off line gives an all-null row, a blank line gives none."""
@@ -137,6 +164,14 @@ def classify_totals_json_export(spark: SparkSession, root: str, target: str | No
     return export_classify_totals(spark, book_rows(spark, root), target or fresh_path(spark, "classify_totals"), mode)
 
 
+def library_collection_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """How each library's mix of categories differs from that of all libraries, in SQL over the
+    views ``book_v`` and ``library_v`` (replaced by each run)."""
+    book_rows(spark, root).createOrReplaceTempView("book_v")
+    read_table(spark, root, "libraries").createOrReplaceTempView("library_v")
+    return spark.sql(COLLECTION_GAPS)
+
+
 def book_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Books listed more than once with different (non-null) prices: rows, distinct
     prices, lowest and highest price per book id. Distinct prices are counted in two

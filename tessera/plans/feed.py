@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.calendar import utc_date_of_timestamp
 from tessera.functions.ratings import with_parsed_rating
-from tessera.operators.guards import broadcast_if_small, fail_unless, seal
+from tessera.operators.guards import fail_unless, seal
 from tessera.session import fresh_path
 from tessera.sinks.files import write_table
 from tessera.sinks.snapshots import read_snapshot, snapshot_versions, write_snapshot
@@ -20,8 +20,6 @@ from tessera.sources.tables import read_table
 RATING_TOPICS = ("ratings", "ratings_legacy")
 RECORD_KEY = ["topic", "slot", "msg_offset"]
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
-# Replay both rating topics, all four partitions, from their first offset.
-DEFAULT_REPLAY_OFFSETS = {(topic, slot): 0 for topic in RATING_TOPICS for slot in range(4)}
 
 FEED_OFFSET_COVERAGE_SQL = """
 SELECT topic, slot, CAST(COUNT(*) AS BIGINT) AS n_records, CAST(COUNT(DISTINCT msg_offset) AS BIGINT) AS n_distinct,
@@ -212,8 +210,8 @@ def latest_per_pair(candidates: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id): the greatest ``ts``; ties go to source 'feed',
     then to the higher rating with null lowest.
 
-    A max over an ordered struct is a hash aggregate with map-side combining, so
-    repeated pairs are folded before the shuffle and no pair's rows need sorting.
+    A max over an ordered struct is combined on the map side, so repeated pairs are folded
+    before the shuffle.
     """
     rank = F.struct(
         F.col("ts"),
@@ -251,7 +249,7 @@ def upsert_latest_ratings(spark: SparkSession, table: str, updates: DataFrame,
     feed_rows = as_candidates(updates, "feed")
     if snapshot_versions(spark, table):
         current = read_snapshot(spark, table)
-        keys = broadcast_if_small(feed_rows.select("user_id", "movie_id").distinct())
+        keys = feed_rows.select("user_id", "movie_id").distinct()
         untouched = current.join(keys, ["user_id", "movie_id"], "left_anti")
         touched = current.join(keys, ["user_id", "movie_id"], "left_semi")
         merged = untouched.unionByName(latest_per_pair(touched.unionByName(feed_rows)))
@@ -309,8 +307,10 @@ def ratings_latest_upsert(spark: SparkSession, root: str, table: str | None = No
 
 def feed_replay_from_offsets(spark: SparkSession, root: str,
                              offsets: Mapping[tuple[str, int], int] | None = None) -> DataFrame:
-    """Feed records at or after explicit per-partition starting offsets."""
-    return replay(feed_table(spark, root), DEFAULT_REPLAY_OFFSETS if offsets is None else offsets)
+    """Feed records at or after explicit per-partition starting offsets; without ``offsets``,
+    every partition of the rating topics from its first record."""
+    records = feed_table(spark, root)
+    return subscribed(records, RATING_TOPICS).select(*FEED_COLUMNS) if offsets is None else replay(records, offsets)
 
 
 def feed_event_lag_daily(spark: SparkSession, root: str) -> DataFrame:

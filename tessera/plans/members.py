@@ -70,8 +70,10 @@ def even_ages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def member_count(spark: SparkSession, root: str, table: str = "members") -> DataFrame:
-    """Row count of the members table, read by name from the session catalog."""
-    register_path_as_table(spark, table, table_path(root, "members"))
+    """Row count of the members table, read by name from the session catalog. Only when the
+    catalog has no such table are the files in ``root`` given its name."""
+    if not spark.catalog.tableExists(table):
+        register_path_as_table(spark, table, table_path(root, "members"))
     return read_catalog_table(spark, table).agg(F.count(F.lit(1)).alias("n"))
 
 

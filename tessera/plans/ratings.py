@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.calendar import utc_month
 from tessera.operators import sketches
-from tessera.operators.metrics import error_over_all
 from tessera.operators.relational import distinct_count_by
 from tessera.operators.splits import DEFAULT_SEED, bucket_split_column, with_random_split
 from tessera.sources.tables import read_table
@@ -91,6 +90,16 @@ GROUP BY 1, 2
 """
 
 
+MEMBER_RETENTION_COHORTS_SQL = """
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', make_timestamp(ts * 1000000)) AS mon FROM ratings),
+c AS (SELECT user_id, MIN(mon) AS cohort FROM m GROUP BY user_id),
+s AS (SELECT cohort, COUNT(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(date_diff('month', cohort, mon) AS INTEGER) AS months_after,
+       cohort_size, COUNT(*) AS n_active, COUNT(*) / cohort_size AS share
+FROM m JOIN c USING (user_id) JOIN s USING (cohort) GROUP BY cohort, mon, cohort_size
+"""
+
+
 def rated_rows(ratings: DataFrame) -> DataFrame:
     """Ratings rows with a non-null rating, repeats kept, rating as DOUBLE."""
     return ratings.where(F.col("rating").isNotNull()).select(
@@ -126,6 +135,19 @@ def ratings_per_month(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def member_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the users who start rating in a month that still rate in each later month."""
+    month = F.date_format(utc_month("ts"), "yyyy-MM")
+    per_user = read_table(spark, root, "ratings").groupBy("user_id", month.alias("month")).agg(F.min("ts").alias("first_ts"))
+    start = F.min("month").over(Window.partitionBy("user_id"))
+    number = lambda m: F.substring(m, 1, 4).cast("int") * 12 + F.substring(m, 6, 2).cast("int")
+    active = per_user.withColumn("cohort", start).groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("n_active"))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("n_active"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort", (number(F.col("month")) - number(F.col("cohort"))).alias("months_after"), "cohort_size", "n_active",
+        (F.col("n_active") / F.col("cohort_size")).alias("share"))
+
+
 def ratings_global_mean(spark: SparkSession, root: str) -> DataFrame:
     """Number of non-null ratings and their mean (null when there are none)."""
     ratings = read_table(spark, root, "ratings")
@@ -198,15 +220,19 @@ def cold_start_coverage(spark: SparkSession, root: str) -> DataFrame:
 def item_mean_baseline(split_rows: DataFrame) -> DataFrame:
     """Test rows scored with their movie's mean train rating: ``n_test, n_scored,
     rmse_scored, rmse_all``."""
-    means = (
-        split_rows.where(F.col("split") == "train")
-        .groupBy("movie_id").agg(F.avg("rating").alias("prediction"))
-    )
-    test = split_rows.where(F.col("split") == "test").select("movie_id", "rating")
-    scored = test.join(means, "movie_id", "left")
-    return error_over_all(scored, "rating", "prediction").select(
-        F.col("n").alias("n_test"), "n_scored", "rmse_scored", "rmse_all"
-    )
+    # Count, sum and sum of squares of a movie's test ratings give its squared error exactly, so
+    # no rating row is joined and a hot movie is folded before the shuffle.
+    trained, tested = (F.when(F.col("split") == part, F.col("rating")) for part in ("train", "test"))
+    per_movie = split_rows.groupBy("movie_id").agg(
+        F.avg(trained).alias("mean"), F.count(tested).alias("n"), F.sum(tested).alias("stars"),
+        F.sum(tested * tested).alias("squares"))
+    error = F.col("squares") - 2 * F.col("mean") * F.col("stars") + F.col("n") * F.col("mean") * F.col("mean")
+    totals = per_movie.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_test"),
+        F.coalesce(F.sum(F.when(F.col("mean").isNotNull(), F.col("n"))), F.lit(0)).alias("n_scored"),
+        F.coalesce(F.sum(F.when(F.col("n") > 0, error)), F.lit(0.0)).alias("sse"))
+    return totals.select("n_test", "n_scored", F.sqrt(F.try_divide("sse", F.col("n_scored").cast("double"))).alias("rmse_scored"),
+                         F.sqrt(F.try_divide("sse", F.col("n_test").cast("double"))).alias("rmse_all"))
 
 
 def item_mean_baseline_rmse(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ sequence number and MK market flag.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.cells import row_key
@@ -59,6 +59,20 @@ SELECT f[1] || f[4] || f[5] || f[6] AS row_key, CAST(COUNT(*) AS BIGINT) AS n_li
 FROM used GROUP BY 1 HAVING COUNT(DISTINCT line) >= 2
 """
 
+STOCK_DAILY_RETURNS_SQL = TICK_FIELDS_SQL + r"""
+, q AS (SELECT f[1] AS sc, f[4] AS td, TRY_CAST(f[5] AS BIGINT) AS mt, TRY_CAST(f[6] AS BIGINT) AS st,
+               TRY_CAST(f[13] AS BIGINT) AS ux, TRY_CAST(f[10] AS DOUBLE) AS ep
+        FROM used WHERE regexp_full_match(f[4], '[0-9]{8}') AND regexp_full_match(f[5], '[+-]?[0-9]+')
+          AND regexp_full_match(f[6], '[+-]?[0-9]+') AND regexp_full_match(f[13], '[+-]?[0-9]+')
+          AND regexp_full_match(f[10], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+, c AS (SELECT sc, td, ep AS close FROM q
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY sc, td ORDER BY mt DESC, st DESC, ux DESC, ep DESC) = 1)
+, p AS (SELECT *, LAG(close) OVER (PARTITION BY sc ORDER BY td) AS prev_close,
+               AVG(close) OVER (PARTITION BY sc ORDER BY td ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS avg5 FROM c)
+SELECT sc, td, close, prev_close, CASE WHEN prev_close <> 0 THEN (close - prev_close) / prev_close * 100 END AS return_pct, avg5
+FROM p
+"""
+
 TICK_DAILY_VOLUME_SQL = TICK_FIELDS_SQL + r"""
 , lines AS (SELECT DISTINCT line, f FROM used)
 , typed AS (
@@ -177,6 +191,22 @@ def tick_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stock_daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Closing price per stock and day, its return since the stock's previous day, and the mean
+    close of up to five days. The last quote of a day is the one with the greatest hour, minute
+    and sequence number. Quotes are folded to one row per day before days are compared."""
+    quotes = usable(tick_lines(spark, root)).where(F.col("TD").rlike(r"^[0-9]{8}\z")).select(
+        F.col("SC").alias("sc"), F.col("TD").alias("td"), parse_integer("MT").alias("mt"), parse_integer("ST").alias("st"),
+        parse_integer("UX").alias("ux"), parse_decimal("EP").alias("ep")).dropna(subset=["mt", "st", "ux", "ep"])
+    closes = quotes.groupBy("sc", "td").agg(F.max(F.struct("mt", "st", "ux", "ep"))["ep"].alias("close"))
+    days = Window.partitionBy("sc").orderBy("td")
+    priced = closes.withColumn("prev_close", F.lag("close").over(days))
+    return priced.select(
+        "sc", "td", "close", "prev_close",
+        ((F.col("close") - F.col("prev_close")) / F.when(F.col("prev_close") != 0, F.col("prev_close")) * 100).alias("return_pct"),
+        F.avg("close").over(days.rowsBetween(-4, 0)).alias("avg5"))
+
+
 def tick_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """Per stock code and minute (SC, TD, MT, ST as text): distinct quotes, open (SP of
     the lowest sequence number UX), high, low, close (EP of the highest UX) and volume.

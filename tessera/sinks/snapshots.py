@@ -1,8 +1,8 @@
 """Tables kept as numbered snapshots, so a job can rewrite a table it reads from.
 
 Each write adds the folder ``<table>/version=<n+1>``; readers take the highest
-version. Nothing is deleted, a reader never sees a half-written version, and two
-writers racing for the same number make one of them fail instead of mixing files.
+complete version, one with the marker that Spark writes when a job has committed. Nothing is
+deleted, so a version that was cut off stays unread, and its number is not used again.
 Old versions stay available for inspection and can be cleaned up by an operator.
 """
 
@@ -10,20 +10,22 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-_VERSION_DIR = re.compile(r"/version=(\d+)/")
+_VERSION_DIR = re.compile(r"/version=(\d+)(/|$)")
+
+
+def _numbered(spark: SparkSession, pattern: str) -> list[int]:
+    """Version numbers in the paths that match ``pattern``, ascending."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    names = [status.getPath().toString() for status in found or []]
+    return sorted(int(m.group(1)) for name in names if (m := _VERSION_DIR.search(name)))
 
 
 def snapshot_versions(spark: SparkSession, table: str) -> list[int]:
-    """Versions present under ``table``, ascending (empty when there is none)."""
-    try:
-        files = spark.read.parquet(table).inputFiles()
-    except AnalysisException:
-        return []
-    return sorted({int(m.group(1)) for f in files if (m := _VERSION_DIR.search(f))})
+    """Complete versions under ``table``, ascending (empty when there is none)."""
+    return _numbered(spark, f"{table.rstrip('/')}/version=*/_SUCCESS")
 
 
 def read_snapshot(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
@@ -32,12 +34,12 @@ def read_snapshot(spark: SparkSession, table: str, version: int | None = None) -
     if not versions:
         raise FileNotFoundError(f"no snapshot under {table}")
     chosen = versions[-1] if version is None else version
-    return spark.read.parquet(table).where(F.col("version") == chosen).drop("version")
+    return spark.read.parquet(f"{table.rstrip('/')}/version={chosen}")
 
 
 def write_snapshot(df: DataFrame, table: str) -> int:
     """Write ``df`` as the next version of ``table`` and return its number."""
-    versions = snapshot_versions(df.sparkSession, table)
+    versions = _numbered(df.sparkSession, f"{table.rstrip('/')}/version=*")
     version = (versions[-1] if versions else 0) + 1
     df.write.mode("error").parquet(f"{table.rstrip('/')}/version={version}")
     return version

@@ -73,6 +73,15 @@ def read_feed_stream(spark: SparkSession, folder: str, file_pattern: str = "*.pa
     return reader.parquet(folder).select(*FEED_COLUMNS)
 
 
+def read_feed_table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the feed records in the Parquet table at ``table``, a single file or a folder of
+    part files. The path is given as a pattern, which the file source resolves to either."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{table[:-1]}[{table[-1]}]").select(*FEED_COLUMNS)
+
+
 def subscribed(records: DataFrame, topics: Iterable[str] | None) -> DataFrame:
     """Rows of the listed topics only (all rows when ``topics`` is None)."""
     if topics is None:

@@ -10,6 +10,7 @@ per-day aggregates bound their state with an event-time watermark.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ from tessera.operators.guards import seal
 from tessera.operators.recommend import fit_als
 from tessera.plans.feed import PARSED_FEED_SQL, RATING_COLUMNS, RATING_TOPICS, RECORD_KEY, classify_records
 from tessera.plans.ratings import rated_rows
-from tessera.session import fresh_path
-from tessera.sources.broker import read_feed_stream, subscribed
+from tessera.session import fresh_path, table_path
+from tessera.sources.broker import FEED_SCHEMA, read_feed_table_stream, subscribed
 from tessera.sources.tables import read_table
 from tessera.streaming.runner import (
     DEFAULT_TRIGGER,
@@ -32,7 +33,6 @@ from tessera.streaming.runner import (
     start_changelog,
 )
 
-FEED_FILE = "feed_records.parquet"
 # Event time may lag broker time by up to three days; one more day absorbs
 # out-of-order arrival between partitions before a day's counts are final.
 EVENT_LATENESS = "4 days"
@@ -77,15 +77,18 @@ def without_redeliveries(records: DataFrame, horizon: str | None = None) -> Data
     return records.withWatermark("logged_at", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
-def parsed_feed_ratings(records: DataFrame, lateness: str = EVENT_LATENESS) -> DataFrame:
+def parsed_feed_ratings(*partitions: DataFrame, lateness: str = EVENT_LATENESS) -> DataFrame:
     """Distinct, well-formed 'ratings' records with their event time and UTC day.
 
-    Copies share their value and so their event time; deduplicating on the
-    event-time watermark keeps one watermark for the whole query.
+    Each broker partition is a stream with a watermark of its own. The query follows the slowest,
+    so records of a partition that lags behind the others are not taken for late. Copies share
+    their value and so their event time.
     """
-    parsed = seal(classify_records(subscribed(records, ["ratings"]))).where(F.col("outcome") == "accepted")
-    timed = parsed.withColumn("event_time", event_time("ts")).withWatermark("event_time", lateness)
-    return timed.dropDuplicatesWithinWatermark(RECORD_KEY)
+    def timed(records: DataFrame) -> DataFrame:
+        parsed = seal(classify_records(subscribed(records, ["ratings"]))).where(F.col("outcome") == "accepted")
+        return parsed.withColumn("event_time", event_time("ts")).withWatermark("event_time", lateness)
+
+    return reduce(DataFrame.unionByName, map(timed, partitions)).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
 def daily_movie_counts(ratings: DataFrame) -> DataFrame:
@@ -128,7 +131,18 @@ def daily_error(scored: DataFrame) -> DataFrame:
 
 
 def feed_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_feed_stream(spark, root, FEED_FILE)
+    return read_feed_table_stream(spark, table_path(root, "feed_records"))
+
+
+def feed_partitions(spark: SparkSession, root: str) -> list[DataFrame]:
+    """One stream for each broker partition of the 'ratings' topic found in the feed.
+
+    Every partition is read separately, an idle one holds the aggregates' state back, and a new
+    one needs a new checkpoint.
+    """
+    found = subscribed(read_output(spark, table_path(root, "feed_records"), FEED_SCHEMA), ["ratings"]).select("slot").distinct().collect()
+    slots = sorted(row.slot for row in found)
+    return [feed_stream(spark, root).where(F.col("slot") == slot) for slot in slots] or [feed_stream(spark, root)]
 
 
 def feed_audit_lines(spark: SparkSession, root: str, topics: Iterable[str] | None = None,
@@ -165,7 +179,7 @@ def movie_daily_counts_stream(spark: SparkSession, root: str, target: str | None
     """Streamed ratings counted and averaged per movie and UTC day of event time."""
     target = target or fresh_path(spark, "movie_daily_counts")
     checkpoint = checkpoint or fresh_path(spark, "movie_daily_counts_checkpoint")
-    query = start_changelog(daily_movie_counts(parsed_feed_ratings(feed_stream(spark, root))), target, checkpoint, every)
+    query = start_changelog(daily_movie_counts(parsed_feed_ratings(*feed_partitions(spark, root))), target, checkpoint, every)
     run_until_caught_up(query)
     return read_changelog(
         spark, target, ["movie_id", "day"], ["n_ratings", "sum_stars", "mean_stars"],
@@ -182,7 +196,7 @@ def feed_rating_error_stream(spark: SparkSession, root: str, model: ALSModel | N
         model = fit_als(rated_rows(read_table(spark, root, "ratings")), rank=8, max_iter=5, reg=0.1)
     target = target or fresh_path(spark, "feed_error")
     checkpoint = checkpoint or fresh_path(spark, "feed_error_checkpoint")
-    scored = score_with_model(parsed_feed_ratings(feed_stream(spark, root)), model)
+    scored = score_with_model(parsed_feed_ratings(*feed_partitions(spark, root)), model)
     query = start_changelog(daily_error(scored), target, checkpoint, every)
     run_until_caught_up(query)
     per_day = read_changelog(

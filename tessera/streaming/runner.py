@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 DEFAULT_TRIGGER = "2 seconds"
 BATCH_COLUMN = "batch_id"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS = "spark.tessera.statePartitions"
 
 
 @contextmanager
@@ -32,14 +33,13 @@ def state_partitions(spark: SparkSession, partitions: int | None):
     """Start a stateful query with ``partitions`` state partitions.
 
     A stream fixes its state partition count in its checkpoint when it first starts
-    (a query copies the session's settings at start). Without an explicit count this
-    uses the session's shuffle partitions, but never more than the cores the
-    application has, so a small stream does not commit hundreds of idle state stores
-    per micro-batch. The session setting is restored once the query has started.
+    (a query copies the session's settings at start), so the count has to suit the stream's
+    later size. Without one the setting ``spark.tessera.statePartitions`` holds, and without that
+    the session's shuffle partitions. The session setting is restored once the query has started.
     """
     previous = spark.conf.get(SHUFFLE_PARTITIONS)
     if partitions is None:
-        partitions = max(1, min(int(previous), spark.sparkContext.defaultParallelism))
+        partitions = int(spark.conf.get(STATE_PARTITIONS, previous))
     spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
     try:
         yield

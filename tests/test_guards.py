@@ -1,12 +1,11 @@
-"""Guards: checks that survive pruning, sealing against repeated evaluation, and
-size-checked broadcasts."""
+"""Guards: checks that survive pruning, and sealing against repeated evaluation."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.guards import broadcast_if_small, fail_unless, seal
+from tessera.operators.guards import fail_unless, seal
 
 
 def test_check_runs_for_counts_and_narrow_selects(spark):
@@ -31,12 +30,3 @@ def test_seal_keeps_rows_and_stops_pushdown(spark):
     assert sorted(map(tuple, sealed.collect())) == sorted(map(tuple, df.collect()))
     plan = sealed.where(F.col("y") == "x")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Filter") < plan.index("Generate")
-
-
-def test_broadcast_only_under_the_bound(spark):
-    small = spark.range(5)
-    big = spark.range(50)
-    left = spark.range(100).withColumnRenamed("id", "k")
-    hinted = left.join(broadcast_if_small(small, max_rows=10), left.k == F.col("id"))
-    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
-    assert broadcast_if_small(big, max_rows=10) is big

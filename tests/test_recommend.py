@@ -112,3 +112,17 @@ def test_concurrent_tuning_matches_sequential(spark, small_root):
     four, _, best_four = tune_als(train, validation, recommend.TUNING_GRID, parallelism=4)
     assert [tuple(r) for r in one.collect()] == [tuple(r) for r in four.collect()]
     assert best_one == best_four
+
+
+def test_top_n_ties_go_to_the_lower_movie(spark):
+    """Movies rated alike by the same users have equal factors."""
+    rows = [(u, m, 5.0) for u in range(6) for m in range(1000, 1060)] + [(9, 1, 4.0), (9, 1059, 5.0)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    model = fit_als(ratings, rank=2, max_iter=3, reg=0.1)
+    seen = spark.createDataFrame([(0, 1000)], "user_id bigint, movie_id bigint")
+    got = top_n_unseen(model, seen, ratings.select("movie_id").distinct(), n=5)
+    scores = {(u, m): s for u, m, s in ((r.user_id, r.movie_id, r.score) for r in top_n_unseen(
+        model, seen, ratings.select("movie_id").distinct(), n=61).collect())}
+    for user in range(6):
+        best = sorted((-s, m) for (u, m), s in scores.items() if u == user)[:5]
+        assert [r.movie_id for r in sorted(got.collect(), key=lambda r: r["rank"]) if r.user_id == user] == [m for _, m in best]

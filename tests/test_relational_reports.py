@@ -100,3 +100,16 @@ def test_distinct_raters_estimate_within_bounds(spark, root):
     assert max(errors) <= 0.10
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
     assert all(got[m] == 1 for m, c in exact.items() if c == 1)
+
+
+def test_random_split_ignores_how_the_scan_is_cut(spark, root):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    parts = []
+    try:
+        for size in ("64k", "128m"):
+            spark.conf.set(setting, size)
+            parts.append(sorted(map(str, ratings.ratings_random_split(spark, root).collect())))
+    finally:
+        spark.conf.set(setting, before)
+    assert parts[0] == parts[1]

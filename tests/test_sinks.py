@@ -32,3 +32,12 @@ def test_error_mode_refuses_existing_target(spark, scratch):
     assert spark.read.parquet(target).count() == 2
     with pytest.raises(ValueError):
         write_json(df, os.path.join(scratch, "j"), mode="replace")
+
+
+def test_cut_off_snapshot_is_not_read(spark, scratch):
+    table = f"{scratch}/cut"
+    write_snapshot(spark.createDataFrame([(1,)], "x int"), table)
+    spark.createDataFrame([(2,)], "x int").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/version=2")
+    assert [r.x for r in read_snapshot(spark, table).collect()] == [1]
+    assert write_snapshot(spark.createDataFrame([(3,)], "x int"), table) == 3

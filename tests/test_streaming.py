@@ -153,3 +153,16 @@ def test_changelog_readers_ignore_a_replayed_batch(spark, scratch):
     spark.createDataFrame(rows, "k string, n bigint, s double, batch_id bigint").write.parquet(target)
     got = sorted(tuple(r) for r in read_changelog(spark, target, ["k"], ["n", "s"]).collect())
     assert got == [("a", 2, 12.0), ("b", 3, 4.0)]
+
+
+def test_streams_read_a_feed_in_part_files(spark, small_root, scratch):
+    """The feed as a folder of part files, one broker partition after the other, so that each file
+    is far behind the one before it."""
+    from tessera.streaming import feed as streams
+    from tests.oracle import assert_same
+
+    feed = spark.read.parquet(f"{small_root}/feed_records.parquet")
+    feed.repartitionByRange(5, "slot").write.parquet(f"{scratch}/feed_records.parquet")
+    assert streams.feed_audit_lines(spark, scratch).count() == feed.count()
+    assert streams.feed_rating_stream_ingest(spark, scratch).count() > 0
+    assert_same(streams.movie_daily_counts_stream(spark, scratch), small_root, streams.MOVIE_DAILY_COUNTS_SQL)
