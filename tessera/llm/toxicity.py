@@ -44,6 +44,15 @@ def word_features(word: bytes) -> list[int]:
     return [crc32(core) % FEATURES, *(crc32(b"%d:" % n + core[:n]) % FEATURES for n in BEGINNINGS)]
 
 
+def renumber(documents: list[np.ndarray], kept: np.ndarray, size: int) -> None:
+    """Number the ``kept`` ones of ``size`` features from 0 in every document; all others get the
+    number after the last."""
+    number = np.full(size, len(kept), np.int32)
+    number[kept] = np.arange(len(kept), dtype=np.int32)
+    for i, features in enumerate(documents):
+        documents[i] = number[features]
+
+
 def split_sentences(text: bytes) -> tuple[list[bytes], list[int]]:
     """The words of a text and the places at which its sentences end (at a line's end, or after
     a word that ends in a full stop, question or exclamation mark)."""
@@ -104,14 +113,14 @@ class SentenceModel:
         weights = np.zeros(len(kept) + 1)  # the last one stands for all features left out
         constant, constant_squares = -5.0, 1.0
         draw = np.random.default_rng(seed)
+        numbered = [features for features, _ in documents]
+        renumber(numbered, kept, FEATURES)
         usable = np.array([i for i, (_, lengths) in enumerate(documents) if len(lengths)], np.int64)
         for penalty in (SELECTION_PENALTY, 0.0):
             if not penalty:
                 matters = np.flatnonzero(weights[:-1])
+                renumber(numbered, matters, len(weights))
                 kept, weights = kept[matters], np.r_[weights[matters], 0.0]
-            number = np.full(FEATURES, len(kept))
-            number[kept] = np.arange(len(kept))
-            numbered = [number[features] for features, _ in documents]
             squares = np.full(len(weights), 1e-3)
             for _ in range(rounds):
                 order = draw.permutation(usable)
@@ -159,9 +168,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  label_col: str = "toxic", max_toxic: int = MAX_TOXIC, max_clean: int = MAX_CLEAN) -> SentenceModel:
     """Train on labelled documents: at most ``max_toxic`` toxic and ``max_clean`` other ones, drawn
     at random by their id. Null labels are ignored. Without labels every score stays low."""
-    rows = training_examples(docs, labels, id_col, text_col, label_col, max_toxic, max_clean).toPandas().sort_values("id")
-    examples = [(np.asarray(f, np.int32), np.asarray(s, np.int64)) for f, s in zip(rows["features"], rows["sentences"])]
-    return SentenceModel.fit(examples, rows["toxic"].to_numpy(int) == 1)
+    examples = []
+    for batch in training_examples(docs, labels, id_col, text_col, label_col, max_toxic, max_clean).toArrow().to_batches():
+        features, lengths = batch.column("features"), batch.column("sentences")
+        examples += [(row_id, toxic, features[i].values.to_numpy(), lengths[i].values.to_numpy().astype(np.int64))
+                     for i, (row_id, toxic) in enumerate(zip(batch.column("id").to_pylist(), batch.column("toxic").to_pylist()))]
+    examples.sort(key=lambda example: example[0])
+    return SentenceModel.fit([example[2:] for example in examples], np.array([example[1] == 1 for example in examples], bool))
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
