@@ -59,6 +59,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "user_top_genres": movies.user_top_genres,
     "rated_movie_details": movies.rated_movie_details,
     "unseen_movie_candidates": movies.unseen_movie_candidates,
+    "starter_movie_lists": movies.starter_movie_lists,
     "feed_offset_coverage": feed.feed_offset_coverage,
     "rating_lines_strict_load": feed.rating_lines_strict_load,
     "rating_feed_quarantine": feed.rating_feed_quarantine,
@@ -75,6 +76,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "als_test_report": recommend.als_test_report,
     "personal_top10": recommend.personal_top10,
     "recommend_all_users_top10": recommend.recommend_all_users_top10,
+    "prediction_error_by_star": recommend.prediction_error_by_star,
+    "recommendation_hit_rate": recommend.recommendation_hit_rate,
     "tick_line_quality": ticks.tick_line_quality,
     "tick_cells_export": ticks.tick_cells_export,
     "tick_row_key_collisions": ticks.tick_row_key_collisions,
@@ -86,6 +89,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "article_tokens": articles.article_tokens,
     "article_term_frequencies": articles.article_term_frequencies,
     "topic_article_counts": articles.topic_article_counts,
+    "topic_keywords": articles.topic_keywords,
     "text_topic_classifier": articles.text_topic_classifier,
     "sample_label_index": samples.sample_label_index,
     "sample_feature_categories": samples.sample_feature_categories,

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.tokens import tokenize
@@ -48,6 +48,21 @@ SELECT tag, CAST(COUNT(*) AS BIGINT) AS n_articles, CAST(COUNT(DISTINCT body) AS
 FROM articles GROUP BY tag
 """
 
+TOPIC_KEYWORDS_SQL = r"""
+WITH terms AS (
+  SELECT tag, list_distinct(list_transform(regexp_extract_all(body, '\p{Han}|[A-Za-z0-9]+'), lambda x: lower(x))) AS terms
+  FROM articles WHERE body IS NOT NULL
+), docs AS (SELECT * FROM terms WHERE len(terms) > 0),
+sizes AS (SELECT tag, COUNT(*)::HUGEINT AS n_tag, SUM(COUNT(*)) OVER ()::HUGEINT - COUNT(*) AS n_rest FROM docs GROUP BY tag),
+counts AS (SELECT tag, term, COUNT(*) AS n FROM (SELECT tag, unnest(terms) AS term FROM docs) GROUP BY tag, term),
+both_sides AS (SELECT *, SUM(n) OVER (PARTITION BY term)::HUGEINT - n AS n_out FROM counts JOIN sizes USING (tag)),
+scored AS (SELECT *, n * greatest(n_rest, 1) - n_out * n_tag AS lead FROM both_sides),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY lead DESC, term) AS rank FROM scored WHERE lead > 0)
+SELECT tag, CAST(rank AS INT) AS rank, term, n AS n_articles,
+       n / n_tag::DOUBLE - CASE WHEN n_rest > 0 THEN n_out / n_rest::DOUBLE ELSE 0 END AS score
+FROM ranked WHERE rank <= 10
+"""
+
 
 def with_labels(df: DataFrame, topics: DataFrame, tag: str = "tag") -> DataFrame:
     """``df`` with the ``label`` of its tag from the topic dictionary. The tag must
@@ -130,6 +145,34 @@ def topic_article_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def tag_keywords(articles: DataFrame, k: int = 10) -> DataFrame:
+    """Per tag, the ``k`` terms whose share of the tag's articles exceeds their share of all other
+    articles the most: ``tag, rank, term, n_articles, score``. Ties go to the lower term.
+
+    Within a tag both shares have fixed denominators, so terms are ranked by whole numbers and
+    equal scores tie exactly. Articles are folded into counts per tag and term before any join.
+    """
+    tokens = articles.where(F.col("body").isNotNull()).select("tag", F.array_distinct(tokenize("body")).alias("terms"))
+    tokens = tokens.where(F.size("terms") > 0)
+    sizes = tokens.groupBy("tag").agg(F.count(F.lit(1)).alias("n_tag"))
+    sizes = sizes.withColumn("n_rest", sizes.agg(F.sum("n_tag")).scalar() - F.col("n_tag"))
+    counts = tokens.select("tag", F.explode("terms").alias("term")).groupBy("tag", "term").agg(F.count(F.lit(1)).alias("n_articles"))
+    everywhere = counts.groupBy("term").agg(F.sum("n_articles").alias("n_term"))
+    scored = counts.join(everywhere, "term").join(sizes, "tag").withColumn("n_out", F.col("n_term") - F.col("n_articles"))
+    wide = {c: F.col(c).cast("decimal(18,0)") for c in ("n_articles", "n_out", "n_tag", "n_rest")}
+    lead = wide["n_articles"] * F.greatest(wide["n_rest"], F.lit(1).cast("decimal(18,0)")) - wide["n_out"] * wide["n_tag"]
+    order = Window.partitionBy("tag").orderBy(F.col("lead").desc(), "term")
+    ranked = scored.withColumn("lead", lead).where("lead > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    share_out = F.coalesce(F.try_divide("n_out", "n_rest"), F.lit(0.0))
+    return ranked.select("tag", "rank", "term", "n_articles", (F.col("n_articles") / F.col("n_tag") - share_out).alias("score"))
+
+
+def topic_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten terms that best tell each tag's articles from all others, to check tags before a
+    classifier is trained on them."""
+    return tag_keywords(read_table(spark, root, "articles"))
+
+
 def topic_features(articles: DataFrame, topics: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Articles with tokens, tagged into a random 70/30 split (tagged straight after the
     scan), with their class label and hashed term counts."""

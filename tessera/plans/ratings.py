@@ -157,12 +157,11 @@ def ratings_global_mean(spark: SparkSession, root: str) -> DataFrame:
 def ratings_profile(spark: SparkSession, root: str) -> DataFrame:
     """Row count, distinct whole rows (null ratings equal), distinct users and movies."""
     ratings = read_table(spark, root, "ratings")
-    return ratings.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct("user_id", "movie_id", "rating", "ts")).alias("n_distinct_rows"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
-    )
+    # Each distinct count groups on its own columns, which spares a copy of every row per count.
+    whole = ratings.groupBy("user_id", "movie_id", "rating", "ts").agg(F.count(F.lit(1)).alias("n"))
+    totals = whole.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
+    users, movies = (ratings.select(c).distinct().agg(F.count(c)).scalar() for c in ("user_id", "movie_id"))
+    return totals.select("n_rows", "n_distinct_rows", users.alias("n_users"), movies.alias("n_movies"))
 
 
 def ratings_bucket_split(spark: SparkSession, root: str) -> DataFrame:

@@ -196,3 +196,22 @@ def samples_vector_csv_export(spark: SparkSession, root: str, target: str | None
     """Labelled samples exported as bracketed vector text in CSV (to a new folder under
     the work folder when no target is given)."""
     return export_vector_csv(spark, samples_table(spark, root), target or fresh_path(spark, "samples_csv"))
+
+
+def complete_labels(samples: DataFrame, landed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A predicted class for every sample, from a random forest trained on all ``landed`` rows
+    (``label, features`` as read from LIBSVM files).
+
+    Returns ``sample_id, label`` (as stored) and ``predicted_label``, once per sample id. Feature
+    values that the training rows lack are scored as a category of their own.
+    """
+    rows = landed.withColumn("label_text", F.col("label").cast("string")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        labels = label_indexer("label").fit(rows)
+        categories = feature_indexer("features", classify.FEATURES_IN).setHandleInvalid("keep").fit(rows)
+        forest = classify.random_forest(seed=seed).fit(categories.transform(labels.transform(rows)))
+    finally:
+        rows.unpersist()
+    asked = samples.dropDuplicates(["sample_id"]).select("sample_id", "label", as_vector("features").alias("features"))
+    scored = classify.decoder(labels).transform(forest.transform(categories.transform(asked)))
+    return scored.select("sample_id", F.col("label").cast("double").alias("label"), F.col("predicted_label").cast("double").alias("predicted_label"))

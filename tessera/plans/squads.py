@@ -6,10 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import cluster
+from tessera.operators.features import as_vector
 from tessera.operators.splits import DEFAULT_SEED
 from tessera.sources.tables import read_table
+from tessera.sources.text import read_delimited
 
 COORDS = ["x", "y", "z"]
 ID = "squad_id"
@@ -71,3 +74,26 @@ def squad_kmeans_cost_by_k(spark: SparkSession, root: str, ks=range(2, 9), max_i
     finally:
         pts.unpersist()
     return spark.createDataFrame(rows, "k int, cost double, n_points bigint")
+
+
+def line_outliers(spark: SparkSession, path: str, k: int = 3, max_iter: int = 100, limit: float = 2.0,
+                  seed: int = DEFAULT_SEED) -> DataFrame:
+    """Points from text lines ``x,y,z`` that fit no group well: those more than ``limit`` times as
+    far from their k-means centre as its points are on average.
+
+    Returns the point, its centre (``cx, cy, cz``), ``distance`` and ``ratio``. A line without
+    exactly three numbers fails the job and the error names it.
+    """
+    rows = read_delimited(spark, path, ",", ", ".join(f"{c} DOUBLE" for c in COORDS))
+    pts = rows.withColumn("features", as_vector(F.array(*COORDS))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        centres = [list(map(float, c)) for c in cluster.fit_kmeans(pts, k, max_iter, seed).clusterCenters()]
+    finally:
+        pts.unpersist()
+    near = rows.withColumn("near", cluster.nearest(COORDS, centres)).select(
+        *COORDS, F.col("near.cluster").alias("cluster"), F.sqrt("near.d2").alias("distance"))
+    means = near.groupBy("cluster").agg(F.avg("distance").alias("mean_distance"))
+    named = spark.createDataFrame([(i, *c) for i, c in enumerate(centres)], "cluster int, cx double, cy double, cz double")
+    # One row per centre.
+    scored = near.join(F.broadcast(means.join(named, "cluster")), "cluster").withColumn("ratio", F.try_divide("distance", "mean_distance"))
+    return scored.where(F.col("ratio") > limit).select(*COORDS, "cx", "cy", "cz", "distance", "ratio")

@@ -18,6 +18,7 @@ CASES = [
     (articles.article_tokens, articles.ARTICLE_TOKENS_SQL),
     (articles.article_term_frequencies, articles.ARTICLE_TERM_FREQUENCIES_SQL),
     (articles.topic_article_counts, articles.TOPIC_ARTICLE_COUNTS_SQL),
+    (articles.topic_keywords, articles.TOPIC_KEYWORDS_SQL),
 ]
 
 
@@ -71,3 +72,9 @@ def test_topic_classifier_beats_majority(spark, large_root):
     row = articles.text_topic_classifier(spark, large_root).first()
     assert row.n_train > 0 and row.n_test > 0
     assert row.accuracy > row.majority_share + 0.3
+
+
+def test_keywords_of_a_single_tag_and_exact_ties(spark):
+    rows = [("a", "x x y"), ("a", "y z"), ("a", "..."), ("a", None)]
+    got = [tuple(r) for r in articles.tag_keywords(spark.createDataFrame(rows, "tag string, body string")).orderBy("rank").collect()]
+    assert got == [("a", 1, "y", 2, 1.0), ("a", 2, "x", 1, 0.5), ("a", 3, "z", 1, 0.5)]

@@ -126,3 +126,35 @@ def test_top_n_ties_go_to_the_lower_movie(spark):
     for user in range(6):
         best = sorted((-s, m) for (u, m), s in scores.items() if u == user)[:5]
         assert [r.movie_id for r in sorted(got.collect(), key=lambda r: r["rank"]) if r.user_id == user] == [m for _, m in best]
+
+
+def test_error_by_star_counts_unscored_rows(spark):
+    test = spark.createDataFrame([(1, 1, 5.0), (1, 1, 5.0), (1, 2, 5.0), (2, 1, 1.0)], "user_id long, movie_id long, rating double")
+    stored = spark.createDataFrame([(1, 1, 4.0), (9, 9, 1.0)], "user_id long, movie_id long, prediction double")
+    got = sorted(map(tuple, recommend.error_by_star(test, stored).collect()))
+    assert got == [(1.0, 1, 0, None, None), (5.0, 3, 2, 4.0, 1.0)]
+
+
+POPULAR_HITS_SQL = """
+WITH r AS (SELECT user_id, movie_id, rating, ts % 10 AS digit FROM ratings WHERE rating IS NOT NULL),
+train AS (SELECT * FROM r WHERE digit < 6),
+seen AS (SELECT DISTINCT user_id, movie_id FROM train),
+liked AS (SELECT DISTINCT user_id, movie_id FROM r WHERE digit >= 8 AND rating >= 4 AND user_id IN (SELECT user_id FROM seen)
+          EXCEPT SELECT * FROM seen),
+counts AS (SELECT movie_id, COUNT(*) AS n FROM train GROUP BY movie_id),
+lists AS (
+  SELECT user_id, movie_id FROM (SELECT DISTINCT user_id FROM liked) CROSS JOIN counts
+  WHERE (user_id, movie_id) NOT IN (SELECT (user_id, movie_id) FROM seen)
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, movie_id) <= 10
+), per_user AS (
+  SELECT l.user_id, COUNT(*) AS n_liked, COUNT(t.movie_id) AS hits
+  FROM liked l LEFT JOIN lists t ON l.user_id = t.user_id AND l.movie_id = t.movie_id GROUP BY l.user_id)
+SELECT COUNT(*), SUM(n_liked), SUM(hits), AVG(hits / n_liked) FROM per_user
+"""
+
+
+def test_hit_rate_of_popular_lists_matches_lists_built_in_full(spark, small_root):
+    row = recommend.recommendation_hit_rate(spark, small_root).first()
+    n_users, n_liked, hits, recall = duck_rows(small_root, POPULAR_HITS_SQL)[0]
+    assert (row.n_users, row.n_liked, row.popular_hits) == (n_users, n_liked, hits)
+    assert row.popular_recall == pytest.approx(recall, abs=1e-8) and 0 <= row.model_hits <= row.n_liked

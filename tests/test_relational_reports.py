@@ -32,6 +32,7 @@ CASES = [
     (movies.genre_rating_stats, movies.GENRE_RATING_STATS_SQL),
     (movies.rated_movie_details, movies.RATED_MOVIE_DETAILS_SQL),
     (movies.user_top_genres, movies.USER_TOP_GENRES_SQL),
+    (movies.starter_movie_lists, movies.STARTER_MOVIE_LISTS_SQL),
     (movies.unseen_movie_candidates, movies.UNSEEN_MOVIE_CANDIDATES_SQL),
 ]
 

@@ -9,6 +9,7 @@ import pytest
 
 from tessera.operators.features import label_indexer
 from tessera.plans import samples, squads
+from tessera.sources.text import read_libsvm
 from tests.oracle import assert_same, duck_rows
 
 
@@ -161,3 +162,27 @@ def test_cost_by_k_elbow(spark, root):
     assert len({r.n_points for r in rows}) == 1
     drops = [a.cost - b.cost for a, b in zip(rows, rows[1:])]
     assert drops[0] > max(drops[1:])
+
+
+def test_labels_are_completed_from_libsvm_files(spark, scratch):
+    with open(os.path.join(scratch, "part.txt"), "w") as file:  # feature 1 is a category, feature 2 the signal
+        file.writelines(f"{3.0 if i % 2 else 7.0} 1:{1 + i % 3} 2:{i % 2 * 10 + i / 100}\n" for i in range(60))
+    asked = [(1, None, [1.0, 10.5]), (1, None, [1.0, 10.5]), (2, 7.0, [9.0, 0.1]), (3, None, [9.0, 0.1]), (4, None, [0.0, 0.0])]
+    samples_in = spark.createDataFrame(asked, "sample_id long, label double, features array<double>")
+    got = sorted(map(tuple, samples.complete_labels(samples_in, read_libsvm(spark, scratch, 2)).collect()))
+    assert got == [(1, None, 3.0), (2, 7.0, 7.0), (3, None, 7.0), (4, None, 7.0)]
+
+
+def test_outliers_among_landed_lines(spark, scratch):
+    groups = [(0, 0), (100, 0), (0, 100)]
+    lines = [f"{x + dx},{y + dy},0.5" for x, y in groups for dx in (-1, 1) for dy in (-1, 1) for _ in range(5)] + ["9.0,0.0,0.5,"] * 2
+    path = os.path.join(scratch, "points.txt")
+    with open(path, "w") as file:
+        file.write("\n".join(lines))
+    rows = squads.line_outliers(spark, path).collect()
+    assert [(r.x, r.y, r.z) for r in rows] == [(9.0, 0.0, 0.5)] * 2
+    assert abs(rows[0].cx - 18 / 22) < 1e-6 and abs(rows[0].distance - (9 - 18 / 22)) < 1e-6 and rows[0].ratio > 2
+    with open(path, "a") as file:
+        file.write("\n1.0,oops,2.0")
+    with pytest.raises(Exception, match="1.0,oops,2.0"):
+        squads.line_outliers(spark, path).collect()
