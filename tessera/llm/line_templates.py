@@ -21,6 +21,8 @@ MIN_TEXTS = 5
 MIN_TOKENS = 3
 MIN_FIXED = 0.8
 FIELD = "<*>"
+# Tried at the start of a token only and without going back, so that long tokens take linear time.
+TOKEN_WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
 def text_key(text: str) -> Column:
@@ -29,8 +31,7 @@ def text_key(text: str) -> Column:
 
 def line_tokens(line: str) -> Column:
     """Tokens of a line; those with a digit count as variable fields from the start."""
-    return F.regexp_extract_all(F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD),
-                                F.lit(WORD_PATTERN), F.lit(0))
+    return F.regexp_extract_all(F.regexp_replace(line, TOKEN_WITH_DIGIT, FIELD), F.lit(WORD_PATTERN), F.lit(0))
 
 
 def parsed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
