@@ -9,68 +9,89 @@ but the first of them.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.storage import stored
-from tessera.llm.words import WORD_PATTERN
+from tessera.llm.words import map_texts
 from tessera.sources.tables import read_table
 
 LEADING_TOKENS = 3
 MIN_TEXTS = 5
 MIN_TOKENS = 3
 MIN_FIXED = 0.8
-FIELD = "<*>"
-# Tried at the start of a token only and without going back, so that long tokens take linear time.
-TOKEN_WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+FIELD = b"<*>"
+DIGITS = b"0123456789"
+LINES = T.StructType([
+    T.StructField("text_key", T.BinaryType()), T.StructField("place", T.ArrayType(T.IntegerType())),
+    T.StructField("n_tokens", T.ArrayType(T.IntegerType())), T.StructField("line", T.ArrayType(T.BinaryType())),
+])
 
 
 def text_key(text: str) -> Column:
     return F.unhex(F.md5(text))
 
 
-def line_tokens(line: str) -> Column:
+def tokenized(line: bytes) -> list[bytes]:
     """Tokens of a line; those with a digit count as variable fields from the start."""
-    return F.regexp_extract_all(F.regexp_replace(line, TOKEN_WITH_DIGIT, FIELD), F.lit(WORD_PATTERN), F.lit(0))
+    tokens = line.split()
+    if len(line.translate(None, DIGITS)) == len(line):
+        return tokens
+    return [t if len(t.translate(None, DIGITS)) == len(t) else FIELD for t in tokens]
+
+
+def split_lines(texts: list[bytes]) -> dict[str, list]:
+    """Key of each text, and the place, size and tokens of its lines of at least ``MIN_TOKENS`` tokens."""
+    found = [[(place, len(tokens), b" ".join(tokens)) for place, tokens in enumerate(map(tokenized, text.split(b"\n")))
+              if len(tokens) >= MIN_TOKENS] for text in texts]
+    return {"text_key": [hashlib.md5(text).digest() for text in texts],
+            **{name: [[line[i] for line in lines] for lines in found] for i, name in enumerate(("place", "n_tokens", "line"))}}
 
 
 def parsed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines of at least ``MIN_TOKENS`` tokens: text key, smallest id, place, tokens, leaf and line key."""
-    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = texts.select("id", text_key("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    tokens = lines.select("id", "text_key", "place", F.explode(F.array(line_tokens("line"))).alias("tokens"))
-    return tokens.where(F.size("tokens") >= MIN_TOKENS).select(
-        "id", "text_key", "place", "tokens",
-        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
-        F.unhex(F.md5(F.array_join("tokens", " "))).alias("line_key"))
+    """One row per line: ``id``, ``text_key``, ``place``, ``leaf`` and ``line`` (its tokens, space-joined)."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    lines = map_texts(texts, "text", ["id"], LINES, split_lines).select(
+        "id", "text_key", F.inline(F.arrays_zip("place", "n_tokens", "line")))
+    lines = lines.withColumn("line", F.col("line").cast("string"))
+    return lines.select("id", "text_key", "place", "line",
+                        F.xxhash64("n_tokens", F.substring_index("line", " ", LEADING_TOKENS)).alias("leaf"))
+
+
+def line_templates(lines: DataFrame, min_texts: int) -> DataFrame:
+    """``line_key`` and ``template`` of the distinct lines of which ``MIN_FIXED`` of the tokens are fixed."""
+    known = stored(lines.select("leaf", "line_key", "line", "text_key").distinct()
+                   .groupBy("leaf", "line_key", "line").agg(F.count(F.lit(1)).alias("texts")), "distinct-lines")
+    placed = known.select("leaf", "line_key", "texts", F.posexplode(F.split("line", " ")).alias("at", "token"))
+    fixed = stored(placed.where(F.col("token") != FIELD.decode()).groupBy("leaf", "at", "token").agg(F.sum("texts").alias("n"))
+                   .where(F.col("n") >= min_texts).select("leaf", "at", "token"), "fixed-tokens")
+    templates = (placed.join(fixed, ["leaf", "at", "token"]).groupBy("leaf", "line_key")
+                 .agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("fixed")))
+    return (known.select("line_key", F.size(F.split("line", " ")).alias("n_tokens")).join(templates, "line_key")
+            .where(F.size("fixed") >= MIN_FIXED * F.col("n_tokens"))
+            .select("line_key", F.unhex(F.md5(F.to_json(F.struct("leaf", "fixed")))).alias("template")))
 
 
-def recurring_lines(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str, min_texts: int) -> DataFrame:
-    """Keys of the lines that belong to a recurring template, each with the key of the text that
-    keeps the template (the one with the smallest id): ``line_key``, ``keeper``.
+def recurring_lines(lines: DataFrame, min_texts: int) -> DataFrame:
+    """Lines to drop: ``text_key`` and ``place`` of those whose template is found in ``min_texts``
+    different texts, save in the text with the smallest id among these.
 
     Equal texts count once, so that copies of a document do not turn its lines into templates.
     """
-    # One row per distinct line with the texts that have it.
-    once = lines.groupBy("leaf", "line_key", "text_key").agg(F.min("id").alias("id"))
-    known = stored(once.groupBy("leaf", "line_key").agg(
-        F.count(F.lit(1)).alias("texts"), F.min(F.struct("id", "text_key")).alias("first")), "distinct-lines")
-    leaves = stored(known.groupBy("leaf").agg(F.sum("texts").alias("n")).where(F.col("n") >= min_texts).select("leaf"), "leaves")
-    # The tokens of the distinct lines in these leaves, read from the texts again.
-    spelled = (parsed_lines(docs, id_col, text_col).join(leaves, "leaf")
-               .groupBy("line_key").agg(F.first("tokens").alias("tokens")))
-    spelled = stored(known.join(leaves, "leaf").join(spelled, "line_key"), "leaf-lines")
-    placed = spelled.select("leaf", "line_key", "texts", F.posexplode("tokens").alias("at", "token"))
-    fixed = stored(placed.groupBy("leaf", "at", "token").agg(F.sum("texts").alias("n"))
-                   .where((F.col("n") >= min_texts) & (F.col("token") != FIELD)).select("leaf", "at", "token"), "fixed-tokens")
-    templates = (placed.join(fixed, ["leaf", "at", "token"]).groupBy("line_key")
-                 .agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("fixed")))
-    templated = spelled.join(templates, "line_key").where(
-        F.size("fixed") >= MIN_FIXED * F.size("tokens")).withColumn("template", F.md5(F.to_json(F.struct("leaf", "fixed"))))
-    templated = stored(templated.select("template", "line_key", "texts", "first"), "templates")
-    recurring = stored(templated.groupBy("template").agg(F.sum("texts").alias("n"), F.min("first").alias("first"))
+    # Most lines share their leaf with too few others to recur, and go no further.
+    crowded = stored(lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_texts).select("leaf"),
+                     "crowded-leaves")
+    lines = stored(lines.join(crowded, "leaf", "left_semi").withColumn("line_key", F.unhex(F.md5("line"))), "crowded-lines")
+    templates = stored(line_templates(lines, min_texts), "templates")
+    templated = stored(lines.select("id", "text_key", "place", "line_key").join(templates, "line_key").drop("line_key"),
+                       "templated-lines")
+    recurring = stored(templated.groupBy("template", "text_key").agg(F.min("id").alias("id"))
+                       .groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "text_key")).alias("first"))
                        .where(F.col("n") >= min_texts).select("template", F.col("first.text_key").alias("keeper")), "recurring")
-    return stored(templated.join(recurring, "template").select("line_key", "keeper"), "recurring-lines")
+    return (templated.join(recurring, "template").where(F.col("text_key") != F.col("keeper")).select("text_key", "place"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -82,10 +103,9 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     keeps its line, and so do its exact copies. A text that loses all its lines becomes empty;
     null stays null.
     """
-    lines = stored(parsed_lines(docs, id_col, text_col).drop("tokens"), "lines")
-    recurring = recurring_lines(docs, lines, id_col, text_col, min_texts)
-    dropped = (lines.join(recurring, "line_key").where(F.col("text_key") != F.col("keeper"))
-               .groupBy(F.col("text_key").alias("dropped_from")).agg(F.collect_set("place").alias("dropped_places")))
+    lines = stored(parsed_lines(docs, id_col, text_col), "lines")
+    dropped = (recurring_lines(lines, min_texts).groupBy(F.col("text_key").alias("dropped_from"))
+               .agg(F.collect_set("place").alias("dropped_places")))
     dropped = stored(dropped, "dropped-lines")
     names = [f"column{i}" for i in range(len(docs.columns))]
     text = names[docs.columns.index(text_col)]

@@ -27,6 +27,12 @@ def test_recurring_lines_go_from_all_but_the_first_text(spark, docs, none):
     assert drop_recurring_lines(none).count() == 0
 
 
+def test_a_line_repeated_in_one_text_is_no_template(spark):
+    listing = "\n".join(f"the next item is {name}" for name in ["red"] * 4 + ["blue"] * 4)
+    rows = [(1, listing, "en", "a", 1, 1, 1), (2, "the next item is red\nbye", "en", "a", 1, 1, 1)]
+    assert {r.text for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == {r[1] for r in rows}
+
+
 def test_chunk_hashes_combine():
     text = random.Random(1).randbytes(200_000)
     for which in (0, 1):
