@@ -27,6 +27,8 @@ MAX_FINDINGS = 20_000
 ASSIGNED = re.compile(rb"(?i)\b(?:password|passwd|pwd|secret|token|api_?key)\b[\"']?\s*[=:]\s*[\"']?([^\s\"']+)")
 DIGITS = re.compile(rb"[0-9]+")
 LETTERS = re.compile(rb"[a-z]+")
+WORD_END = re.compile(rb"\s|\Z")
+WHITE = (b" ", b"\n", b"\t", b"\r", b"\v", b"\f")
 QUOTES = b"\"'`,;.()[]{}<>"
 FINDING = T.StructType([
     T.StructField("start", T.IntegerType()), T.StructField("candidate", T.StringType()),
@@ -42,9 +44,9 @@ def candidates(text: bytes) -> Iterator[tuple[int, int]]:
     for digit in DIGITS.finditer(text):
         if digit.start() < edge:
             continue
-        start = max(text.rfind(white, 0, digit.start()) for white in (b" ", b"\n", b"\t", b"\r")) + 1
-        after = re.compile(rb"\s|\Z").search(text, digit.end())
-        edge = after.start()
+        # Never looks back beyond the word before, so that long texts take linear time.
+        start = max(edge, *(text.rfind(white, edge, digit.start()) + 1 for white in WHITE))
+        edge = WORD_END.search(text, digit.end()).start()
         start = max(start, text.rfind(b"=", start, digit.start()) + 1)
         word = text[start:edge]
         start += len(word) - len(word.lstrip(QUOTES))
