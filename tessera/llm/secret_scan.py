@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.storage import stored
 from tessera.llm.words import map_texts
 
 MIN_LENGTH = 8
@@ -114,7 +115,9 @@ def fit_filter(findings: DataFrame, label_col: str = "secret", max_findings: int
     """Train the forest on labelled findings (``features`` and a 0/1 label; null labels are left
     out), at most ``max_findings`` of them, drawn by a hash of the candidate."""
     known = findings.where(F.col(label_col).isNotNull()).orderBy(F.xxhash64("candidate", "start")).limit(max_findings)
-    rows = known.select(array_to_vector("features").alias("features"), F.col(label_col).cast("double").alias("label"))
+    # Training reads the rows many times; stored, they are found in the texts only once.
+    known = stored(known.select("features", F.col(label_col).cast("double").alias("label")), "labelled-findings")
+    rows = known.withColumn("features", array_to_vector("features"))
     return RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed).fit(rows)
 
 
