@@ -193,16 +193,18 @@ def coverage(split_rows: DataFrame, splits=SPLITS) -> DataFrame:
     train = split_rows.where(F.col("split") == "train")
     train_users = train.select("user_id").distinct().withColumn("user_known", F.lit(True))
     train_movies = train.select("movie_id").distinct().withColumn("movie_known", F.lit(True))
+    # Rows are folded per movie before they meet the movies, so a hot movie joins as a few rows.
     evaluated = (
         split_rows.where(F.col("split").isin(*splits))
         .join(train_users, "user_id", "left")
+        .groupBy("split", "movie_id", "user_known").agg(F.count(F.lit(1)).alias("n"))
         .join(train_movies, "movie_id", "left")
     )
     counts = evaluated.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("user_known") & F.col("movie_known"), 1)).alias("n_covered"),
-        F.count(F.when(F.col("user_known").isNull(), 1)).alias("n_cold_user"),
-        F.count(F.when(F.col("movie_known").isNull(), 1)).alias("n_cold_movie"),
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("user_known") & F.col("movie_known"), F.col("n"))).alias("n_covered"),
+        F.sum(F.when(F.col("user_known").isNull(), F.col("n"))).alias("n_cold_user"),
+        F.sum(F.when(F.col("movie_known").isNull(), F.col("n"))).alias("n_cold_movie"),
     )
     names = split_rows.sparkSession.createDataFrame([(s,) for s in splits], "split string")
     zero = F.lit(0).cast("bigint")

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEED_SCHEMA = "topic STRING, slot INT, msg_offset BIGINT, msg_key STRING, msg_value STRING, logged_at TIMESTAMP"
+# Bounds of one micro-batch, so that a stream that starts on a long backlog works it off in steps.
+MAX_FILES = 1000
+MAX_RECORDS = 50_000_000
 FEED_COLUMNS = ["topic", "slot", "msg_offset", "msg_key", "msg_value", "logged_at"]
 
 
@@ -27,16 +30,18 @@ def starting_offsets_json(offsets: Mapping[tuple[str, int], int]) -> str:
     return json.dumps(nested, sort_keys=True)
 
 
-def kafka_options(brokers: str, topics: Iterable[str], offsets: Mapping[tuple[str, int], int] | None = None) -> dict[str, str]:
+def kafka_options(brokers: str, topics: Iterable[str], offsets: Mapping[tuple[str, int], int] | None = None,
+                  max_records: int = MAX_RECORDS) -> dict[str, str]:
     """Reader options for a Kafka subscription to a list of topics.
 
     Without ``offsets`` a new query starts at the latest offsets; with them, every
-    listed partition starts at its offset.
+    listed partition starts at its offset. A micro-batch takes at most ``max_records`` records.
     """
     topic_list = [t for t in topics]
     if not topic_list:
         raise ValueError("subscribe to at least one topic")
-    options = {"kafka.bootstrap.servers": brokers, "subscribe": ",".join(topic_list)}
+    options = {"kafka.bootstrap.servers": brokers, "subscribe": ",".join(topic_list),
+               "maxOffsetsPerTrigger": str(max_records)}
     options["startingOffsets"] = starting_offsets_json(offsets) if offsets else "latest"
     return options
 
@@ -61,24 +66,21 @@ def read_topics(spark: SparkSession, brokers: str, topics: Iterable[str],
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Stream of feed records from Parquet files landing in ``folder``.
 
     Only files matching ``file_pattern`` are picked up; each file is delivered once,
     tracked by the query's checkpoint.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = (spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_pattern)
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
     return reader.parquet(folder).select(*FEED_COLUMNS)
 
 
-def read_feed_table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_feed_table_stream(spark: SparkSession, table: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Stream of the feed records in the Parquet table at ``table``, a single file or a folder of
     part files. The path is given as a pattern, which the file source resolves to either."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(f"{table[:-1]}[{table[-1]}]").select(*FEED_COLUMNS)
 
 

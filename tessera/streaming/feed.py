@@ -105,12 +105,20 @@ def daily_movie_counts(ratings: DataFrame) -> DataFrame:
     )
 
 
+def stored_factors(factors: DataFrame, id_name: str, vector_name: str) -> DataFrame:
+    """A model's factors as a table of known size, which Spark broadcasts to each micro-batch when it
+    is below the session's threshold, instead of shuffling it every time."""
+    path = fresh_path(factors.sparkSession, "factors")
+    factors.select(F.col("id").cast("bigint").alias(id_name), F.col("features").alias(vector_name)).write.parquet(path)
+    return factors.sparkSession.read.parquet(path)
+
+
 def score_with_model(ratings: DataFrame, model: ALSModel) -> DataFrame:
     """Ratings joined with the model's factors; ``prediction`` is null when the user or
     the movie has no factors (did not occur in the training rows). The factor tables
     are static, so this is a stream-static join that keeps no state."""
-    users = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), F.col("features").alias("uf"))
-    items = model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"), F.col("features").alias("itf"))
+    users = stored_factors(model.userFactors, "user_id", "uf")
+    items = stored_factors(model.itemFactors, "movie_id", "itf")
     dot = F.aggregate(F.zip_with("uf", "itf", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
     return (
         ratings.join(users, "user_id", "left")
