@@ -131,12 +131,17 @@ def close_pairs(group: np.ndarray, value: np.ndarray, asks: np.ndarray, radius:
 
 
 def compare_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Close pairs of each bucket. Rows come sorted by bucket; one that goes on in the next batch
-    waits for it."""
+    """Close pairs of each bucket. Rows come sorted by bucket and part; a bucket that goes on in the
+    next batch waits for it.
+
+    The parts of a bucket share out its rows by their place, so each part puts them in the same
+    order first: by fingerprint, as rows arrive in any order.
+    """
     def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         bucket, part, parts, value = (rows.column(c).to_numpy() for c in ("bucket", "part", "parts", "fingerprint"))
         if len(value):
             group = np.cumsum(np.r_[0, (bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])])
+            value = value[np.lexsort((value, group))]
             place = np.arange(len(group)) - np.searchsorted(group, group)
             for a, b in close_pairs(group, value.view(np.uint64), place % parts == part, radius):
                 yield pa.RecordBatch.from_arrays([pa.array(value[a]), pa.array(value[b])], ["a", "b"])

@@ -6,9 +6,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
-from tessera.llm import exact_copies
+from tessera.llm import exact_copies, simhash
 from tessera.llm.components import component_roots
 from tessera.llm.line_templates import drop_recurring_lines
 from tessera.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
@@ -84,6 +85,22 @@ def test_close_fingerprints_are_all_found(spark):
     assert got == want
 
 
+def test_parts_of_a_bucket_miss_no_pair_in_any_row_order(spark, monkeypatch):
+    draw = random.Random(8)
+    centre = draw.getrandbits(62)
+    values = sorted({centre ^ sum(1 << b for b in draw.sample(range(62), draw.randint(0, 2))) for _ in range(150)})
+    want = {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 2}
+    found = set()
+    for part in range(4):
+        rows = [{"bucket": 7, "part": part, "parts": 4, "fingerprint": v} for v in draw.sample(values, len(values))]
+        for pairs in simhash.compare_buckets(iter([pa.RecordBatch.from_pylist(rows[:70]), pa.RecordBatch.from_pylist(rows[70:])]), 2):
+            found |= {tuple(sorted(p.values())) for p in pairs.to_pylist()}
+    assert found == want
+    monkeypatch.setattr(simhash, "BUCKET_PART", 16)
+    shuffled = spark.createDataFrame([(v,) for v in draw.sample(values, len(values))], "fingerprint long").repartition(5)
+    assert {tuple(sorted(r)) for r in fingerprint_links(shuffled).collect()} == want
+
+
 def test_groups_of_odd_documents(docs, none, rows):
     got = {r.doc_id: r for r in near_duplicate_groups(docs).collect()}
     assert {i: r.fingerprint for i, r in got.items()} == {i: f"{slow_fingerprint(t):016x}" for i, t, *_ in rows}
