@@ -71,10 +71,16 @@ def even_ages(spark: SparkSession, root: str) -> DataFrame:
 
 def member_count(spark: SparkSession, root: str, table: str = "members") -> DataFrame:
     """Row count of the members table, read by name from the session catalog. Only when the
-    catalog has no such table are the files in ``root`` given its name."""
-    if not spark.catalog.tableExists(table):
+    catalog has no such table are the files in ``root`` given its name, and only until they are
+    found by it, so that a later count of another folder does not meet them."""
+    missing = not spark.catalog.tableExists(table)
+    if missing:
         register_path_as_table(spark, table, table_path(root, "members"))
-    return read_catalog_table(spark, table).agg(F.count(F.lit(1)).alias("n"))
+    try:
+        return read_catalog_table(spark, table).agg(F.count(F.lit(1)).alias("n"))
+    finally:
+        if missing:
+            spark.catalog.dropTempView(table)
 
 
 def member_head(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

@@ -50,6 +50,17 @@ def test_report_matches_sql_on_odd_rows(spark, query, sql):
     assert_same(query(spark, odd), odd, sql)
 
 
+def test_members_of_each_folder_are_counted_in_one_session(spark, scratch):
+    for n in (3, 8):
+        spark.range(n).write.parquet(f"{scratch}/{n}/members.parquet")
+        assert members.member_count(spark, f"{scratch}/{n}").first().n == n
+    spark.range(5).createOrReplaceTempView("members")
+    try:
+        assert [members.member_count(spark, f"{scratch}/3").first().n for _ in range(2)] == [5, 5]
+    finally:
+        spark.catalog.dropTempView("members")
+
+
 def test_member_head_returns_distinct_input_rows(spark, root):
     head = members.member_head(spark, root).collect()
     assert len(head) == 10
