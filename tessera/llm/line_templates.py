@@ -2,15 +2,18 @@
 
 Recurring lines often differ in a field: a date, a number, a name. As in log parsing, lines are
 sorted into the leaves of a tree of fixed depth, by their number of tokens and their leading
-tokens. Within a leaf, a token that many texts have at the same place belongs to the template;
-any other token stands in a variable field. A template found in enough texts is dropped from all
-but the first of them.
+tokens. Within a leaf, the tokens of a line are ranked by how many texts have them at the same
+place: the fixed tokens of its template come first, the values of variable fields last. Where
+the one ends and the other begins differs from template to template, so every drop in the ranking
+gives a possible template. One that is found in enough texts is dropped from all but the first.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,23 +64,42 @@ def parsed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                         F.xxhash64("n_tokens", F.substring_index("line", " ", LEADING_TOKENS)).alias("leaf"))
 
 
+def possible_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Templates of each line: its most common tokens up to every place where their count drops, as
+    long as these are ``MIN_FIXED`` of its tokens."""
+    for batch in batches:
+        rows, templates = [], []
+        for row in range(batch.num_rows):
+            ranked, n_tokens = batch.column("ranked")[row].as_py(), batch.column("n_tokens")[row].as_py()
+            digest = hashlib.md5(b"%d" % batch.column("leaf")[row].as_py())
+            for size, token in enumerate(ranked, 1):
+                digest.update(f" {token['at']} {token['token']}".encode())
+                if size >= MIN_FIXED * n_tokens and (size == len(ranked) or ranked[size]["rank"] != token["rank"]):
+                    rows.append(row)
+                    templates.append(digest.digest())
+        found = batch.select(["line_key", "texts"]).take(pa.array(rows, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*found.columns, pa.array(templates, pa.binary())], ["line_key", "texts", "template"])
+
+
 def line_templates(lines: DataFrame, min_texts: int) -> DataFrame:
-    """``line_key`` and ``template`` of the distinct lines of which ``MIN_FIXED`` of the tokens are fixed."""
+    """``line_key`` and ``template`` of the distinct lines; a line can have several templates."""
     known = stored(lines.select("leaf", "line_key", "line", "text_key").distinct()
                    .groupBy("leaf", "line_key", "line").agg(F.count(F.lit(1)).alias("texts")), "distinct-lines")
-    placed = known.select("leaf", "line_key", "texts", F.posexplode(F.split("line", " ")).alias("at", "token"))
-    fixed = stored(placed.where(F.col("token") != FIELD.decode()).groupBy("leaf", "at", "token").agg(F.sum("texts").alias("n"))
-                   .where(F.col("n") >= min_texts).select("leaf", "at", "token"), "fixed-tokens")
-    templates = (placed.join(fixed, ["leaf", "at", "token"]).groupBy("leaf", "line_key")
-                 .agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("fixed")))
-    return (known.select("line_key", F.size(F.split("line", " ")).alias("n_tokens")).join(templates, "line_key")
-            .where(F.size("fixed") >= MIN_FIXED * F.col("n_tokens"))
-            .select("line_key", F.unhex(F.md5(F.to_json(F.struct("leaf", "fixed")))).alias("template")))
+    placed = known.select("leaf", "line_key", "texts", F.size(F.split("line", " ")).alias("n_tokens"),
+                          F.posexplode(F.split("line", " ")).alias("at", "token")).where(F.col("token") != FIELD.decode())
+    common = stored(placed.groupBy("leaf", "at", "token").agg(F.sum("texts").alias("n")).where(F.col("n") >= min_texts),
+                    "common-tokens")
+    ranked = (placed.join(common, ["leaf", "at", "token"]).groupBy("leaf", "line_key", "texts", "n_tokens")
+              .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("rank"), "at", "token"))).alias("ranked")))
+    possible = stored(ranked.where(F.size("ranked") >= MIN_FIXED * F.col("n_tokens"))
+                      .mapInArrow(possible_templates, "line_key binary, texts long, template binary"), "possible-templates")
+    enough = possible.groupBy("template").agg(F.sum("texts").alias("n")).where(F.col("n") >= min_texts).select("template")
+    return possible.join(enough, "template", "left_semi").select("line_key", "template")
 
 
 def recurring_lines(lines: DataFrame, min_texts: int) -> DataFrame:
-    """Lines to drop: ``text_key`` and ``place`` of those whose template is found in ``min_texts``
-    different texts, save in the text with the smallest id among these.
+    """Lines to drop: ``text_key`` and ``place`` of those with a template that is found in
+    ``min_texts`` different texts, save in the text with the smallest id among these.
 
     Equal texts count once, so that copies of a document do not turn its lines into templates.
     """

@@ -28,6 +28,18 @@ def test_recurring_lines_go_from_all_but_the_first_text(spark, docs, none):
     assert drop_recurring_lines(none).count() == 0
 
 
+def without_recurring_lines(spark, texts):
+    rows = [(i, text, "en", "a", 1, 1, 1) for i, text in enumerate(texts)]
+    return [r.text for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()]
+
+
+def test_fields_of_few_values_stay_variable_in_many_texts(spark):
+    line = "This page was written by n{} for all our readers in t{} and the towns around it"
+    letters = "abcdefghijklmnopqrst"
+    texts = [f"start{a}{b}\n{line.format(a, b)}" for a in letters for b in letters]
+    assert without_recurring_lines(spark, texts) == [texts[0], *(t.split("\n")[0] for t in texts[1:])]
+
+
 def test_a_line_repeated_in_one_text_is_no_template(spark):
     listing = "\n".join(f"the next item is {name}" for name in ["red"] * 4 + ["blue"] * 4)
     rows = [(1, listing, "en", "a", 1, 1, 1), (2, "the next item is red\nbye", "en", "a", 1, 1, 1)]
