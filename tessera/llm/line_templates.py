@@ -6,6 +6,7 @@ tokens. Within a leaf, the tokens of a line are ranked by how many texts have th
 place: the fixed tokens of its template come first, the values of variable fields last. Where
 the one ends and the other begins differs from template to template, so every drop in the ranking
 gives a possible template. One that is found in enough texts is dropped from all but the first.
+Lines that are equal word for word recur whatever they consist of.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,9 +30,12 @@ MIN_TOKENS = 3
 MIN_FIXED = 0.8
 FIELD = b"<*>"
 DIGITS = b"0123456789"
+# Looks at each token once, from its start, so that long tokens take linear time.
+TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 LINES = T.StructType([
     T.StructField("text_key", T.BinaryType()), T.StructField("place", T.ArrayType(T.IntegerType())),
-    T.StructField("n_tokens", T.ArrayType(T.IntegerType())), T.StructField("line", T.ArrayType(T.BinaryType())),
+    T.StructField("n_tokens", T.ArrayType(T.IntegerType())), T.StructField("leaf", T.ArrayType(T.LongType())),
+    T.StructField("line", T.ArrayType(T.BinaryType())),
 ])
 
 
@@ -38,43 +43,40 @@ def text_key(text: str) -> Column:
     return F.unhex(F.md5(text))
 
 
-def tokenized(line: bytes) -> list[bytes]:
-    """Tokens of a line; those with a digit count as variable fields from the start."""
-    tokens = line.split()
-    if len(line.translate(None, DIGITS)) == len(line):
-        return tokens
-    return [t if len(t.translate(None, DIGITS)) == len(t) else FIELD for t in tokens]
+def leaf_of(tokens: list[bytes]) -> int:
+    """Leaf of a line, from its size and leading tokens; those with a digit are variable fields."""
+    leading = [t if len(t.translate(None, DIGITS)) == len(t) else FIELD for t in tokens[:LEADING_TOKENS]]
+    return int.from_bytes(xxhash.xxh64_digest(b"%d %s" % (len(tokens), b" ".join(leading))), "big", signed=True)
 
 
 def split_lines(texts: list[bytes]) -> dict[str, list]:
-    """Key of each text, and the place, size and tokens of its lines of at least ``MIN_TOKENS`` tokens."""
-    found = [[(place, len(tokens), b" ".join(tokens)) for place, tokens in enumerate(map(tokenized, text.split(b"\n")))
+    """Key of each text, and the place, size, leaf and tokens of its lines of at least ``MIN_TOKENS`` tokens."""
+    found = [[(place, len(tokens), leaf_of(tokens), b" ".join(tokens)) for place, tokens in enumerate(map(bytes.split, text.split(b"\n")))
               if len(tokens) >= MIN_TOKENS] for text in texts]
     return {"text_key": [hashlib.md5(text).digest() for text in texts],
-            **{name: [[line[i] for line in lines] for lines in found] for i, name in enumerate(("place", "n_tokens", "line"))}}
+            **{name: [[line[i] for line in lines] for lines in found] for i, name in enumerate(("place", "n_tokens", "leaf", "line"))}}
 
 
 def parsed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per line: ``id``, ``text_key``, ``place``, ``leaf`` and ``line`` (its tokens, space-joined)."""
+    """One row per line: ``id``, ``text_key``, ``place``, ``n_tokens``, ``leaf`` and ``line`` (its tokens, space-joined)."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = map_texts(texts, "text", ["id"], LINES, split_lines).select(
-        "id", "text_key", F.inline(F.arrays_zip("place", "n_tokens", "line")))
-    lines = lines.withColumn("line", F.col("line").cast("string"))
-    return lines.select("id", "text_key", "place", "line",
-                        F.xxhash64("n_tokens", F.substring_index("line", " ", LEADING_TOKENS)).alias("leaf"))
+        "id", "text_key", F.inline(F.arrays_zip("place", "n_tokens", "leaf", "line")))
+    return lines.withColumn("line", F.col("line").cast("string"))
 
 
 def possible_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Templates of each line: its most common tokens up to every place where their count drops, as
-    long as these are ``MIN_FIXED`` of its tokens."""
+    long as these are ``MIN_FIXED`` of its tokens without a digit. The template of all tokens is
+    left out, as only equal lines share it."""
     for batch in batches:
         rows, templates = [], []
         for row in range(batch.num_rows):
-            ranked, n_tokens = batch.column("ranked")[row].as_py(), batch.column("n_tokens")[row].as_py()
+            ranked, n_tokens, n_words = (batch.column(c)[row].as_py() for c in ("ranked", "n_tokens", "n_words"))
             digest = hashlib.md5(b"%d" % batch.column("leaf")[row].as_py())
             for size, token in enumerate(ranked, 1):
                 digest.update(f" {token['at']} {token['token']}".encode())
-                if size >= MIN_FIXED * n_tokens and (size == len(ranked) or ranked[size]["rank"] != token["rank"]):
+                if MIN_FIXED * n_words <= size < n_tokens and (size == len(ranked) or ranked[size]["rank"] != token["rank"]):
                     rows.append(row)
                     templates.append(digest.digest())
         found = batch.select(["line_key", "texts"]).take(pa.array(rows, pa.int64()))
@@ -82,34 +84,43 @@ def possible_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def line_templates(lines: DataFrame, min_texts: int) -> DataFrame:
-    """``line_key`` and ``template`` of the distinct lines; a line can have several templates."""
-    known = stored(lines.select("leaf", "line_key", "line", "text_key").distinct()
-                   .groupBy("leaf", "line_key", "line").agg(F.count(F.lit(1)).alias("texts")), "distinct-lines")
-    placed = known.select("leaf", "line_key", "texts", F.size(F.split("line", " ")).alias("n_tokens"),
-                          F.posexplode(F.split("line", " ")).alias("at", "token")).where(F.col("token") != FIELD.decode())
+    """``line_key`` and ``template`` of the distinct lines with at least ``MIN_TOKENS`` tokens without
+    a digit; a line can have several templates."""
+    known = stored(lines.select("leaf", "n_tokens", "line_key", "line", "text_key").distinct()
+                   .groupBy("leaf", "n_tokens", "line_key", "line").agg(F.count(F.lit(1)).alias("texts")), "distinct-lines")
+    tokens = F.split("line", " ")
+    n_words = F.size(F.filter(tokens, lambda token: token != FIELD.decode()))
+    placed = (known.withColumn("n_words", n_words).where(F.col("n_words") >= MIN_TOKENS)
+              .select("leaf", "line_key", "texts", "n_tokens", "n_words", F.posexplode(tokens).alias("at", "token"))
+              .where(F.col("token") != FIELD.decode()))
     common = stored(placed.groupBy("leaf", "at", "token").agg(F.sum("texts").alias("n")).where(F.col("n") >= min_texts),
                     "common-tokens")
-    ranked = (placed.join(common, ["leaf", "at", "token"]).groupBy("leaf", "line_key", "texts", "n_tokens")
+    ranked = (placed.join(common, ["leaf", "at", "token"]).groupBy("leaf", "line_key", "texts", "n_tokens", "n_words")
               .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("rank"), "at", "token"))).alias("ranked")))
-    possible = stored(ranked.where(F.size("ranked") >= MIN_FIXED * F.col("n_tokens"))
+    possible = stored(ranked.where(F.size("ranked") >= MIN_FIXED * F.col("n_words"))
                       .mapInArrow(possible_templates, "line_key binary, texts long, template binary"), "possible-templates")
     enough = possible.groupBy("template").agg(F.sum("texts").alias("n")).where(F.col("n") >= min_texts).select("template")
     return possible.join(enough, "template", "left_semi").select("line_key", "template")
 
 
 def recurring_lines(lines: DataFrame, min_texts: int) -> DataFrame:
-    """Lines to drop: ``text_key`` and ``place`` of those with a template that is found in
-    ``min_texts`` different texts, save in the text with the smallest id among these.
+    """Lines to drop: ``text_key`` and ``place`` of those that are found in ``min_texts`` different
+    texts, word for word or by a template, save in the text with the smallest id among these.
 
     Equal texts count once, so that copies of a document do not turn its lines into templates.
     """
     # Most lines share their leaf with too few others to recur, and go no further.
     crowded = stored(lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_texts).select("leaf"),
                      "crowded-leaves")
-    lines = stored(lines.join(crowded, "leaf", "left_semi").withColumn("line_key", F.unhex(F.md5("line"))), "crowded-lines")
+    lines = (lines.join(crowded, "leaf", "left_semi").withColumn("verbatim", F.unhex(F.md5("line")))
+             .withColumn("line", F.regexp_replace("line", TOKEN_WITH_DIGIT, FIELD.decode())))
+    lines = stored(lines.withColumn("line_key", F.unhex(F.md5("line"))), "crowded-lines")
     templates = stored(line_templates(lines, min_texts), "templates")
-    templated = stored(lines.select("id", "text_key", "place", "line_key").join(templates, "line_key").drop("line_key"),
-                       "templated-lines")
+    repeated = stored(lines.groupBy("verbatim").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_texts).select("verbatim"),
+                      "repeated-lines")
+    places = ["id", "text_key", "place"]
+    templated = stored(lines.join(templates, "line_key").select(*places, "template").unionAll(
+        lines.join(repeated, "verbatim", "left_semi").select(*places, "verbatim")), "templated-lines")
     recurring = stored(templated.groupBy("template", "text_key").agg(F.min("id").alias("id"))
                        .groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "text_key")).alias("first"))
                        .where(F.col("n") >= min_texts).select("template", F.col("first.text_key").alias("keeper")), "recurring")
@@ -120,8 +131,9 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          min_texts: int = MIN_TEXTS) -> DataFrame:
     """``docs`` with recurring lines taken out of the texts; columns and rows stay.
 
-    A template must be found in ``min_texts`` different texts, and four in five of its tokens
-    must be fixed. Lines of fewer than three tokens always stay. The text with the smallest id
+    A line must be found in ``min_texts`` different texts, word for word or by a template. Tokens
+    with a digit may differ in a template; of the others, at least three, four in five must be
+    fixed. Lines of fewer than three tokens always stay. The text with the smallest id
     keeps its line, and so do its exact copies. A text that loses all its lines becomes empty;
     null stays null.
     """

@@ -40,6 +40,13 @@ def test_fields_of_few_values_stay_variable_in_many_texts(spark):
     assert without_recurring_lines(spark, texts) == [texts[0], *(t.split("\n")[0] for t in texts[1:])]
 
 
+def test_lines_with_many_numbers_recur(spark):
+    footers = ["Copyright 2024 Example Inc.", "12 34 56 78", "Call 555 0100 or 555 0101"]
+    texts = ["\n".join([f"start{a}", *footers, f"Copyright {i} Example Ltd.", f"{i} {i} {i}", f"Row {i} {i}"]) for i, a in enumerate("abcdef")]
+    rows_of_numbers = [f"start{a}\n{i} {i} {i}\nRow {i} {i}" for i, a in enumerate("abcdef")]
+    assert without_recurring_lines(spark, texts) == [texts[0], *rows_of_numbers[1:]]
+
+
 def test_a_line_repeated_in_one_text_is_no_template(spark):
     listing = "\n".join(f"the next item is {name}" for name in ["red"] * 4 + ["blue"] * 4)
     rows = [(1, listing, "en", "a", 1, 1, 1), (2, "the next item is red\nbye", "en", "a", 1, 1, 1)]
