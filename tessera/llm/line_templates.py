@@ -27,6 +27,9 @@ from tessera.sources.tables import read_table
 LEADING_TOKENS = 3
 MIN_TEXTS = 5
 MIN_TOKENS = 3
+SHORT_LINE_TEXTS = 50  # lines below MIN_TOKENS recur by chance, so more texts must have them
+LONG_LINE_TOKENS = 50
+LONG_LINE_TEXTS = 2  # longer lines hardly recur by chance
 MIN_FIXED = 0.8
 FIELD = b"<*>"
 DIGITS = b"0123456789"
@@ -43,6 +46,12 @@ def text_key(text: str) -> Column:
     return F.unhex(F.md5(text))
 
 
+def texts_needed(n_tokens: str, min_texts: int) -> Column:
+    """Number of different texts in which a line of this size must be found to recur."""
+    return (F.when(F.col(n_tokens) < MIN_TOKENS, max(min_texts, SHORT_LINE_TEXTS))
+            .when(F.col(n_tokens) > LONG_LINE_TOKENS, min(min_texts, LONG_LINE_TEXTS)).otherwise(min_texts))
+
+
 def leaf_of(tokens: list[bytes]) -> int:
     """Leaf of a line, from its size and leading tokens; those with a digit are variable fields."""
     leading = [t if len(t.translate(None, DIGITS)) == len(t) else FIELD for t in tokens[:LEADING_TOKENS]]
@@ -50,9 +59,9 @@ def leaf_of(tokens: list[bytes]) -> int:
 
 
 def split_lines(texts: list[bytes]) -> dict[str, list]:
-    """Key of each text, and the place, size, leaf and tokens of its lines of at least ``MIN_TOKENS`` tokens."""
+    """Key of each text, and the place, size, leaf and tokens of its lines that are not blank."""
     found = [[(place, len(tokens), leaf_of(tokens), b" ".join(tokens)) for place, tokens in enumerate(map(bytes.split, text.split(b"\n")))
-              if len(tokens) >= MIN_TOKENS] for text in texts]
+              if tokens] for text in texts]
     return {"text_key": [hashlib.md5(text).digest() for text in texts],
             **{name: [[line[i] for line in lines] for lines in found] for i, name in enumerate(("place", "n_tokens", "leaf", "line"))}}
 
@@ -79,8 +88,8 @@ def possible_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 if MIN_FIXED * n_words <= size < n_tokens and (size == len(ranked) or ranked[size]["rank"] != token["rank"]):
                     rows.append(row)
                     templates.append(digest.digest())
-        found = batch.select(["line_key", "texts"]).take(pa.array(rows, pa.int64()))
-        yield pa.RecordBatch.from_arrays([*found.columns, pa.array(templates, pa.binary())], ["line_key", "texts", "template"])
+        found = batch.select(["line_key", "n_tokens", "texts"]).take(pa.array(rows, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*found.columns, pa.array(templates, pa.binary())], ["line_key", "n_tokens", "texts", "template"])
 
 
 def line_templates(lines: DataFrame, min_texts: int) -> DataFrame:
@@ -90,40 +99,48 @@ def line_templates(lines: DataFrame, min_texts: int) -> DataFrame:
                    .groupBy("leaf", "n_tokens", "line_key", "line").agg(F.count(F.lit(1)).alias("texts")), "distinct-lines")
     tokens = F.split("line", " ")
     n_words = F.size(F.filter(tokens, lambda token: token != FIELD.decode()))
-    placed = (known.withColumn("n_words", n_words).where(F.col("n_words") >= MIN_TOKENS)
+    # A leaf with a single line and no fields has no template besides the line itself.
+    known = known.withColumn("n_words", n_words).where(F.col("n_words") >= MIN_TOKENS)
+    varied = stored(known.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.min(F.col("n_words") - F.col("n_tokens")).alias("fields"))
+                    .where("n > 1 or fields < 0").select("leaf"), "varied-leaves")
+    placed = (known.join(varied, "leaf", "left_semi")
               .select("leaf", "line_key", "texts", "n_tokens", "n_words", F.posexplode(tokens).alias("at", "token"))
               .where(F.col("token") != FIELD.decode()))
-    common = stored(placed.groupBy("leaf", "at", "token").agg(F.sum("texts").alias("n")).where(F.col("n") >= min_texts),
+    common = stored(placed.groupBy("leaf", "n_tokens", "at", "token").agg(F.sum("texts").alias("n"))
+                    .where(F.col("n") >= texts_needed("n_tokens", min_texts)).drop("n_tokens"),
                     "common-tokens")
     ranked = (placed.join(common, ["leaf", "at", "token"]).groupBy("leaf", "line_key", "texts", "n_tokens", "n_words")
               .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("rank"), "at", "token"))).alias("ranked")))
     possible = stored(ranked.where(F.size("ranked") >= MIN_FIXED * F.col("n_words"))
-                      .mapInArrow(possible_templates, "line_key binary, texts long, template binary"), "possible-templates")
-    enough = possible.groupBy("template").agg(F.sum("texts").alias("n")).where(F.col("n") >= min_texts).select("template")
+                      .mapInArrow(possible_templates, "line_key binary, n_tokens int, texts long, template binary"), "possible-templates")
+    enough = (possible.groupBy("template", "n_tokens").agg(F.sum("texts").alias("n"))
+              .where(F.col("n") >= texts_needed("n_tokens", min_texts)).select("template"))
     return possible.join(enough, "template", "left_semi").select("line_key", "template")
 
 
 def recurring_lines(lines: DataFrame, min_texts: int) -> DataFrame:
-    """Lines to drop: ``text_key`` and ``place`` of those that are found in ``min_texts`` different
-    texts, word for word or by a template, save in the text with the smallest id among these.
+    """Lines to drop: ``text_key`` and ``place`` of those that are found in enough different texts,
+    word for word or by a template, save in the text with the smallest id among these.
 
     Equal texts count once, so that copies of a document do not turn its lines into templates.
     """
     # Most lines share their leaf with too few others to recur, and go no further.
-    crowded = stored(lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_texts).select("leaf"),
+    text = F.xxhash64("text_key")
+    crowded = stored(lines.groupBy("leaf", "n_tokens").agg(F.count(F.lit(1)).alias("n"), F.min(text).alias("low"), F.max(text).alias("high"))
+                     .where((F.col("n") >= texts_needed("n_tokens", min_texts)) & (F.col("low") != F.col("high"))).select("leaf"),
                      "crowded-leaves")
     lines = (lines.join(crowded, "leaf", "left_semi").withColumn("verbatim", F.unhex(F.md5("line")))
              .withColumn("line", F.regexp_replace("line", TOKEN_WITH_DIGIT, FIELD.decode())))
     lines = stored(lines.withColumn("line_key", F.unhex(F.md5("line"))), "crowded-lines")
     templates = stored(line_templates(lines, min_texts), "templates")
-    repeated = stored(lines.groupBy("verbatim").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_texts).select("verbatim"),
-                      "repeated-lines")
-    places = ["id", "text_key", "place"]
+    repeated = stored(lines.groupBy("verbatim", "n_tokens").agg(F.count(F.lit(1)).alias("n"))
+                      .where(F.col("n") >= texts_needed("n_tokens", min_texts)).select("verbatim"), "repeated-lines")
+    places = ["id", "text_key", "place", "n_tokens"]
     templated = stored(lines.join(templates, "line_key").select(*places, "template").unionAll(
         lines.join(repeated, "verbatim", "left_semi").select(*places, "verbatim")), "templated-lines")
-    recurring = stored(templated.groupBy("template", "text_key").agg(F.min("id").alias("id"))
-                       .groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "text_key")).alias("first"))
-                       .where(F.col("n") >= min_texts).select("template", F.col("first.text_key").alias("keeper")), "recurring")
+    recurring = stored(templated.groupBy("template", "n_tokens", "text_key").agg(F.min("id").alias("id"))
+                       .groupBy("template", "n_tokens").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "text_key")).alias("first"))
+                       .where(F.col("n") >= texts_needed("n_tokens", min_texts)).select("template", F.col("first.text_key").alias("keeper")), "recurring")
     return (templated.join(recurring, "template").where(F.col("text_key") != F.col("keeper")).select("text_key", "place"))
 
 
@@ -133,7 +150,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A line must be found in ``min_texts`` different texts, word for word or by a template. Tokens
     with a digit may differ in a template; of the others, at least three, four in five must be
-    fixed. Lines of fewer than three tokens always stay. The text with the smallest id
+    fixed. Lines of more than 50 tokens recur from two texts on, and lines of one or two tokens from
+    50 on. The text with the smallest id
     keeps its line, and so do its exact copies. A text that loses all its lines becomes empty;
     null stays null.
     """

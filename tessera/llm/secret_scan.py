@@ -25,7 +25,8 @@ from tessera.llm.words import map_texts
 MIN_LENGTH = 8
 NEIGHBOUR_SLOTS = 24
 MAX_FINDINGS = 20_000
-ASSIGNED = re.compile(rb"(?i)\b(?:password|passwd|pwd|secret|token|api_?key)\b[\"']?\s*[=:]\s*[\"']?([^\s\"']+)")
+# Names may have a prefix, as in DB_PASSWORD or clientSecret.
+ASSIGNED = re.compile(rb"(?i)(?:password|passwd|pwd|secret|token|api_?key)\b[\"']?\s*[=:]\s*[\"']?([^\s\"']+)")
 DIGITS = re.compile(rb"[0-9]+")
 LETTERS = re.compile(rb"[a-z]+")
 WORD_END = re.compile(rb"\s|\Z")

@@ -26,6 +26,7 @@ from tessera.sources.tables import read_table
 
 MIN_REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 2000
+FILE_BYTES = 256 << 20  # of payloads; archives are read whole, so larger pages go to archives of fewer records
 RECORD_END = "\r\n\r\n"
 LINE_END = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -79,8 +80,9 @@ def write_archives(pages: DataFrame, target: str, id_col: str = "page_id", url_c
     """Write a record for every row of ``pages`` to archives in the new folder ``target``.
 
     Payloads are written in UTF-8; null counts as empty. Pages below ``min_bytes`` always keep
-    their payload. Ids are expected to be unique; a repeated row writes its record again.
-    ``written`` is the date in the records (default: now).
+    their payload. An archive has at most ``FILE_BYTES`` of payloads or a single record. Ids are
+    expected to be unique; a repeated row writes its record again. ``written`` is the date in the
+    records (default: now).
     """
     date = (written or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     headers = stored(payload_headers(pages, id_col, url_col, payload_col), "page-headers")
@@ -88,8 +90,14 @@ def write_archives(pages: DataFrame, target: str, id_col: str = "page_id", url_c
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
     full = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload")).select(
         "*", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1(F.col("payload").cast("binary")).alias("payload_digest"))
-    records = full.join(revisits, F.col("page_id") == F.col("revisit_id"), "left").select(record_text(date).alias("value"))
-    records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(target)
+    largest = headers.agg(F.max("payload_bytes")).first()[0] or 0
+    per_file, above, mode = RECORDS_PER_FILE, -1, "errorifexists"
+    while above < largest:
+        most = FILE_BYTES // per_file if per_file > 1 else max(largest, FILE_BYTES)
+        sized = full.where((F.col("payload_bytes") > above) & (F.col("payload_bytes") <= most))
+        records = sized.join(revisits, F.col("page_id") == F.col("revisit_id"), "left").select(record_text(date).alias("value"))
+        records.write.mode(mode).option("lineSep", RECORD_END).option("maxRecordsPerFile", per_file).text(target)
+        per_file, above, mode = max(1, per_file // 8), most, "append"
 
 
 def parse_fields(lines: list[bytes]) -> dict[str, str]:

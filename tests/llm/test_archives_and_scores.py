@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+from pathlib import Path
 
-from tessera.llm.secret_scan import find_candidates, fit_filter, judge
+from tessera.llm import warc
+from tessera.llm.secret_scan import candidates, find_candidates, fit_filter, judge
 from tessera.llm.toxicity import fit_toxicity, score_toxicity
 from tessera.llm.warc import read_archives, resolve_revisits, write_archives
 
@@ -28,6 +30,17 @@ def test_archives_give_every_page_back(spark, scratch):
     assert read_archives(spark, f"{scratch}/empty").count() == 0
 
 
+def test_archives_of_large_pages_have_fewer_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 200_000)
+    monkeypatch.setattr(warc, "RECORDS_PER_FILE", 20)
+    sizes = [100] * 50 + [60_000 + i for i in range(12)] + [300_000]
+    pages = [(i, "http://a", "x" * size) for i, size in enumerate(sizes)]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{scratch}/sized")
+    files = [f.read_bytes() for f in Path(f"{scratch}/sized").glob("*.txt")]
+    assert all(len(f) < 220_000 or f.count(b"WARC/1.1\r\n") == 1 for f in files)
+    assert {r.page_id: len(r.payload) for r in read_archives(spark, f"{scratch}/sized").collect()} == dict(enumerate(sizes))
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark, docs, none):
     """Made-up texts: a document is toxic when one sentence has one of two made-up words."""
     draw = random.Random(4)
@@ -50,6 +63,12 @@ def test_toxic_sentences_are_learned_from_document_labels(spark, docs, none):
     assert score_toxicity(none, model).count() == 0
 
 
+def test_names_with_a_prefix_are_assigned_values():
+    """All credentials here are made up."""
+    text = b"DB_PASSWORD=correcthorse client_secret: 'battery' authToken=staple"
+    assert [text[a:b] for a, b in candidates(text)] == [b"correcthorse", b"battery", b"staple"]
+
+
 def test_secrets_are_told_from_placeholders(spark, docs, none):
     """All credentials here are made up."""
     draw = random.Random(6)

@@ -47,6 +47,17 @@ def test_lines_with_many_numbers_recur(spark):
     assert without_recurring_lines(spark, texts) == [texts[0], *rows_of_numbers[1:]]
 
 
+def test_short_lines_need_more_texts_and_long_ones_fewer(spark):
+    passage = " ".join(f"word{a}{b}" for a in "abcdefgh" for b in "abcdefgh")
+    texts = [f"start{a}{b}\nRead more\n\nend" for a in "abcdefgh" for b in "abcdefgh"]
+    few = [f"{t}\nonly forty" if i < 40 else t for i, t in enumerate(texts)]
+    few[3] += f"\n{passage}"
+    few[60] += f"\n{passage}"
+    want = [few[0], *(t.replace("\nRead more", "").replace("\nend", "") for t in few[1:])]
+    want[60] = want[60].replace(f"\n{passage}", "")
+    assert without_recurring_lines(spark, few) == want
+
+
 def test_a_line_repeated_in_one_text_is_no_template(spark):
     listing = "\n".join(f"the next item is {name}" for name in ["red"] * 4 + ["blue"] * 4)
     rows = [(1, listing, "en", "a", 1, 1, 1), (2, "the next item is red\nbye", "en", "a", 1, 1, 1)]
