@@ -26,7 +26,7 @@ from tessera.sources.tables import read_table
 
 MIN_REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 2000
-FILE_BYTES = 256 << 20  # of payloads; archives are read whole, so larger pages go to archives of fewer records
+FILE_BYTES = 64 << 20  # of payloads; a task holds a whole archive, in several copies, so larger pages go to archives of fewer records
 RECORD_END = "\r\n\r\n"
 LINE_END = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
