@@ -3,7 +3,7 @@
 A text is hashed in chunks. The hash of a chunk is a polynomial in its bytes, so the hashes of
 two neighbours combine into that of both: the left one is shifted by the length of the right one
 (multiplied by the base to that power) and added. The order in which chunks are hashed does not
-matter, and no text is hashed as a whole.
+matter, and the chunks of a very long text are dealt out to several tasks.
 
 Equal fingerprints only propose copies. The texts are then compared chunk by chunk with the one
 that is to stay, and a text that differs somewhere is grouped by its SHA-256 digest instead.
@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,10 +23,12 @@ from tessera.llm.words import map_texts
 from tessera.sources.tables import read_table
 
 CHUNK_BYTES = 1 << 16
+LONG_BYTES = 16 << 20  # the chunks of longer texts are hashed as rows of their own
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (1_103_515_245, 1_566_083_941)
 KEYS = ["n_bytes", "hash_a", "hash_b"]
 HASHED = T.StructType([*(T.StructField(k, T.LongType()) for k in KEYS), T.StructField("text_sha256", T.StringType())])
+CHUNK_HASHED = T.StructType([T.StructField(k, T.LongType()) for k in ("n_bytes", "hash_a", "hash_b", "shift_a", "shift_b")])
 
 
 def powers(base: int, prime: int, size: int) -> np.ndarray:
@@ -69,16 +71,51 @@ def hashed(texts: list[bytes]) -> dict[str, list]:
     }
 
 
+def hashed_chunks(chunks: list[bytes]) -> dict[str, list]:
+    """Hashes of chunks, and the factors that shift what stands before them."""
+    return {
+        "n_bytes": list(map(len, chunks)),
+        "hash_a": [chunk_hash(c, 0) for c in chunks],
+        "hash_b": [chunk_hash(c, 1) for c in chunks],
+        "shift_a": [pow(BASES[0], len(c), PRIMES[0]) for c in chunks],
+        "shift_b": [pow(BASES[1], len(c), PRIMES[1]) for c in chunks],
+    }
+
+
+def chunks_of(text: str) -> Column:
+    """Chunks of a binary column, in order; the last one can be empty."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / CHUNK_BYTES).cast("int")),
+                       lambda i: F.substring(F.col(text), i * CHUNK_BYTES + 1, F.lit(CHUNK_BYTES)))
+
+
+def long_text_hashes(docs: DataFrame) -> DataFrame:
+    """``id`` and the fields of ``HASHED`` for every row of ``docs`` (``id`` and ``text``), with the
+    chunks of each text hashed by different tasks and combined in their order."""
+    # The digest is taken before the text is cut, once for all its chunks.
+    whole = docs.select("id", F.col("text").cast("binary").alias("bytes")).withColumn("text_sha256", F.sha2("bytes", 256))
+    cut = whole.select("id", "text_sha256", F.posexplode(chunks_of("bytes")).alias("place", "chunk")).repartition("id", "text_sha256", "place")
+    chunks = map_texts(cut, "chunk", ["id", "text_sha256", "place"], CHUNK_HASHED, hashed_chunks)
+    # Rows that repeat an id and its text have equal chunks, which count once.
+    texts = chunks.groupBy("id", "text_sha256").agg(
+        F.sort_array(F.collect_set(F.struct("place", *CHUNK_HASHED.names))).alias("chunks"), F.count_if(F.col("place") == 0).alias("rows"))
+
+    def total(which: int, name: str) -> Column:
+        return F.aggregate("chunks", F.lit(0).cast("long"),
+                           lambda left, chunk: (left * chunk[f"shift_{name}"] + chunk[f"hash_{name}"]) % PRIMES[which])
+
+    n_bytes = F.aggregate("chunks", F.lit(0).cast("long"), lambda left, chunk: left + chunk["n_bytes"])
+    return (texts.select("id", n_bytes.alias("n_bytes"), total(0, "a").alias("hash_a"), total(1, "b").alias("hash_b"), "text_sha256",
+                         F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).drop("col"))
+
+
 def differing_texts(docs: DataFrame, proposed: DataFrame) -> DataFrame:
     """Rows of ``proposed`` whose text is not that of the row that is to stay.
 
     ``docs`` has ``id`` and ``text``; ``proposed`` has ``id``, ``text_sha256`` and ``stays``. Texts
     are cut into chunks, and chunks at the same place are compared; equal lengths are given.
     """
-    chunks = F.transform(F.sequence(F.lit(0), F.floor(F.length("bytes") / CHUNK_BYTES).cast("int")),
-                         lambda i: F.substring(F.col("bytes"), i * CHUNK_BYTES + 1, F.lit(CHUNK_BYTES)))
     cut = (docs.select("id", F.coalesce("text", F.lit("")).cast("binary").alias("bytes")).join(proposed, "id")
-           .select("id", "text_sha256", "stays", F.posexplode(chunks).alias("place", "chunk")))
+           .select("id", "text_sha256", "stays", F.posexplode(chunks_of("bytes")).alias("place", "chunk")))
     cut = stored(cut, "chunks")
     standing = cut.where("id = stays").select("stays", "place", F.col("chunk").alias("standing"))
     return cut.join(standing, ["stays", "place"]).where("chunk != standing").select("id", "text_sha256").distinct()
@@ -92,10 +129,11 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     is changed before comparing. Ids are expected to be unique: rows that repeat an id and its text
     are counted and kept alike.
     """
-    rows = stored(map_texts(docs, text_col, [id_col], HASHED, hashed).withColumnRenamed(id_col, "id"), "text-hashes")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > LONG_BYTES
+    rows = stored(map_texts(texts.where(~is_long), "text", ["id"], HASHED, hashed).unionByName(long_text_hashes(texts.where(is_long))), "text-hashes")
     groups = stored(rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("stays")).where("n > 1"), "proposed-groups")
     proposed = stored(rows.join(groups, KEYS).select("id", "text_sha256", "stays"), "proposed-copies")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     other = stored(differing_texts(texts, proposed), "differing-texts").withColumn("apart", F.col("text_sha256"))
     settled = stored(rows.join(other, ["id", "text_sha256"], "left").withColumn("apart", F.coalesce("apart", F.lit(""))), "settled")
     sizes = stored(settled.groupBy(*KEYS, "apart").agg(F.count(F.lit(1)).alias("group_size"), F.max("id").alias("keep_id")), "copy-groups")

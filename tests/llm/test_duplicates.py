@@ -95,6 +95,26 @@ def test_copies_and_colliding_fingerprints(docs, none, rows, monkeypatch):
     check_copies(docs.where("length(text) < 200"), [r for r in rows if r[1] is not None and len(r[1]) < 200])
 
 
+def test_chunks_of_long_texts_are_rows_of_their_own(spark, monkeypatch):
+    real = exact_copies.hashed
+
+    def short_only(texts):
+        assert all(len(t) <= 100_000 for t in texts)
+        return real(texts)
+
+    monkeypatch.setattr(exact_copies, "LONG_BYTES", 100_000)
+    monkeypatch.setattr(exact_copies, "hashed", short_only)
+    long = "aé漢" * 40_000
+    even = "x" * (2 * exact_copies.CHUNK_BYTES)
+    rows = [(1, long), (2, long[:-1] + "b"), (3, long), (4, even), (5, even), (5, even), (6, "short"), (7, "short"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    check_copies(docs, rows)
+    assert exact_copies.copy_groups(docs).count() == len(rows)
+    hashes = exact_copies.long_text_hashes(docs.where("doc_id < 6").withColumnRenamed("doc_id", "id")).orderBy("id").collect()
+    want = real([text.encode() for _, text in rows[:6]])
+    assert all([r[name] for r in hashes] == values for name, values in want.items())
+
+
 def slow_fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i:i + 3]) for i in range(len(words) - 2)] if len(words) > 2 else [b" ".join(words)] * bool(words)
