@@ -7,6 +7,7 @@ rules, so no regular expression is needed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -16,7 +17,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+BLANK = re.compile(rb"[\x20\x09-\x0D]")
 SLICE_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 CACHED_WORDS = 400_000
 
 
@@ -39,6 +42,17 @@ def text_slices(texts: Iterable[bytes | None], max_bytes: int = SLICE_BYTES) ->
         yield held
 
 
+def word_runs(text: bytes, max_bytes: int = RUN_BYTES) -> Iterator[list[bytes]]:
+    """The words of a text in order, in lists of about ``max_bytes``, so that a very long text is never
+    held as words in whole."""
+    at = 0
+    while at < len(text):
+        blank = BLANK.search(text, at + max_bytes) if len(text) - at > max_bytes else None
+        end = blank.start() if blank else len(text)
+        yield text[at:end].split()
+        at = end
+
+
 def map_texts(docs: DataFrame, text_col: str, keep: list[str], schema: T.StructType,
               step: Callable[[list[bytes]], dict[str, list]]) -> DataFrame:
     """Add columns computed from whole texts.
