@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tessera.llm.storage import stored
-from tessera.llm.words import SLICE_BYTES, text_slices, word_runs
+from tessera.llm.words import SLICE_BYTES, text_runs, text_slices
 
 MIN_EXPONENT = 4
 MIN_WORDS = 6
@@ -84,7 +84,7 @@ def tiles_of(texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int, byte
     Tiles next to each other are sent as one row, up to ``TILES_BYTES``.
     """
     numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
-    runs = [[np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words in word_runs(text)] for text in texts]
+    runs = [[np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words in map(bytes.split, text_runs(text))] for text in texts]
     lengths = np.array([sum(map(len, parts)) for parts in runs])
     if not lengths.any():
         return

@@ -28,14 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.storage import stored
-from tessera.llm.words import CACHED_WORDS, SLICE_BYTES, map_texts, word_runs
+from tessera.llm.word_bpe import SHORT_WAY, latin_pieces
+from tessera.llm.words import SLICE_BYTES, map_texts, text_runs
 from tessera.session import fresh_path
 from tessera.sources.tables import read_table
 
 MAGIC = b"TOKWAVE1"
 SHARD_TOKENS = 1 << 22
 END_ID = 2
-WORDS_AT_ONCE = 2000
+PIECES_AT_ONCE = 2000
+CACHED_PIECES = 1_000_000
 ENCODED = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType())])
 
 
@@ -82,20 +84,20 @@ class WaveletMatrix:
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, size = [], len(ids)
         for shift in reversed(range(int(ids.max()).bit_length() if size else 0)):
-            bits = (ids >> np.uint32(shift) & np.uint32(1)).astype(bool)
+            bits = (ids & ids.dtype.type(1 << shift)).astype(bool)
             planes.append(Plane.of(bits))
             ids = np.concatenate([ids[~bits], ids[bits]])
         return cls(size, planes)
 
     def ids(self) -> np.ndarray:
         """The whole sequence."""
-        ids = np.zeros(self.size, np.uint32)
+        ids = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for shift, plane in enumerate(reversed(self.planes)):
             bits, moved = plane.bits(), ids
             ids = np.empty_like(moved)
             ids[~bits] = moved[: plane.zeros]
-            ids[bits] = moved[plane.zeros:] | np.uint32(1 << shift)
-        return ids
+            ids[bits] = moved[plane.zeros:] | ids.dtype.type(1 << shift)
+        return ids.astype("<u4")
 
     def access(self, places: np.ndarray) -> np.ndarray:
         """The ids at some places."""
@@ -166,7 +168,8 @@ class Shard:
 class WordIds:
     """Token ids by a tokenizer file (its JSON text) that splits at white space.
 
-    Distinct words are given to the tokenizers library together, with a special token between them.
+    Texts are cut into the pieces that the file splits them into first; those of other than Latin script, into
+    words. The tokenizers library encodes many new pieces at once, with a special token between them.
     """
 
     def __init__(self, definition: str):
@@ -182,48 +185,63 @@ class WordIds:
     def build(self) -> None:
         from tokenizers import Tokenizer
 
+        rules = json.loads(self.definition)
         self.library = Tokenizer.from_str(self.definition)
         self.library.no_truncation()
         self.library.no_padding()
-        marks = [(t["content"], t["id"]) for t in json.loads(self.definition)["added_tokens"]]
-        self.mark, self.mark_id = marks[0] if marks else (None, None)
-        self.words: dict[bytes, bytes] = {}
+        self.short_way = all(rules[name] == value for name, value in SHORT_WAY.items())
+        self.marks = {t["content"]: t["id"] for t in rules["added_tokens"]}
+        self.width = "<u2" if self.library.get_vocab_size() < 1 << 16 else "<u4"
+        self.pieces: dict[str, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
-        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode the words not met before."""
-        if self.library is None:
-            self.build()
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        new = [word.decode() for word in words.difference(self.words)]
-        alone = [word for word in new if self.mark is None or self.mark in word]
-        for word in alone:
-            self.words[word.encode()] = self.ids(word).tobytes()
-        new = new if not alone else [word for word in new if word.encode() not in self.words]
-        for i in range(0, len(new), WORDS_AT_ONCE):
-            some = new[i:i + WORDS_AT_ONCE]
-            ids = self.ids(self.mark.join(some))
-            ends = np.r_[np.flatnonzero(ids == self.mark_id), len(ids)]
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.width)
+
+    def split(self, text: bytes) -> list[str]:
+        words = text.decode()
+        marked = any(mark in words for mark in self.marks)
+        if self.short_way and not marked and (pieces := latin_pieces(words)) is not None:
+            return pieces
+        return [word.decode() for word in text.split()]
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode the pieces not met before."""
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces.clear()
+        new = list(pieces.difference(self.pieces))
+        alone = [piece for piece in new if not self.marks or any(mark in piece for mark in self.marks)]
+        for piece in alone:
+            self.pieces[piece] = self.ids(piece).tobytes()
+        new = [piece for piece in new if piece not in self.pieces] if alone else new
+        size = np.dtype(self.width).itemsize
+        for i in range(0, len(new), PIECES_AT_ONCE):
+            mark, mark_id = next(iter(self.marks.items()))
+            some = new[i:i + PIECES_AT_ONCE]
+            ids = self.ids(mark.join(some))
+            ends = np.r_[np.flatnonzero(ids == mark_id), len(ids)]
             if len(ends) != len(some):
                 raise ValueError("the tokenizer does not keep its special tokens apart")
             content, start = ids.tobytes(), 0
-            for word, end in zip(some, ends.tolist()):
-                self.words[word.encode()] = content[4 * start:4 * end]
+            for piece, end in zip(some, ends.tolist()):
+                self.pieces[piece] = content[size * start:size * end]
                 start = end + 1
 
-    def joined(self, texts: Iterable[list[bytes]]) -> list[bytes]:
-        texts = list(texts)
-        self.learn({word for words in texts for word in words})
-        return [b"".join(map(self.words.__getitem__, words)) for words in texts]
+    def joined(self, texts: Iterable[bytes]) -> list[bytes]:
+        split = list(map(self.split, texts))
+        self.learn(set().union(*split))
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of whole texts as little-endian 32-bit integers; a single text is encoded in runs, as it may be very long."""
+    def encode(self, texts: list[bytes], end_id: int) -> dict[str, list]:
+        """Number of ids and ids (16 bits each if they fit, else 32) of whole texts, each followed by
+        ``end_id``. A single text is encoded in runs, as it may be very long."""
+        if self.library is None:
+            self.build()
         if len(texts) == 1:
-            return [b"".join(self.joined([words])[0] for words in word_runs(texts[0]))]
-        return self.joined(map(bytes.split, texts))
+            ids = [b"".join(self.joined([run])[0] for run in text_runs(texts[0]))]
+        else:
+            ids = self.joined(texts)
+        end = np.array([end_id], self.width).tobytes()
+        return {"n_tokens": [len(i) // len(end) + 1 for i in ids], "token_ids": [i + end for i in ids]}
 
 
 def load_word_ids(path: str | None = None) -> WordIds:
@@ -241,20 +259,16 @@ def write_token_shards(docs: DataFrame, target: str, encoder: WordIds, end_id: i
     ``shard_tokens`` ids; a document is never divided.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    end = np.array([end_id], "<u4").tobytes()
-
-    def encode(texts: list[bytes]) -> dict[str, list]:
-        ids = [ids + end for ids in shared.value.encode(texts)]
-        return {"n_tokens": [len(i) // 4 for i in ids], "token_ids": ids}
-
     # Stored, as the texts would be encoded twice otherwise: to find the ranges, and to fill them.
-    encoded = stored(map_texts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", ["id"], ENCODED, encode), "encoded")
+    encoded = stored(map_texts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", ["id"], ENCODED,
+                              lambda texts: shared.value.encode(texts, end_id)), "encoded")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, nth, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def shard() -> pa.RecordBatch:
-            ids = np.concatenate([np.frombuffer(value.as_buffer(), "<u4") for rows in held for value in rows.column("token_ids")])
+            packed = b"".join(value.as_buffer() for rows in held for value in rows.column("token_ids"))
+            ids = np.frombuffer(packed, f"<u{len(packed) // size}")
             table = pa.Table.from_batches(held).select(["id", "n_tokens"]).combine_chunks().to_batches()[0]
             return pa.RecordBatch.from_arrays([pa.array([pack_shard(part, nth, table, ids)], pa.binary())], ["shard"])
 

@@ -27,10 +27,18 @@ from tessera.sources.tables import read_table
 
 WORD_END = "</w>"
 CACHED_BORDERS = 300_000
+# How a tokenizer file must normalise and split text for the short way with Latin words.
+SHORT_WAY = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
 # Letters, numbers and white space among the Latin characters below U+0180, which need no
-# Unicode normalisation. The pieces are those that the tokenizer file splits lower-case text into.
+# Unicode normalisation. The pieces are those that such a file splits lower-case text into.
 LATIN = re.compile("[\0-\u012f\u0131-\u017f]*")
-NUMBERS, BLANKS = "0-9²³¹¼½¾", "\x85\xa0"
+NUMBERS, BLANKS = "0-9²³¹¼½¾", "\x09-\x0d\x20\x85\xa0"
 LETTERS = "a-zªµºß-öø-\u017f"
 LATIN_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{LETTERS}{NUMBERS}{BLANKS}]+")
 ENCODED = T.StructType([
@@ -48,6 +56,11 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def latin_pieces(text: str) -> list[str] | None:
+    """Pieces of a text by the rules of ``SHORT_WAY``; None if it has other than Latin characters."""
+    return LATIN_PIECES.findall(text.lower()) if LATIN.fullmatch(text) else None
+
+
 def reach(vocabulary: Iterable[bytes]) -> dict[bytes, int]:
     """Length of the longest token for each ending of three bytes."""
     longest: dict[bytes, int] = {}
@@ -75,6 +88,7 @@ class WordBpe:
 
         rules = json.loads(self.definition)
         self.library = Tokenizer.from_str(self.definition)
+        self.short_way = all(rules[name] == value for name, value in SHORT_WAY.items())
         vocab: dict[str, int] = rules["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -173,8 +187,9 @@ class WordBpe:
     def split(self, word: bytes) -> list[bytes | int]:
         """Pieces of a white-space-free word, normalised; special tokens as their ids."""
         text = word.decode("utf-8")
-        if LATIN.fullmatch(text) and not (self.special_split and self.special_split.search(text)):
-            return [piece.encode() for piece in LATIN_PIECES.findall(text.lower())]
+        if self.short_way and not (self.special_split and self.special_split.search(text)):
+            if (pieces := latin_pieces(text)) is not None:
+                return [piece.encode() for piece in pieces]
         parts: list[bytes | int] = []
         for part in self.special_split.split(text) if self.special_split else [text]:
             if part in self.special:

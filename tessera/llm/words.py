@@ -42,14 +42,14 @@ def text_slices(texts: Iterable[bytes | None], max_bytes: int = SLICE_BYTES) ->
         yield held
 
 
-def word_runs(text: bytes, max_bytes: int = RUN_BYTES) -> Iterator[list[bytes]]:
-    """The words of a text in order, in lists of about ``max_bytes``, so that a very long text is never
-    held as words in whole."""
+def text_runs(text: bytes, max_bytes: int = RUN_BYTES) -> Iterator[bytes]:
+    """A text in pieces of about ``max_bytes``, cut at white space, so that a very long text is never held as
+    words in whole."""
     at = 0
     while at < len(text):
         blank = BLANK.search(text, at + max_bytes) if len(text) - at > max_bytes else None
         end = blank.start() if blank else len(text)
-        yield text[at:end].split()
+        yield text[at:end]
         at = end
 
 
