@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.storage import stored
-from tessera.llm.words import map_texts
+from tessera.llm.words import map_texts, n_words
 from tessera.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -218,6 +218,11 @@ def keep_good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return kept.select(*names).toDF(*docs.columns)
 
 
+def long_enough(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has as many words as the base checks ask for; null counts as empty."""
+    return docs.where(n_words(text_col) >= MIN_WORDS)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Verdict on every document: its counts, the base checks, the probability of a good
     document and whether it is kept."""

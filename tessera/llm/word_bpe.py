@@ -18,11 +18,14 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from tessera.llm.words import CACHED_WORDS, map_texts
+from tessera.llm.words import CACHED_WORDS, RUN_BYTES, map_texts, text_runs
 from tessera.sources.tables import read_table
 
 WORD_END = "</w>"
@@ -212,7 +215,9 @@ class WordBpe:
             self.words[word] = array("I", ids).tobytes()
 
     def encode(self, texts: list[bytes]) -> list[array]:
-        """Token ids of whole texts."""
+        """Token ids of whole texts. A single text is encoded in runs, as it may be very long."""
+        if len(texts) == 1 and len(texts[0]) > RUN_BYTES:
+            return [array("I", b"".join(self.encode([run])[0].tobytes() for run in text_runs(texts[0], RUN_BYTES // 2)))]
         words = [text.split() for text in texts]
         self.learn({w for ws in words for w in ws})
         return [array("I", b"".join(map(self.words.__getitem__, ws))) for ws in words]
@@ -238,7 +243,10 @@ def encode_documents(docs: DataFrame, encoder: WordBpe, text_col: str = "text")
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def step(texts: list[bytes]) -> dict[str, list]:
-        return {"token_ids": [ids.tolist() for ids in shared.value.encode(texts)]}
+        encoded = shared.value.encode(texts)
+        ends = pa.array([0, *accumulate(map(len, encoded))], pa.int32())
+        ids = pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(encoded))])
+        return {"token_ids": pa.ListArray.from_arrays(ends, ids, type=to_arrow_type(TOKEN_IDS[0].dataType))}
 
     return map_texts(docs, text_col, [c for c in docs.columns if c != "token_ids"], TOKEN_IDS, step)
 

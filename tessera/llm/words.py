@@ -54,15 +54,17 @@ def text_runs(text: bytes, max_bytes: int = RUN_BYTES) -> Iterator[bytes]:
 
 
 def map_texts(docs: DataFrame, text_col: str, keep: list[str], schema: T.StructType,
-              step: Callable[[list[bytes]], dict[str, list]]) -> DataFrame:
+              step: Callable[[list[bytes]], dict[str, list | pa.Array]]) -> DataFrame:
     """Add columns computed from whole texts.
 
-    ``step`` gets the texts of a slice of rows (null as an empty text) and returns one list
-    per field of ``schema``. The result has the columns ``keep`` followed by these fields.
-    Only ``keep`` and the text travel to Python.
+    ``step`` gets the texts of a slice of rows (null as an empty text) and returns one list or Arrow
+    array per field of ``schema``. The result has the columns ``keep`` followed by these fields.
+    Only ``keep`` and the text travel to Python, and the text only once.
     """
-    source = docs.select(*[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(keep)],
-                         F.col(f"`{text_col}`").cast("string").cast("binary").alias("text"))
+    kept_text = text_col in keep and docs.select(F.col(f"`{text_col}`")).schema[0].dataType == T.StringType()
+    text_at = keep.index(text_col) if kept_text else len(keep)
+    text = [] if kept_text else [F.col(f"`{text_col}`").cast("string").cast("binary").alias("text")]
+    source = docs.select(*[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(keep)], *text)
     fields = [T.StructField(f"k{i}", source.schema[i].dataType) for i in range(len(keep))]
     out_schema = T.StructType(fields + list(schema.fields))
     arrow = to_arrow_schema(out_schema)
@@ -70,11 +72,12 @@ def map_texts(docs: DataFrame, text_col: str, keep: list[str], schema: T.StructT
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            texts = batch.column(len(keep))
-            for held in text_slices(texts[i].as_py() for i in range(len(texts))):
+            texts = batch.column(text_at)
+            for held in text_slices(None if value.as_buffer() is None else value.as_buffer().to_pybytes() for value in texts):
                 made = step(held)
                 kept = [batch.column(i).slice(at, len(held)).cast(arrow.field(i).type) for i in range(len(keep))]
-                new = [pa.array(made[f.name], type=arrow.field(f.name).type) for f in schema.fields]
+                new = [made[f.name] if isinstance(made[f.name], pa.Array) else pa.array(made[f.name], type=arrow.field(f.name).type)
+                       for f in schema.fields]
                 yield pa.RecordBatch.from_arrays(kept + new, schema=arrow)
                 at += len(held)
 
