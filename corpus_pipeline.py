@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm.line_templates import drop_recurring_lines
 from tessera.llm.mixing import mix_documents
-from tessera.llm.quality import keep_good_documents
+from tessera.llm.quality import keep_good_documents, long_enough
 from tessera.llm.simhash import drop_near_duplicates
 from tessera.llm.storage import stored
 from tessera.llm.word_bpe import encode_documents, load_word_bpe
@@ -18,27 +18,29 @@ from tessera.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules, weighed by their learned reliability, hold for good."""
+    """Documents that the quality rules, weighed by their learned reliability, hold for good. Null and empty
+    texts go."""
     return keep_good_documents(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The same documents without the lines that recur across them."""
-    return drop_recurring_lines(docs)
+    """The documents without the lines that recur across them. Those of which too little is left go; null
+    and empty texts are among these."""
+    return long_enough(drop_recurring_lines(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; null and empty texts are duplicates of each other."""
     return drop_near_duplicates(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; null and empty texts count as no words."""
     return mix_documents(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix with the token ids of their texts."""
+    """The documents of the mix with the token ids of their texts; null and empty texts have none."""
     return encode_documents(docs, load_word_bpe())
 
 
