@@ -112,18 +112,24 @@ def find_candidates(docs: DataFrame, keep: list[str], dictionary: frozenset[byte
 
 
 def fit_filter(findings: DataFrame, label_col: str = "secret", max_findings: int = MAX_FINDINGS,
-               seed: int = 11) -> RandomForestClassificationModel:
+               seed: int = 11) -> RandomForestClassificationModel | None:
     """Train the forest on labelled findings (``features`` and a 0/1 label; null labels are left
-    out), at most ``max_findings`` of them, drawn by a hash of the candidate."""
+    out), at most ``max_findings`` of them, drawn by a hash of the candidate. Without findings of both
+    labels there is no forest."""
     known = findings.where(F.col(label_col).isNotNull()).orderBy(F.xxhash64("candidate", "start")).limit(max_findings)
     # Training reads the rows many times; stored, they are found in the texts only once.
     known = stored(known.select("features", F.col(label_col).cast("double").alias("label")), "labelled-findings")
+    if known.select("label").distinct().count() < 2:
+        return None
     rows = known.withColumn("features", array_to_vector("features"))
     return RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed).fit(rows)
 
 
-def judge(findings: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
-    """``findings`` with ``probability`` of a secret and ``is_secret`` in place of the features."""
+def judge(findings: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
+    """``findings`` with ``probability`` of a secret and ``is_secret`` in place of the features; both are
+    null without a forest."""
+    if forest is None:
+        return findings.drop("features").withColumns({"probability": F.lit(None).cast("double"), "is_secret": F.lit(None).cast("boolean")})
     forest.setFeaturesCol("vector").setPredictionCol("predicted").setRawPredictionCol("raw").setProbabilityCol("chances")
     scored = forest.transform(findings.withColumn("vector", array_to_vector("features")))
     return (scored.withColumn("probability", vector_to_array("chances")[1])
