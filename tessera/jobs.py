@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import articles
+from tessera.plans import audiences
 from tessera.plans import books
 from tessera.plans import feed
 from tessera.plans import members
@@ -60,6 +61,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "rated_movie_details": movies.rated_movie_details,
     "unseen_movie_candidates": movies.unseen_movie_candidates,
     "starter_movie_lists": movies.starter_movie_lists,
+    "similar_movies": movies.similar_movies,
     "feed_offset_coverage": feed.feed_offset_coverage,
     "rating_lines_strict_load": feed.rating_lines_strict_load,
     "rating_feed_quarantine": feed.rating_feed_quarantine,
@@ -78,18 +80,24 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "recommend_all_users_top10": recommend.recommend_all_users_top10,
     "prediction_error_by_star": recommend.prediction_error_by_star,
     "recommendation_hit_rate": recommend.recommendation_hit_rate,
+    "newcomer_top10": recommend.newcomer_top10,
+    "rating_report_subtotals": audiences.rating_report_subtotals,
+    "ratings_with_members": audiences.ratings_with_members,
+    "movie_audience_growth": audiences.movie_audience_growth,
     "tick_line_quality": ticks.tick_line_quality,
     "tick_cells_export": ticks.tick_cells_export,
     "tick_row_key_collisions": ticks.tick_row_key_collisions,
     "tick_daily_volume": ticks.tick_daily_volume,
     "tick_minute_bars": ticks.tick_minute_bars,
     "stock_daily_returns": ticks.stock_daily_returns,
+    "quotes_with_leader_price": ticks.quotes_with_leader_price,
     "article_label_encoding": articles.article_label_encoding,
     "article_tsv_lines": articles.article_tsv_lines,
     "article_tokens": articles.article_tokens,
     "article_term_frequencies": articles.article_term_frequencies,
     "topic_article_counts": articles.topic_article_counts,
     "topic_keywords": articles.topic_keywords,
+    "article_latent_topics": articles.article_latent_topics,
     "text_topic_classifier": articles.text_topic_classifier,
     "sample_label_index": samples.sample_label_index,
     "sample_feature_categories": samples.sample_feature_categories,

@@ -3,9 +3,12 @@ frequencies, per-topic counts and a naive Bayes topic classifier."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ from tessera.sources.tables import read_table
 
 # Hash buckets of the term-frequency features (Spark's default width).
 HASH_BUCKETS = 262_144
+# Tables of terms up to this width would be squared on the driver.
+WIDE = 16_384
+MAX_TERMS = 1 << 20
 
 ARTICLE_LABEL_ENCODING_SQL = """
 SELECT a.article_id, a.category, a.tag, t.label FROM articles a JOIN topics t ON a.tag = t.tag
@@ -210,3 +216,53 @@ def text_topic_classifier(spark: SparkSession, root: str, target: str | None = N
     finally:
         features.unpersist()
     return holdout_summary(n_train, spark.read.parquet(target))
+
+
+def topic_directions(articles: DataFrame, k: int = 35) -> DataFrame:
+    """The ``k`` directions in which the term counts of articles (``tokens``) vary most: ``term, weights``.
+
+    Counts are taken at unit length for each article. The directions are the leading right singular vectors
+    of the sparse table of counts, found by multiplying it with single vectors; there are fewer if the articles have
+    fewer. All terms pass through the driver, which must hold ``k`` numbers for each, so more than ``MAX_TERMS`` are refused.
+    """
+    terms = sorted(r.term for r in articles.select(F.explode("tokens").alias("term")).distinct().limit(MAX_TERMS + 1).collect())
+    if len(terms) > MAX_TERMS:
+        raise ValueError(f"more than {MAX_TERMS} terms")
+    spark = articles.sparkSession
+    schema = "term string, weights array<double>"
+    if not terms:
+        return spark.createDataFrame([], schema)
+    # Fillers that are no token keep the table wide, for which Spark does not build the square matrix of all terms.
+    fillers = [f" {i}" for i in range(WIDE - len(terms))]
+    counter = CountVectorizerModel.from_vocabulary(terms + fillers, inputCol="tokens", outputCol="counts")
+    profiles = Normalizer(inputCol="counts", outputCol="profile", p=2.0).transform(counter.transform(articles)).select("profile")
+    profiles = profiles.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = RowMatrix(MLUtils.convertVectorColumnsFromML(profiles)).computeSVD(min(k, len(terms), profiles.count())).V.toArray()[: len(terms)]
+    finally:
+        profiles.unpersist()
+    return spark.createDataFrame(pa.table([pa.array(terms), pa.array(list(found), pa.list_(pa.float64()))], ["term", "weights"]), schema)
+
+
+def place_articles(articles: DataFrame, directions: DataFrame) -> DataFrame:
+    """``article_id`` and ``coords``, the profile of its terms along each direction; terms without weights, which
+    only new articles have, count towards the length of the profile."""
+    counts = articles.select("article_id", F.explode("tokens").alias("term")).groupBy("article_id", "term").agg(F.count(F.lit(1)).alias("n"))
+    length = F.sqrt(F.sum(F.col("n") * F.col("n")))
+    parts = counts.join(directions, "term", "left").groupBy("article_id").agg(
+        length.alias("length"), F.sort_array(F.collect_list(F.struct("term", "n", "weights"))).alias("terms"))
+    # Added up in the order of the terms, so that equal articles get equal numbers.
+    width = F.array_max(F.transform("terms", lambda t: F.size(F.coalesce(t["weights"], F.array()))))
+    nothing = F.array_repeat(F.lit(0.0), width)
+    total = F.aggregate(F.filter("terms", lambda t: t["weights"].isNotNull()), nothing,
+                        lambda sums, t: F.zip_with(sums, t["weights"], lambda a, b: a + b * t["n"]))
+    return parts.select("article_id", F.transform(total, lambda x: x / F.col("length")).alias("coords"))
+
+
+def article_latent_topics(spark: SparkSession, root: str, k: int = 35, path: str | None = None) -> DataFrame:
+    """Each article as ``k`` numbers that capture its vocabulary. The directions behind them are stored at ``path``
+    (default: a new folder), so that ``place_articles`` can place new articles without a new fit."""
+    path = path or fresh_path(spark, "topic_directions")
+    tokens = article_tokens(spark, root).where(F.size("tokens") > 0)
+    write_table(topic_directions(tokens, k), path)
+    return place_articles(tokens, spark.read.parquet(path))

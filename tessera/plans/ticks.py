@@ -17,6 +17,7 @@ from tessera.functions.text import parse_decimal, parse_integer, split_fields
 from tessera.operators.cells import to_cells, write_records_as_cells
 from tessera.operators.guards import seal
 from tessera.session import fresh_path
+from tessera.sinks.files import write_table
 from tessera.sources.tables import read_table
 
 # Field names of a quote line, in file order.
@@ -110,6 +111,26 @@ GROUP BY sc, td, mt, st
 """
 
 
+QUOTES_WITH_LEADER_PRICE_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT line, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM tick_lines WHERE line <> ''
+), typed AS (
+  SELECT f[1] AS sc, f[4] AS td,
+         CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS BIGINT) END AS mt,
+         CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS BIGINT) END AS st,
+         CASE WHEN regexp_full_match(f[13], '[+-]?[0-9]+') THEN TRY_CAST(f[13] AS BIGINT) END AS ux,
+         CASE WHEN regexp_full_match(f[10], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f[10] AS DOUBLE) END AS ep
+  FROM lines WHERE len(f) = 14 AND regexp_full_match(f[4], '[0-9]{8}')
+), quotes AS (SELECT * FROM typed WHERE mt IS NOT NULL AND st IS NOT NULL AND ux IS NOT NULL AND ep IS NOT NULL),
+leader AS (
+  SELECT td, mt, st, max((ux, ep)) AS last, (td, mt, st) AS minute FROM quotes
+  WHERE sc = (SELECT sc FROM quotes GROUP BY sc ORDER BY COUNT(*) DESC, sc LIMIT 1) GROUP BY td, mt, st
+)
+SELECT q.sc, q.td, CAST(q.mt AS INT) AS mt, CAST(q.st AS INT) AS st, q.ux, q.ep AS price, l.td AS leader_td, l.last[2] AS leader_price
+FROM (SELECT *, (td, mt, st) AS minute FROM quotes) q ASOF LEFT JOIN leader l ON q.minute >= l.minute
+"""
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Lines with their split fields ``f`` (trailing empty fields dropped)."""
     return lines.withColumn("f", split_fields(F.col("line"), ","))
@@ -227,3 +248,38 @@ def tick_minute_bars(spark: SparkSession, root: str) -> DataFrame:
         F.sum("tq").cast("bigint").alias("volume"),
     )
 
+
+
+def with_leader_price(quotes: DataFrame) -> DataFrame:
+    """``quotes`` (``sc, td, mt, st, ux, ep``, read several times) with the day and price of the latest quote
+    of the market leader up to their minute: ``leader_td``, ``leader_price``.
+
+    The leader is the stock with the most quotes. Its price is carried forward over the minutes in which anything
+    was quoted, day by day, and from day to day by each day's last price. These minutes are few, however busy the
+    market; the quotes themselves are only joined with their minute, and never sorted.
+    """
+    minute = ["td", "mt", "st"]
+    leader = quotes.groupBy("sc").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "sc").first()
+    leading = F.max(F.when(F.col("sc") == F.lit(leader and leader.sc), F.struct("ux", "ep")))["ep"]
+    minutes = quotes.groupBy(*minute).agg(leading.alias("price"))
+    so_far = Window.partitionBy("td").orderBy("mt", "st")
+    days = minutes.groupBy("td").agg(F.max_by("price", F.when(F.col("price").isNotNull(), F.struct("mt", "st"))).alias("close"))
+    before = Window.orderBy("td").rowsBetween(Window.unboundedPreceding, -1)
+    priced = F.when(F.col("close").isNotNull(), F.struct("td", "close"))
+    days = days.select(F.col("td").alias("day"), F.last(priced, ignorenulls=True).over(before).alias("earlier"))
+    today = F.last("price", ignorenulls=True).over(so_far)
+    carried = minutes.withColumn("today", today).join(days, F.col("td") == F.col("day")).select(
+        *minute, F.when(F.col("today").isNotNull(), F.col("td")).otherwise(F.col("earlier.td")).alias("leader_td"),
+        F.coalesce("today", "earlier.close").alias("leader_price"))
+    return quotes.join(carried, minute)
+
+
+def quotes_with_leader_price(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct quote next to the market leader's latest price, to judge a stock's moves against the market."""
+    quotes = usable(tick_lines(spark, root)).where(F.col("TD").rlike(r"^[0-9]{8}\z")).dropDuplicates(["line"]).select(
+        F.col("SC").alias("sc"), F.col("TD").alias("td"), parse_integer("MT").alias("mt"), parse_integer("ST").alias("st"),
+        parse_integer("UX").alias("ux"), parse_decimal("EP").alias("ep")).dropna(subset=["mt", "st", "ux", "ep"])
+    path = fresh_path(spark, "quotes")
+    write_table(quotes, path)
+    return with_leader_price(spark.read.parquet(path)).select(
+        "sc", "td", F.col("mt").cast("int"), F.col("st").cast("int"), "ux", F.col("ep").alias("price"), "leader_td", "leader_price")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,22 @@ def test_keywords_of_a_single_tag_and_exact_ties(spark):
     rows = [("a", "x x y"), ("a", "y z"), ("a", "..."), ("a", None)]
     got = [tuple(r) for r in articles.tag_keywords(spark.createDataFrame(rows, "tag string, body string")).orderBy("rank").collect()]
     assert got == [("a", 1, "y", 2, 1.0), ("a", 2, "x", 1, 0.5), ("a", 3, "z", 1, 0.5)]
+
+
+def test_latent_topics_capture_the_most(spark, small_root, scratch):
+    got = {r.article_id: r.coords for r in articles.article_latent_topics(spark, small_root, 5, f"{scratch}/directions").collect()}
+    tokens = {r.article_id: r.tokens for r in articles.article_tokens(spark, small_root).collect() if r.tokens}
+    assert got.keys() == tokens.keys()
+    terms = sorted({t for ts in tokens.values() for t in ts})
+    place = {t: i for i, t in enumerate(terms)}
+    table = np.zeros((len(tokens), len(terms)))
+    for row, ts in enumerate(tokens.values()):
+        for t in ts:
+            table[row, place[t]] += 1
+    table /= np.linalg.norm(table, axis=1)[:, None]
+    best = np.linalg.svd(table, compute_uv=False)[:5] ** 2
+    weights = (np.array([got[a] for a in tokens]) ** 2).sum(axis=0)
+    assert np.allclose(weights, best, rtol=1e-6)
+    new = spark.createDataFrame([(1, ["\u0001 never seen"]), (2, [terms[0], "\u0001 never seen"])], "article_id long, tokens array<string>")
+    placed = {r.article_id: r.coords for r in articles.place_articles(new, spark.read.parquet(f"{scratch}/directions")).collect()}
+    assert placed[1] == [] and len(placed[2]) == 5

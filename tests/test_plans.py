@@ -19,8 +19,10 @@ EAGER = {
     "decision_tree_accuracy", "random_forest_accuracy", "tree_forest_comparison", "svm_pca_accuracy",
     "naive_bayes_accuracy", "text_topic_classifier", "squad_kmeans_centres", "squad_kmeans_cost_by_k",
     "classify_totals_json_export", "tick_cells_export", "rating_lines_strict_load", "rating_feed_quarantine",
-    "ratings_latest_upsert", "samples_libsvm_text", "samples_vector_csv_export", "article_tsv_lines",
+    "similar_movies", "newcomer_top10", "article_latent_topics", "ratings_latest_upsert", "samples_libsvm_text", "samples_vector_csv_export", "article_tsv_lines",
 }
+# Its result has a row for every pair of a library and a category, so it has to pair them.
+PAIRING = {"library_collection_gaps"}
 LAZY = sorted(set(JOBS) - EAGER)
 
 
@@ -35,7 +37,7 @@ def formatted(df) -> str:
 def test_no_python_evaluation_or_cartesian_product(spark, small_root, name):
     plan = formatted(JOBS[name](spark, small_root))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert node not in plan, f"{name} plans {node}"
+        assert node not in plan or (name in PAIRING and node == "BroadcastNestedLoopJoin"), f"{name} plans {node}"
 
 
 @pytest.mark.parametrize("name", ["top_rated_movies", "member_top_rows"])

@@ -110,7 +110,9 @@ def test_concurrent_tuning_matches_sequential(spark, small_root):
     validation = splits.where("split = 'validation'").drop("split")
     one, _, best_one = tune_als(train, validation, recommend.TUNING_GRID, parallelism=1)
     four, _, best_four = tune_als(train, validation, recommend.TUNING_GRID, parallelism=4)
-    assert [tuple(r) for r in one.collect()] == [tuple(r) for r in four.collect()]
+    # The errors depend a little on the order in which blocks of ratings arrive.
+    for a, b in zip(one.collect(), four.collect(), strict=True):
+        assert tuple(a) == pytest.approx(tuple(b), rel=1e-4)
     assert best_one == best_four
 
 
@@ -158,3 +160,39 @@ def test_hit_rate_of_popular_lists_matches_lists_built_in_full(spark, small_root
     n_users, n_liked, hits, recall = duck_rows(small_root, POPULAR_HITS_SQL)[0]
     assert (row.n_users, row.n_liked, row.popular_hits) == (n_users, n_liked, hits)
     assert row.popular_recall == pytest.approx(recall, abs=1e-8) and 0 <= row.model_hits <= row.n_liked
+
+
+def test_newcomers_are_placed_by_their_own_ratings(spark):
+    from tessera.operators.fold_in import best_unseen, fold_in
+
+    rng = np.random.default_rng(3)
+    factors = rng.normal(size=(40, 3))
+    items = spark.createDataFrame([(m, f.tolist()) for m, f in enumerate(factors)] + [(40, factors[7].tolist())], "movie_id long, factors array<float>")
+    rated = {u: rng.choice(45, u + 1, replace=False).tolist() for u in range(30)}  # 41 to 44 have no factors
+    stars = {(u, m): float(rng.integers(1, 6)) for u, ms in rated.items() for m in ms}
+    ratings = spark.createDataFrame([(u, m, s) for (u, m), s in stars.items()], "user_id long, movie_id long, rating double")
+    users = fold_in(ratings, items, 3, 0.1)
+    got = {r.user_id: np.array(r.factors) for r in users.collect()}
+    table = np.vstack([factors, factors[7]]).astype(np.float32).astype(float)
+    for u, ms in rated.items():
+        ms = [m for m in ms if m <= 40]
+        assert (u in got) == bool(ms)
+        if ms:
+            left = table[ms].T @ table[ms] + 0.1 * len(ms) * np.eye(3)
+            assert np.allclose(got[u], np.linalg.solve(left, table[ms].T @ [stars[u, m] for m in ms]))
+    for at_once in (1000, 9):
+        lists = {}
+        for r in best_unseen(users, items, ratings.select("user_id", "movie_id"), 5, 3, at_once).orderBy("user_id", "rank").collect():
+            lists.setdefault(r.user_id, []).append(r.movie_id)
+        for u, own in got.items():
+            unseen = [m for m in range(41) if m not in rated[u]]
+            assert lists[u] == sorted(unseen, key=lambda m: (-(table[m] @ own), m))[:5]
+
+
+def test_newcomer_lists_hold_new_movies_only(spark, root):
+    lists = recommend.newcomer_top10(spark, root).persist()
+    known = spark.read.parquet(f"{root}/ratings.parquet")
+    assert lists.count() > 0
+    assert lists.join(known.where("rating is not null"), "user_id", "left_semi").count() == 0
+    assert lists.join(spark.read.parquet(f"{root}/movies.parquet"), "movie_id", "left_anti").count() == 0
+    assert lists.groupBy("user_id").agg(F.max("rank").alias("top"), F.count(F.lit(1)).alias("n")).where("top != n or n > 10").count() == 0
