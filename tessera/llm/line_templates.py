@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,11 @@ FIELD = b"<*>"
 DIGITS = b"0123456789"
 # Looks at each token once, from its start, so that long tokens take linear time.
 TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+FEWEST_BITS, MOST_BITS = 1 << 16, 1 << 28  # of the filter for leaves; at most 32 MB
+LEAVES = T.StructType([
+    T.StructField("text_hash", T.LongType()), T.StructField("n_tokens", T.ArrayType(T.IntegerType())),
+    T.StructField("leaf", T.ArrayType(T.LongType())),
+])
 LINES = T.StructType([
     T.StructField("text_key", T.BinaryType()), T.StructField("place", T.ArrayType(T.IntegerType())),
     T.StructField("n_tokens", T.ArrayType(T.IntegerType())), T.StructField("leaf", T.ArrayType(T.LongType())),
@@ -58,20 +64,58 @@ def leaf_of(tokens: list[bytes]) -> int:
     return int.from_bytes(xxhash.xxh64_digest(b"%d %s" % (len(tokens), b" ".join(leading))), "big", signed=True)
 
 
-def split_lines(texts: list[bytes]) -> dict[str, list]:
-    """Key of each text, and the place, size, leaf and tokens of its lines that are not blank."""
-    found = [[(place, len(tokens), leaf_of(tokens), b" ".join(tokens)) for place, tokens in enumerate(map(bytes.split, text.split(b"\n")))
-              if tokens] for text in texts]
+def line_leaves(texts: list[bytes]) -> dict[str, list]:
+    """Hash of each text, and size and leaf of its lines that are not blank."""
+    found = [[(len(tokens), leaf_of(tokens)) for tokens in map(bytes.split, text.split(b"\n")) if tokens] for text in texts]
+    return {"text_hash": [xxhash.xxh64_intdigest(text) - (1 << 63) for text in texts],
+            "n_tokens": [[n for n, _ in lines] for lines in found], "leaf": [[leaf for _, leaf in lines] for lines in found]}
+
+
+def crowded_leaves(docs: DataFrame, text_col: str, min_texts: int) -> DataFrame:
+    """Leaves with enough lines, from at least two texts, for one of them to recur. Most lines share their leaf
+    with too few others."""
+    lines = map_texts(docs, text_col, [], LEAVES, line_leaves).select("text_hash", F.inline(F.arrays_zip("n_tokens", "leaf")))
+    return (lines.groupBy("leaf", "n_tokens").agg(F.count(F.lit(1)).alias("n"), F.min("text_hash").alias("low"), F.max("text_hash").alias("high"))
+            .where((F.col("n") >= texts_needed("n_tokens", min_texts)) & (F.col("low") != F.col("high"))).select("leaf"))
+
+
+def leaf_filter(leaves: DataFrame) -> np.ndarray:
+    """One bit for each slot that a leaf falls into, as bytes. It lets all lines of these leaves pass, and few others
+    as long as there are many more bits than leaves. Its size is limited, so that every task can hold it."""
+    n_bits = min(MOST_BITS, max(FEWEST_BITS, 1 << (16 * leaves.count()).bit_length()))
+    slot = F.pmod("leaf", F.lit(n_bits)) + 1
+    filled = leaves.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    found = np.zeros(n_bits // 8, np.uint8)
+    for row in filled.toLocalIterator():
+        start = (row.bucket - 1) * len(row.bits)
+        found[start:start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return found
+
+
+def split_lines(texts: list[bytes], bits: bytes) -> dict[str, list]:
+    """Key of each text, and the place, size, leaf and tokens of its lines that pass the filter."""
+    n_bits = 8 * len(bits)
+
+    def passing(text: bytes) -> Iterator[tuple]:
+        for place, tokens in enumerate(map(bytes.split, text.split(b"\n"))):
+            if tokens:
+                leaf = leaf_of(tokens)
+                slot = leaf % n_bits
+                if bits[slot >> 3] >> (slot & 7) & 1:
+                    yield place, len(tokens), leaf, b" ".join(tokens)
+
+    found = [list(passing(text)) for text in texts]
     return {"text_key": [hashlib.md5(text).digest() for text in texts],
             **{name: [[line[i] for line in lines] for lines in found] for i, name in enumerate(("place", "n_tokens", "leaf", "line"))}}
 
 
-def parsed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per line: ``id``, ``text_key``, ``place``, ``n_tokens``, ``leaf`` and ``line`` (its tokens, space-joined)."""
+def parsed_lines(docs: DataFrame, id_col: str, text_col: str, leaves: DataFrame) -> DataFrame:
+    """One row per line of the given leaves: ``id``, ``text_key``, ``place``, ``n_tokens``, ``leaf`` and ``line`` (its tokens, space-joined)."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = map_texts(texts, "text", ["id"], LINES, split_lines).select(
+    shared = docs.sparkSession.sparkContext.broadcast(leaf_filter(leaves).tobytes())
+    lines = map_texts(texts, "text", ["id"], LINES, lambda held: split_lines(held, shared.value)).select(
         "id", "text_key", F.inline(F.arrays_zip("place", "n_tokens", "leaf", "line")))
-    return lines.withColumn("line", F.col("line").cast("string"))
+    return lines.join(leaves, "leaf", "left_semi").withColumn("line", F.col("line").cast("string"))
 
 
 def possible_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,12 +168,7 @@ def recurring_lines(lines: DataFrame, min_texts: int) -> DataFrame:
 
     Equal texts count once, so that copies of a document do not turn its lines into templates.
     """
-    # Most lines share their leaf with too few others to recur, and go no further.
-    text = F.xxhash64("text_key")
-    crowded = stored(lines.groupBy("leaf", "n_tokens").agg(F.count(F.lit(1)).alias("n"), F.min(text).alias("low"), F.max(text).alias("high"))
-                     .where((F.col("n") >= texts_needed("n_tokens", min_texts)) & (F.col("low") != F.col("high"))).select("leaf"),
-                     "crowded-leaves")
-    lines = (lines.join(crowded, "leaf", "left_semi").withColumn("verbatim", F.unhex(F.md5("line")))
+    lines = (lines.withColumn("verbatim", F.unhex(F.md5("line")))
              .withColumn("line", F.regexp_replace("line", TOKEN_WITH_DIGIT, FIELD.decode())))
     lines = stored(lines.withColumn("line_key", F.unhex(F.md5("line"))), "crowded-lines")
     templates = stored(line_templates(lines, min_texts), "templates")
@@ -155,7 +194,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     keeps its line, and so do its exact copies. A text that loses all its lines becomes empty;
     null stays null.
     """
-    lines = stored(parsed_lines(docs, id_col, text_col), "lines")
+    leaves = stored(crowded_leaves(docs, text_col, min_texts).distinct(), "crowded-leaves")
+    lines = parsed_lines(docs, id_col, text_col, leaves)
     dropped = (recurring_lines(lines, min_texts).groupBy(F.col("text_key").alias("dropped_from"))
                .agg(F.collect_set("place").alias("dropped_places")))
     dropped = stored(dropped, "dropped-lines")
