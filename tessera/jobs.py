@@ -21,6 +21,7 @@ from tessera.plans import recommend
 from tessera.plans import samples
 from tessera.plans import squads
 from tessera.plans import ticks
+from tessera.streaming import arrivals
 from tessera.streaming import feed as feed_streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -73,6 +74,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "feed_rating_stream_ingest": feed_streams.feed_rating_stream_ingest,
     "movie_daily_counts_stream": feed_streams.movie_daily_counts_stream,
     "feed_rating_error_stream": feed_streams.feed_rating_error_stream,
+    "rating_sessions_stream": arrivals.rating_sessions_stream,
+    "legacy_topic_overlap_stream": arrivals.legacy_topic_overlap_stream,
     "als_holdout_rmse": recommend.als_holdout_rmse,
     "als_tuning_grid": recommend.als_tuning_grid,
     "als_test_report": recommend.als_test_report,
