@@ -97,6 +97,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "article_label_encoding": articles.article_label_encoding,
     "article_tsv_lines": articles.article_tsv_lines,
     "article_tokens": articles.article_tokens,
+    "article_words": articles.article_words,
     "article_term_frequencies": articles.article_term_frequencies,
     "topic_article_counts": articles.topic_article_counts,
     "topic_keywords": articles.topic_keywords,

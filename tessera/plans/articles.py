@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.tokens import tokenize
 from tessera.operators.guards import fail_unless
 from tessera.operators.metrics import holdout_summary
+from tessera.operators.segment import cut_runs, learn_words, text_runs
 from tessera.operators.splits import DEFAULT_SEED, with_random_split
 from tessera.session import fresh_path
 from tessera.sinks.files import write_lines, write_table
@@ -130,6 +131,15 @@ def article_tokens(spark: SparkSession, root: str) -> DataFrame:
     return articles.select("article_id", tokenize("body").alias("tokens"))
 
 
+def article_words(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Every article with a body as an array of words. Which characters form words is learned from the articles; the
+    word list with its counts is stored at ``path`` (default: a new folder), so that new articles can be cut alike."""
+    articles = read_table(spark, root, "articles").where(F.col("body").isNotNull())
+    words = learn_words(articles, "body")
+    write_table(spark.createDataFrame(list(words.items()), "word string, n bigint"), path or fresh_path(spark, "article_word_list"))
+    return articles.select("article_id", cut_runs(text_runs("body"), words).alias("words"))
+
+
 def article_term_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each term in each article."""
     terms = article_tokens(spark, root).select("article_id", F.explode("tokens").alias("term"))
