@@ -135,9 +135,10 @@ def learn_words(texts: DataFrame, text: str, refinements: int = REFINEMENTS, max
     """
     found = texts.select(F.explode(text_runs(text)).alias("run")).where(~F.col("run").rlike("^[A-Za-z0-9]"))
     runs = found.groupBy("run").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Read for the words, for their characters and for their neighbours.
+    strings = count_strings(runs, LONGEST + 1).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         total = runs.agg(F.sum(F.col("n") * F.length("run"))).first()[0] or 1
-        strings = count_strings(runs, LONGEST + 1)
         candidates = varied_words(paying_words(strings.where(F.length("word") <= LONGEST), total), strings, VARIETY)
         words = own_words(collected(candidates.orderBy(F.col("saved").desc(), "word").limit(max_words)), total)
         for _ in range(refinements):
@@ -146,4 +147,5 @@ def learn_words(texts: DataFrame, text: str, refinements: int = REFINEMENTS, max
             words = own_words(counts, sum(counts.values()) or 1)
         return words
     finally:
+        strings.unpersist()
         runs.unpersist()
