@@ -87,6 +87,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "rating_report_subtotals": audiences.rating_report_subtotals,
     "ratings_with_members": audiences.ratings_with_members,
     "movie_audience_growth": audiences.movie_audience_growth,
+    "member_activity_forecast": audiences.member_activity_forecast,
     "tick_line_quality": ticks.tick_line_quality,
     "tick_cells_export": ticks.tick_cells_export,
     "tick_row_key_collisions": ticks.tick_row_key_collisions,

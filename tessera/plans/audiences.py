@@ -4,11 +4,14 @@ over time, and tables laid out for joins by user."""
 from __future__ import annotations
 
 import uuid
+from datetime import date, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.calendar import utc_month
+from tessera.functions.calendar import SECONDS_PER_DAY, utc_month
+from tessera.operators.activity import activity_before, activity_scores, fit_activity, month_number
 from tessera.plans.movies import movie_genres
 from tessera.plans.ratings import rated_rows
 from tessera.session import fresh_path
@@ -120,3 +123,20 @@ def movie_audience_growth(spark: SparkSession, root: str, path: str | None = Non
     # United summaries are estimated by another formula, so the first month takes the same figure for both.
     own = F.when(F.col("place") == 1, F.col("to_date")).otherwise(F.hll_sketch_estimate("raters"))
     return grown.select("movie_id", "month", own.alias("raters"), F.col("to_date").alias("raters_to_date"))
+
+
+def member_activity_forecast(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """How likely each user was to rate in the latest month, judged from the months before it, and whether they did.
+
+    The model learns from the month before and is kept at ``path`` (default: a new folder), from where it can score
+    later months too. There are no rows if nobody had rated before the month it learns from.
+    """
+    ratings = read_table(spark, root, "ratings").select("user_id", "ts")
+    newest = ratings.agg(F.max("ts")).first()[0]
+    latest = month_number(date(1970, 1, 1) + timedelta(days=(newest or 0) // SECONDS_PER_DAY))
+    past = activity_before(ratings, latest - 1)
+    if newest is None or past.isEmpty():
+        return spark.createDataFrame([], "user_id long, score double, active boolean")
+    path = path or fresh_path(spark, "activity_model")
+    fit_activity(past).save(path)
+    return activity_scores(activity_before(ratings, latest), PipelineModel.load(path))
