@@ -4,7 +4,9 @@ A fingerprint has one bit for each bit of the hashes of the text's word shingles
 than half of them have it set. Similar texts get fingerprints that differ in few bits.
 
 To find fingerprints within a radius of r bits, the 64 bits are cut into r + 2 blocks. Two such
-fingerprints agree in two blocks at least, so they meet in the bucket of these two. Within a
+fingerprints agree in two blocks at least, so they meet in the bucket of these two. A bucket with
+very many fingerprints is cut in the same way by the bits that its fingerprints do not share yet, so
+that its rows are copied a fixed number of times, however many there are. Within a
 bucket they are compared bit-sliced: one machine word holds the same bit of 64 fingerprints, and
 counters built from such words count the differing bits of 64 pairs at once. Words in which all
 pairs are beyond the radius are given up early.
@@ -13,6 +15,7 @@ pairs are beyond the radius are given up early.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -31,7 +34,7 @@ BITS = 64
 SHINGLE_WORDS = 3
 RADIUS = 2
 HASH_SEED = 42
-BUCKET_PART = 16_384  # fingerprints of a bucket that one task compares with the whole bucket
+LARGE_BUCKET = 16_384  # fingerprints; larger buckets are cut into smaller ones
 COMPARED_AT_ONCE = 1 << 18
 ALL = np.uint64(0xFFFF_FFFF_FFFF_FFFF)
 FINGERPRINT = T.StructType([T.StructField("fingerprint", T.LongType())])
@@ -80,11 +83,11 @@ def beyond(counters: list[np.ndarray], over: np.ndarray, radius: int) -> np.ndar
     return above
 
 
-def close_pairs(group: np.ndarray, value: np.ndarray, asks: np.ndarray, radius: int = RADIUS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_pairs(group: np.ndarray, value: np.ndarray, radius: int = RADIUS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows of the same group whose values differ in ``radius`` bits or fewer.
 
-    Rows are sorted by ``group``. Each row with ``asks`` is compared with the rows before it in
-    its group; row numbers of the pairs are returned block by block.
+    Rows are sorted by ``group``. Each row is compared with the rows before it in its group; row
+    numbers of the pairs are returned block by block.
     """
     first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
     sizes = np.diff(np.r_[first, len(group)])
@@ -100,7 +103,7 @@ def close_pairs(group: np.ndarray, value: np.ndarray, asks: np.ndarray, radius:
         ones = np.zeros(len(row_at), np.uint8)
         ones[lane] = value >> np.uint64(bit) & np.uint64(1)
         planes.append(np.packbits(ones, bitorder="little").view(np.uint64))
-    asking = np.flatnonzero(asks & (place > 0))
+    asking = np.flatnonzero(place > 0)
     n_words = place[asking] // BITS + 1
     ends = np.cumsum(n_words)
     for start in range(0, int(ends[-1]) if len(ends) else 0, COMPARED_AT_ONCE):
@@ -131,30 +134,21 @@ def close_pairs(group: np.ndarray, value: np.ndarray, asks: np.ndarray, radius:
 
 
 def compare_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Close pairs of each bucket. Rows come sorted by bucket and part; a bucket that goes on in the
-    next batch waits for it.
-
-    The parts of a bucket share out its rows by their place, so each part puts them in the same
-    order first: by fingerprint, as rows arrive in any order.
-    """
+    """Close pairs of each bucket. Rows come sorted by bucket; a bucket that goes on in the next
+    batch waits for it."""
     def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        bucket, part, parts, value = (rows.column(c).to_numpy() for c in ("bucket", "part", "parts", "fingerprint"))
+        bucket, value = (rows.column(c).to_numpy() for c in ("bucket", "fingerprint"))
         if len(value):
-            group = np.cumsum(np.r_[0, (bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])])
-            value = value[np.lexsort((value, group))]
-            place = np.arange(len(group)) - np.searchsorted(group, group)
-            for a, b in close_pairs(group, value.view(np.uint64), place % parts == part, radius):
+            for a, b in close_pairs(bucket, value.view(np.uint64), radius):
                 yield pa.RecordBatch.from_arrays([pa.array(value[a]), pa.array(value[b])], ["a", "b"])
 
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        bucket, part = batch.column("bucket").to_numpy(), batch.column("part").to_numpy()
-        cut = int(np.flatnonzero((bucket != bucket[-1]) | (part != part[-1]))[-1]) + 1 if (
-            (bucket != bucket[-1]) | (part != part[-1])).any() else 0
-        last = waiting[-1].slice(waiting[-1].num_rows - 1).to_pydict() if waiting else None
-        if last and (last["bucket"][0], last["part"][0]) != (bucket[-1], part[-1]) or cut:
+        bucket = batch.column("bucket").to_numpy()
+        cut = int(np.searchsorted(bucket, bucket[-1]))
+        if cut or waiting and waiting[-1].column("bucket")[-1].as_py() != bucket[-1]:
             yield from pairs(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
             waiting = []
         waiting.append(batch.slice(cut))
@@ -162,26 +156,47 @@ def compare_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[
         yield from pairs(pa.Table.from_batches(waiting))
 
 
+def finer_masks(mask: int, radius: int) -> list[int]:
+    """``mask`` with two of ``radius`` + 2 blocks of the bits that it lacks, in every way to choose them."""
+    free = [bit for bit in range(BITS) if not mask >> bit & 1]
+    edges = [len(free) * i // (radius + 2) for i in range(radius + 3)]
+    blocks = [sum(1 << bit for bit in free[start:end]) for start, end in zip(edges, edges[1:])]
+    return [mask | a | b for a, b in combinations(blocks, 2)]
+
+
+def in_buckets(rows: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """``fingerprint``, ``mask`` and ``bucket`` of every row, once for each finer mask of its ``mask``.
+
+    Fingerprints of a bucket agree in all bits of its mask. ``masks`` are those that occur in ``rows``.
+    """
+    finer = {m: [np.uint64(f).astype(np.int64).item() for f in finer_masks(m % (1 << BITS), radius)] for m in masks}
+    table = rows.sparkSession.createDataFrame([(m, f) for m in masks for f in finer[m]], "mask long, finer long")
+    # A few masks, whatever the number of rows.
+    return rows.join(F.broadcast(table), "mask").select("fingerprint", F.col("finer").alias("mask")).withColumn(
+        "bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+
+
 def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All pairs ``a``, ``b`` of distinct fingerprints that differ in ``radius`` bits or fewer.
 
     ``distinct`` has the column ``fingerprint`` without repeats. A pair may appear more than
-    once. A bucket with very many fingerprints is shared out: each task compares a part of them
-    with all of the bucket.
+    once. Buckets of more than ``LARGE_BUCKET`` fingerprints are cut again until none is left; with
+    every cut fewer bits can differ, which bounds how many distinct fingerprints a bucket can have.
     """
-    edges = [BITS * i // (radius + 2) for i in range(radius + 3)]
-    masks = [sum(1 << bit for k in pair for bit in range(edges[k], edges[k + 1])) for pair in combinations(range(radius + 2), 2)]
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    keys = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
-                     for i, m in enumerate(signed)])
-    keyed = distinct.select("fingerprint", F.inline(keys)).select("fingerprint", F.xxhash64("mask", "bits").alias("bucket"))
-    shared = stored(keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "buckets")
-    parts = F.ceil(F.col("n") / BUCKET_PART).cast("int")
-    spread = (keyed.join(shared, "bucket").withColumn("parts", parts)
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("bucket", "part", "parts", "fingerprint")
-              .repartition("bucket", "part").sortWithinPartitions("bucket", "part"))
-    return spread.mapInArrow(lambda batches: compare_buckets(batches, radius), "a long, b long")
+    keyed = in_buckets(distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], radius)
+    ready = []
+    while True:
+        shared = stored(keyed.groupBy("bucket", "mask").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "buckets")
+        large = (F.col("n") > LARGE_BUCKET) & (F.bit_count("mask") <= BITS - radius - 2)
+        ready.append(keyed.join(shared.where(~large).select("bucket"), "bucket").select("bucket", "fingerprint"))
+        masks = [r.mask for r in shared.where(large).select("mask").distinct().collect()]
+        if not masks:
+            break
+        crowded = keyed.join(shared.where(large).select("bucket"), "bucket").select("fingerprint", "mask")
+        # Two masks can have a finer one in common.
+        keyed = stored(in_buckets(crowded, masks, radius).distinct(), "large-buckets")
+    sorted_rows = reduce(DataFrame.unionByName, ready).repartition("bucket").sortWithinPartitions("bucket")
+    return sorted_rows.mapInArrow(lambda batches: compare_buckets(batches, radius), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -135,20 +135,47 @@ def test_close_fingerprints_are_all_found(spark):
     assert got == want
 
 
-def test_parts_of_a_bucket_miss_no_pair_in_any_row_order(spark, monkeypatch):
-    draw = random.Random(8)
+def crowded_values(seed: int, changed_bits: int, n: int) -> list[int]:
+    """Distinct fingerprints that differ from a common one in up to two of its lowest bits."""
+    draw = random.Random(seed)
     centre = draw.getrandbits(62)
-    values = sorted({centre ^ sum(1 << b for b in draw.sample(range(62), draw.randint(0, 2))) for _ in range(150)})
-    want = {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 2}
-    found = set()
-    for part in range(4):
-        rows = [{"bucket": 7, "part": part, "parts": 4, "fingerprint": v} for v in draw.sample(values, len(values))]
-        for pairs in simhash.compare_buckets(iter([pa.RecordBatch.from_pylist(rows[:70]), pa.RecordBatch.from_pylist(rows[70:])]), 2):
-            found |= {tuple(sorted(p.values())) for p in pairs.to_pylist()}
-    assert found == want
-    monkeypatch.setattr(simhash, "BUCKET_PART", 16)
+    return sorted({centre ^ sum(1 << b for b in draw.sample(range(changed_bits), draw.randint(0, 2))) for _ in range(n)})
+
+
+def close(values: list[int]) -> set[tuple[int, int]]:
+    return {(a, b) for i, a in enumerate(values) for b in values[i + 1:] if (a ^ b).bit_count() <= 2}
+
+
+def test_large_buckets_miss_no_pair_in_any_row_order(spark, monkeypatch):
+    draw, values = random.Random(8), crowded_values(8, 62, 150)
+    for cut in (1, 70, 149):
+        rows = [{"bucket": 7, "fingerprint": v} for v in draw.sample(values, len(values))]
+        rows = [{"bucket": 3, "fingerprint": values[0]}, *rows, {"bucket": 9, "fingerprint": values[0]}]
+        batches = [pa.RecordBatch.from_pylist(rows[:cut]), pa.RecordBatch.from_pylist(rows[cut:])]
+        assert {tuple(sorted(p.values())) for pairs in simhash.compare_buckets(iter(batches), 2) for p in pairs.to_pylist()} == close(values)
+    monkeypatch.setattr(simhash, "LARGE_BUCKET", 16)
     shuffled = spark.createDataFrame([(v,) for v in draw.sample(values, len(values))], "fingerprint long").repartition(5)
-    assert {tuple(sorted(r)) for r in fingerprint_links(shuffled).collect()} == want
+    assert {tuple(sorted(r)) for r in fingerprint_links(shuffled).collect()} == close(values)
+
+
+def test_rows_of_a_large_bucket_are_copied_a_fixed_number_of_times(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "LARGE_BUCKET", 100)
+    values = crowded_values(3, 30, 3000)
+    assert len(values) > 400  # the upper half of the bits is the same in all of them
+    sent = spark.sparkContext.accumulator(0)
+    real = simhash.compare_buckets
+
+    def counted(batches, radius):
+        def seen():
+            for batch in batches:
+                sent.add(batch.num_rows)
+                yield batch
+        return real(seen(), radius)
+
+    monkeypatch.setattr(simhash, "compare_buckets", counted)
+    links = fingerprint_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"))
+    assert {tuple(sorted(r)) for r in links.collect()} == close(values)
+    assert 0 < sent.value <= 6 ** 3 * len(values)
 
 
 def test_groups_of_odd_documents(docs, none, rows):
