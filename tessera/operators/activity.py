@@ -67,7 +67,7 @@ def fit_activity(past: DataFrame) -> PipelineModel:
     return Pipeline(stages=[
         OneHotEncoder(inputCols=HISTORY, outputCols=codes, handleInvalid="keep", dropLast=False),
         VectorAssembler(inputCols=codes, outputCol="features"),
-        LogisticRegression(weightCol="users", regParam=1e-4),
+        LogisticRegression(weightCol="users", regParam=1e-4, maxIter=30),
     ]).fit(alike)
 
 
