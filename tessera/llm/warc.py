@@ -63,7 +63,7 @@ def record_text(written: str) -> Column:
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
-        F.concat(F.lit(f"WARC-Record-ID: <{RECORD_ID}"), F.col("page_id"), F.lit(">")),
+        F.concat(F.lit("WARC-Record-ID: <"), F.coalesce(F.concat(F.lit(RECORD_ID), "page_id"), F.concat(F.lit("urn:uuid:"), F.uuid())), F.lit(">")),
         F.lit(f"WARC-Date: {written}"),
         F.when(url != "", F.concat(F.lit("WARC-Target-URI: "), url)),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "payload_digest"),
@@ -81,7 +81,8 @@ def write_archives(pages: DataFrame, target: str, id_col: str = "page_id", url_c
 
     Payloads are written in UTF-8; null counts as empty. Pages below ``min_bytes`` always keep
     their payload. An archive has at most ``FILE_BYTES`` of payloads or a single record. Ids are
-    expected to be unique; a repeated row writes its record again. ``written`` is the date in the
+    expected to be unique; a repeated row writes its record again. A page without an id keeps its payload, gets a
+    record id of its own, and is read back without an id. ``written`` is the date in the
     records (default: now).
     """
     date = (written or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -123,9 +124,9 @@ def parse_archive(archive: io.BytesIO) -> Iterator[dict]:
         archive.read(len(RECORD_END))
         read_head(block)
         page = re.compile(f"<{RECORD_ID}(-?[0-9]+)>")
-        refers_to = page.fullmatch(fields.get("warc-refers-to", ""))
+        page_id, refers_to = (page.fullmatch(fields.get(name, "")) for name in ("warc-record-id", "warc-refers-to"))
         yield {
-            "page_id": int(page.fullmatch(fields["warc-record-id"])[1]), "url": fields.get("warc-target-uri"),
+            "page_id": int(page_id[1]) if page_id else None, "url": fields.get("warc-target-uri"),
             "record_type": fields["warc-type"], "refers_to": int(refers_to[1]) if refers_to else None,
             "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:"),
             "payload": None if fields["warc-type"] == "revisit" else block.read(),

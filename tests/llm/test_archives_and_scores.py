@@ -30,6 +30,15 @@ def test_archives_give_every_page_back(spark, scratch):
     assert read_archives(spark, f"{scratch}/empty").count() == 0
 
 
+def test_pages_without_an_id_keep_their_payload(spark, scratch):
+    large = "<p>text</p>" * 200
+    pages = [(None, "http://a", large), (None, "http://b", large), (4, "http://c", large), (3, None, large), (None, None, None)]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/nameless")
+    found = resolve_revisits(read_archives(spark, f"{scratch}/nameless")).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in found) == [
+        (0, 0, "response", None), (0, len(large), "response", None), (0, len(large), "response", None), (3, len(large), "revisit", 4), (4, len(large), "response", None)]
+
+
 def test_archives_of_large_pages_have_fewer_records(spark, scratch, monkeypatch):
     monkeypatch.setattr(warc, "FILE_BYTES", 200_000)
     monkeypatch.setattr(warc, "RECORDS_PER_FILE", 20)
