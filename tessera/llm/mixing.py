@@ -3,7 +3,8 @@
 Every source gets a budget of words. A source that is smaller than its budget is taken whole as
 often as it fits (complete epochs); what is left of the budget is filled by weighted sampling
 without replacement: every document draws an exponential key, scaled by its quality, and the
-documents with the smallest keys are taken until their sizes add up to the rest.
+documents with the smallest keys are taken until their sizes add up to the rest. The quality is the
+probability of a good document that the quality rules give, learned from the documents to mix.
 
 The sizes are summed in bins of the key first. Only the documents of the one bin in which a
 source's budget ends are put in order, so no task ever sorts a whole source.
@@ -17,20 +18,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.llm.quality import VoteModel, failed_base, fit_votes, with_signals
 from tessera.llm.storage import stored
-from tessera.llm.words import n_words
 from tessera.sources.tables import read_table
 
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 MAX_EPOCHS = 3
 BINS = 65_536
 SEED = 17
+LEAST_WEIGHT = 0.125  # of a bad document, so that no source lacks documents to fill its budget evenly
 
 
-def text_quality(text: str, size: str) -> Column:
-    """Sampling weight of a document, 0.5 to 1: lower for texts full of markup symbols."""
-    symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))
-    return F.greatest(F.lit(0.5), 1 - F.coalesce(F.try_divide(symbols, F.col(size)), F.lit(0.0)))
+def quality_weight(votes: VoteModel) -> Column:
+    """Sampling weight of a document, ``LEAST_WEIGHT`` to 1: its probability of being good, from the columns
+    of ``with_signals``. Documents that fail the base checks have the least weight."""
+    return F.when(failed_base(), LEAST_WEIGHT).otherwise(F.greatest(F.lit(LEAST_WEIGHT), F.round(votes.probability(), 3)))
 
 
 def sampling_key(row_id: Column, weight: Column, seed: int = SEED) -> Column:
@@ -40,7 +42,11 @@ def sampling_key(row_id: Column, weight: Column, seed: int = SEED) -> Column:
 
 
 def key_bin(key: str) -> Column:
-    return F.floor((1 - F.exp(-F.col(key))) * BINS).cast("int")
+    """Bins in the order of the keys. Whatever the weights of the documents, a bin holds few of them: the
+    place of a key is the mean of its ranks among draws with weights from the least one to 1."""
+    rates = [LEAST_WEIGHT, 2 * LEAST_WEIGHT, 4 * LEAST_WEIGHT, 1.0]
+    below = sum((1 - F.exp(-F.col(key) * rate) for rate in rates[1:]), 1 - F.exp(-F.col(key) * rates[0]))
+    return F.floor(below / len(rates) * BINS).cast("int")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS,
@@ -108,11 +114,9 @@ def with_copies(keyed: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.withColumn("copies", F.col("epochs") + F.coalesce(sampled, F.lit(False)).cast("int"))
 
 
-def sized_documents(docs: DataFrame, id_col: str, source_col: str, text_col: str) -> DataFrame:
-    """``id``, ``source``, ``size`` in words and sampling ``key`` of every document."""
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                        F.col(text_col).alias("text"), n_words(text_col).alias("size"))
-    return sized.select("id", "source", "size", sampling_key(F.col("id"), text_quality("text", "size")).alias("key"))
+def keyed_by_quality(signals: DataFrame, votes: VoteModel, row_id: str) -> DataFrame:
+    """Rows of ``with_signals`` with their sampling ``key``."""
+    return signals.withColumn("key", sampling_key(F.col(row_id), quality_weight(votes)))
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_epochs: int = MAX_EPOCHS,
@@ -120,20 +124,26 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, ma
     """The documents of the mix, with the columns of ``docs``: each as often as the mix takes it.
 
     Null and empty texts have size 0 and come along with the epochs and samples of their source.
-    Rows with the same id draw the same key and are taken together; null is a source like any
-    other. An empty table gives an empty mix.
+    Repeated rows draw the same key and are taken together; null is a source like any other. An
+    empty table gives an empty mix. The texts are read twice, once for the plan and once for the
+    mix, so that none is shuffled or stored.
     """
-    plan = mixing_plan(stored(sized_documents(docs, id_col, source_col, text_col), "sized"), weights, max_epochs)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                       F.col(text_col).alias("text"), n_words(text_col).alias("size"))
-    keyed = rows.select("row", "source", sampling_key(F.col("id"), text_quality("text", "size")).alias("key"))
+    names = [f"column{i}" for i in range(len(docs.columns))]
+    row_id, source, text = (names[docs.columns.index(c)] for c in (id_col, source_col, text_col))
+    renamed = docs.toDF(*names)
+    signals = stored(with_signals(renamed, [row_id, source], text), "mix-signals")
+    votes = fit_votes(signals)
+    sized = keyed_by_quality(signals, votes, row_id).select(F.col(source).alias("source"), F.col("n_words").alias("size"), "key")
+    plan = mixing_plan(stored(sized, "sized"), weights, max_epochs)
+    keyed = keyed_by_quality(with_signals(renamed, names, text), votes, row_id).select(*names, F.col(source).alias("source"), "key")
     taken = with_copies(keyed, plan).where("copies > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+    return taken.select(*names, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select(*names).toDF(*docs.columns)
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix takes of every document, next to its source's size and budget."""
-    sized = stored(sized_documents(read_table(spark, root, "documents"), "doc_id", "source", "text"), "sized")
+    signals = stored(with_signals(read_table(spark, root, "documents"), ["doc_id", "source"]), "mix-signals")
+    sized = stored(keyed_by_quality(signals, fit_votes(signals), "doc_id").select(
+        "doc_id", "source", F.col("n_words").alias("size"), "key"), "sized")
     return with_copies(sized, mixing_plan(sized)).select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

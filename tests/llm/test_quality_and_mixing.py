@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.mixing import mix_documents, source_targets
+from tessera.llm.mixing import LEAST_WEIGHT, key_bin, mix_documents, sampling_key, source_targets
 from tessera.llm.quality import SIGNAL_NAMES, keep_good_documents, text_signals
 from tests.llm.conftest import SCHEMA
 
@@ -76,3 +76,21 @@ def test_mix_comes_near_its_targets(spark, docs, none):
     assert all(abs(taken[s] - target) <= 11 for s, target in shared_out(dict(sizes)).items())
     assert sorted(map(str, mix_documents(docs).collect())) == sorted(map(str, mix_documents(docs.repartition(7)).collect()))
     assert mix_documents(none).columns == docs.columns and mix_documents(none).count() == 0
+
+
+def test_good_documents_are_taken_more_often(spark):
+    """Half of the texts are made up of words with symbols, which the quality rules hold for bad."""
+    prose = " ".join(f"word{j} and" for j in range(20))
+    junk = " ".join(f"w{j}$$$" for j in range(40))
+    rows = [(i, f"{'Story' if i % 2 else 'a$b'} n{i}x {prose if i % 2 else junk}", "en", "large" if i < 3000 else "small", None, None, None)
+            for i in range(3300)]
+    taken = Counter(r.doc_id % 2 for r in mix_documents(spark.createDataFrame(rows, SCHEMA)).where("source = 'large'").collect())
+    assert taken[1] > 1.3 * taken[0] > 0
+
+
+def test_no_bin_of_keys_is_crowded(spark):
+    for weight in (LEAST_WEIGHT, 0.4, 1.0):
+        keys = spark.range(200_000).select(sampling_key(F.col("id"), F.lit(weight)).alias("key"))
+        bins = keys.select(F.floor(key_bin("key") / 256).alias("bin"), "key").groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("low"))
+        found = bins.orderBy("bin").collect()
+        assert max(r.n for r in found) < 200_000 * 6 / 256 and [r.low for r in found] == sorted(r.low for r in found)
