@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,10 +169,12 @@ def in_buckets(rows: DataFrame, masks: list[int], radius: int) -> DataFrame:
 
     Fingerprints of a bucket agree in all bits of its mask. ``masks`` are those that occur in ``rows``.
     """
-    finer = {m: [np.uint64(f).astype(np.int64).item() for f in finer_masks(m % (1 << BITS), radius)] for m in masks}
-    table = rows.sparkSession.createDataFrame([(m, f) for m in masks for f in finer[m]], "mask long, finer long")
-    # A few masks, whatever the number of rows.
-    return rows.join(F.broadcast(table), "mask").select("fingerprint", F.col("finer").alias("mask")).withColumn(
+    def long(mask: int) -> Column:
+        return F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask).cast("long")
+
+    finer = F.create_map(*[part for m in masks for part in (
+        F.lit(m).cast("long"), F.array(*map(long, finer_masks(m % (1 << BITS), radius))))])
+    return rows.select("fingerprint", F.explode(F.element_at(finer, F.col("mask"))).alias("mask")).withColumn(
         "bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
 
 
