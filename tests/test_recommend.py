@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -196,3 +198,20 @@ def test_newcomer_lists_hold_new_movies_only(spark, root):
     assert lists.join(known.where("rating is not null"), "user_id", "left_semi").count() == 0
     assert lists.join(spark.read.parquet(f"{root}/movies.parquet"), "movie_id", "left_anti").count() == 0
     assert lists.groupBy("user_id").agg(F.max("rank").alias("top"), F.count(F.lit(1)).alias("n")).where("top != n or n > 10").count() == 0
+
+
+def test_fit_keeps_no_shuffle_files_of_earlier_iterations(spark):
+    rows = [(u, m, float((u * m) % 5 + 1)) for u in range(60) for m in range(u % 7, 40, 3)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double").persist()
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files_left(iterations: int) -> int:
+        spark._jvm.System.gc()  # files of other tests go first
+        time.sleep(2)
+        before = disk.getAllFiles().size()
+        fit_als(ratings, rank=2, max_iter=iterations, reg=0.1)
+        time.sleep(1)  # files are deleted in the background
+        return disk.getAllFiles().size() - before
+
+    few, many = files_left(2), files_left(8)
+    assert many <= few * 1.5
