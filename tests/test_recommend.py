@@ -215,3 +215,29 @@ def test_fit_keeps_no_shuffle_files_of_earlier_iterations(spark):
 
     few, many = files_left(2), files_left(8)
     assert many <= few * 1.5
+
+
+def test_scoring_stops_before_items_that_are_too_short():
+    """Every user's best movies are the longest ones, so that few of the others need a score."""
+    from tessera.operators import fold_in
+
+    rng = np.random.default_rng(5)
+    factors = rng.uniform(0.5, 1, size=(40_000, 4)).astype(np.float32) * np.linspace(5, 0.1, 40_000, dtype=np.float32)[:, None]
+    lengths = np.linalg.norm(factors.astype(float), axis=1)
+    order = np.argsort(-lengths)
+    factors, lengths, ids = factors[order], lengths[order], rng.permutation(40_000)
+    own = rng.uniform(0.5, 1, size=(9, 4))
+    seen = np.repeat(np.arange(9), 3000), np.concatenate([rng.choice(6000, 3000, replace=False) for _ in range(9)])
+    reads = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, key):
+            reads.append(key.stop if isinstance(key, slice) else 0)
+            return np.asarray(self)[key]
+
+    rows, places, scores = fold_in.best_of_block(own, seen, ids, factors.view(Watched), lengths, 10, np.float64)
+    want = own @ factors.T.astype(float)
+    want[seen] = -np.inf
+    for user in range(9):
+        assert places[rows == user].tolist() == np.lexsort((ids, -want[user]))[:10].tolist()
+    assert max(reads) < 30_000
