@@ -6,9 +6,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from tessera.operators.overlap import common_members
+from tessera.operators.overlap import common_members, lists_for_groups
 from tessera.plans import audiences, movies, ticks
 from tests.oracle import assert_same, duck_rows, spark_rows
 
@@ -36,6 +37,22 @@ def test_common_members_match_plain_counting(spark, chunk, block_members):
     assert common_members(pairs.where("false"), "s", "m").count() == 0
 
 
+@pytest.mark.parametrize("most_sets, pairs_of_task", [(4096, 50), (12, 50), (0, 50)])
+def test_common_members_of_few_and_of_many_sets(spark, most_sets, pairs_of_task):
+    rng = random.Random(most_sets)
+    members = {m: rng.sample(range(100, 130), rng.randrange(1, 25)) for m in range(50)}
+    pairs = spark.createDataFrame([(s, m) for m, sets in members.items() for s in sets], "s long, m long")
+    want = Counter(pair for sets in members.values() for pair in combinations(sorted(sets), 2))
+    got = {(r.a, r.b): r.n_common for r in common_members(pairs, "s", "m", 4, 7, 10, most_sets, pairs_of_task).collect()}
+    assert got == {pair: n for pair, n in want.items() if n >= 4}
+
+
+def test_members_are_sent_by_their_own_sets_however_many_there_are():
+    lists = pa.array([[3, 70_000, 400_000], [5, 6]], pa.list_(pa.int32()))
+    sent = lists_for_groups(lists, 1000)
+    assert sorted(sent.column(1).to_pylist()) == [[3, 70_000], [3, 70_000, 400_000], [5, 6]]
+
+
 def test_tables_by_user_join_without_moving_rows(spark, small_root):
     joined = audiences.ratings_with_members(spark, small_root, buckets=4)
     plan = joined._jdf.queryExecution().executedPlan().toString()
