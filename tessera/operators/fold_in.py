@@ -59,7 +59,7 @@ def best_of_block(own: np.ndarray, seen: tuple[np.ndarray, np.ndarray], ids: np.
     reach, rough = np.linalg.norm(own, axis=1), own.astype(np.float32)
     by_place = np.argsort(seen[1], kind="stable")
     seen_rows, seen_places = seen[0][by_place], seen[1][by_place]
-    slack = reach * (lengths[:1].sum() * own.shape[1] * 1e-6)  # single precision finds the candidates, double ranks them
+    slack = reach * (lengths[:1].sum() * own.shape[1] * 1e-6)  # rough scores find the candidates, exact ones rank them
     lowest = np.full(len(own), -np.inf)
     rows, places, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, precision)
     live = np.arange(len(own))
@@ -81,7 +81,7 @@ def best_of_block(own: np.ndarray, seen: tuple[np.ndarray, np.ndarray], ids: np.
         if not len(hits):
             continue
         row, place = live[hits // found.shape[1]], hits % found.shape[1] + start
-        exact = (own[row] * factors[place]).sum(axis=1).astype(precision)
+        exact = np.cumsum(own[row].astype(precision) * factors[place], axis=1, dtype=precision)[:, -1]  # added up in order, as Spark does
         rows, places, scores = np.append(rows, row), np.append(places, place), np.append(scores, exact)
         order = np.lexsort((ids[places], -scores, rows))
         rows, places, scores = rows[order], places[order], scores[order]
