@@ -8,10 +8,11 @@ cheapest path, where a word costs the bits that its frequency gives it.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A run of Han characters side by side, or a run of ASCII letters and digits, which is a word as it is.
@@ -72,17 +73,19 @@ def text_runs(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(RUN_PATTERN), F.lit(0))
 
 
-def cut_runs(runs: Column, counts: dict[str, int]) -> Column:
-    """Array of the words in the array ``runs``, by a word list with the ``counts`` of its words."""
+def cut_rows(rows: DataFrame, column: str, counts: dict[str, int]) -> DataFrame:
+    """``rows`` with the runs in the array ``column`` cut into words, by a word list with
+    the ``counts`` of its words."""
     bits, unlisted = word_bits(counts, sum(counts.values()) or 1)
-    shared = SparkSession.active().sparkContext.broadcast((bits, max(map(len, bits), default=1), unlisted))
+    shared = rows.sparkSession.sparkContext.broadcast((bits, max(map(len, bits), default=1), unlisted))
 
-    @F.pandas_udf("array<string>")
-    def cut(texts: pd.Series) -> pd.Series:
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         listed, longest, price = shared.value
-        return texts.map(lambda runs: [word for run in runs for word in cheapest_cut(run, listed, longest, price)])
+        for frame in frames:
+            words = frame[column].map(lambda runs: [word for run in runs for word in cheapest_cut(run, listed, longest, price)])
+            yield frame.assign(**{column: words})
 
-    return cut(runs)
+    return rows.mapInPandas(cut, rows.schema)
 
 
 def cheapest_cut(run: str, bits: dict[str, float], longest: int, unlisted: float) -> list[str]:
@@ -142,7 +145,7 @@ def learn_words(texts: DataFrame, text: str, refinements: int = REFINEMENTS, max
         candidates = varied_words(paying_words(strings.where(F.length("word") <= LONGEST), total), strings, VARIETY)
         words = own_words(collected(candidates.orderBy(F.col("saved").desc(), "word").limit(max_words)), total)
         for _ in range(refinements):
-            cut = runs.select("n", F.explode(cut_runs(F.array("run"), words)).alias("word"))
+            cut = cut_rows(runs.select("n", F.array("run").alias("word")), "word", words).select("n", F.explode("word").alias("word"))
             counts = collected(cut.groupBy("word").agg(F.sum("n").alias("n")))
             words = own_words(counts, sum(counts.values()) or 1)
         return words

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.tokens import tokenize
 from tessera.operators.guards import fail_unless
 from tessera.operators.metrics import holdout_summary
-from tessera.operators.segment import cut_runs, learn_words, text_runs
+from tessera.operators.segment import cut_rows, learn_words, text_runs
 from tessera.operators.splits import DEFAULT_SEED, with_random_split
 from tessera.session import fresh_path
 from tessera.sinks.files import write_lines, write_table
@@ -137,7 +137,7 @@ def article_words(spark: SparkSession, root: str, path: str | None = None) -> Da
     articles = read_table(spark, root, "articles").where(F.col("body").isNotNull())
     words = learn_words(articles, "body")
     write_table(spark.createDataFrame(list(words.items()), "word string, n bigint"), path or fresh_path(spark, "article_word_list"))
-    return articles.select("article_id", cut_runs(text_runs("body"), words).alias("words"))
+    return cut_rows(articles.select("article_id", text_runs("body").alias("words")), "words", words)
 
 
 def article_term_frequencies(spark: SparkSession, root: str) -> DataFrame:
