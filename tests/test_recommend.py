@@ -164,6 +164,22 @@ def test_hit_rate_of_popular_lists_matches_lists_built_in_full(spark, small_root
     assert row.popular_recall == pytest.approx(recall, abs=1e-8) and 0 <= row.model_hits <= row.n_liked
 
 
+def test_hit_rate_makes_lists_for_tested_users_only(spark, small_root, monkeypatch):
+    made = {}
+
+    def lists(*args, **kwargs):
+        made["lists"] = top_n_unseen(*args, **kwargs)
+        made["full"] = top_n_unseen(*args, n=kwargs["n"])
+        return made["lists"]
+
+    monkeypatch.setattr(recommend, "top_n_unseen", lists)
+    row = recommend.recommendation_hit_rate(spark, small_root).first()
+    some, full = (sorted(map(tuple, made[name].collect())) for name in ("lists", "full"))
+    users = {r[0] for r in some}
+    assert len(users) == row.n_users < len({r[0] for r in full})
+    assert some == [r for r in full if r[0] in users]
+
+
 def test_newcomers_are_placed_by_their_own_ratings(spark):
     from tessera.operators.fold_in import best_unseen, fold_in
 
