@@ -43,6 +43,14 @@ def test_reports_exact_under_skew(spark, skewed_root, query, sql):
     assert_same(query(spark, skewed_root), skewed_root, sql)
 
 
+def test_users_are_dealt_to_more_tasks_as_ratings_grow(spark, skewed_root, monkeypatch):
+    monkeypatch.setattr(movies, "RATINGS_OF_TASK", 2000)
+    report = movies.user_top_genres(spark, skewed_root)
+    rated = spark.read.parquet(os.path.join(skewed_root, "ratings.parquet")).where("rating IS NOT NULL").count()
+    assert report.rdd.getNumPartitions() == -(-rated // 2000)
+    assert_same(report, skewed_root, movies.USER_TOP_GENRES_SQL)
+
+
 def test_hot_movie_holds_a_third(spark, skewed_root):
     from pyspark.sql import functions as F
 
