@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.storage import stored
-from tessera.llm.word_bpe import SHORT_WAY, latin_pieces
+from tessera.llm.word_bpe import SHORT_WAY, byte_letters, latin_pieces
 from tessera.llm.words import SLICE_BYTES, map_texts, text_runs
 from tessera.session import fresh_path
 from tessera.sources.tables import read_table
@@ -191,25 +191,32 @@ class WordIds:
         self.library.no_padding()
         self.short_way = all(rules[name] == value for name, value in SHORT_WAY.items())
         self.marks = {t["content"]: t["id"] for t in rules["added_tokens"]}
+        # For pieces of the short way: they are normalised and split already, and come in byte letters.
+        self.merger = Tokenizer.from_str(json.dumps(rules | {name: None for name in ("normalizer", "pre_tokenizer", "truncation", "padding")}))
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
         self.width = "<u2" if self.library.get_vocab_size() < 1 << 16 else "<u4"
         self.pieces: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.width)
+    def ids(self, text: str, ready: bool = False) -> np.ndarray:
+        """Ids of a text, or of ``ready`` pieces of the short way with special tokens between them."""
+        library, text = (self.merger, text.encode().decode("latin-1").translate(self.letters)) if ready else (self.library, text)
+        return np.array(library.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.width)
 
-    def split(self, text: bytes) -> list[str]:
+    def split(self, text: bytes) -> tuple[list[str], bool]:
+        """Pieces of a text, and whether they come by the short way."""
         words = text.decode()
         marked = any(mark in words for mark in self.marks)
         if self.short_way and not marked and (pieces := latin_pieces(words)) is not None:
-            return pieces
-        return [word.decode() for word in text.split()]
+            return pieces, True
+        return [word.decode() for word in text.split()], False
 
-    def learn(self, pieces: set[str]) -> None:
-        """Encode the pieces not met before."""
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
+    def learn(self, pieces: set[str], ready: bool) -> None:
+        """Encode the pieces not met before; ``ready`` if all are pieces of the short way."""
         new = list(pieces.difference(self.pieces))
-        alone = [piece for piece in new if not self.marks or any(mark in piece for mark in self.marks)]
+        together = " ".join(new)
+        alone = new if not self.marks else []
+        if any(mark in together for mark in self.marks):
+            alone = [piece for piece in new if any(mark in piece for mark in self.marks)]
         for piece in alone:
             self.pieces[piece] = self.ids(piece).tobytes()
         new = [piece for piece in new if piece not in self.pieces] if alone else new
@@ -217,7 +224,7 @@ class WordIds:
         for i in range(0, len(new), PIECES_AT_ONCE):
             mark, mark_id = next(iter(self.marks.items()))
             some = new[i:i + PIECES_AT_ONCE]
-            ids = self.ids(mark.join(some))
+            ids = self.ids(mark.join(some), ready)
             ends = np.r_[np.flatnonzero(ids == mark_id), len(ids)]
             if len(ends) != len(some):
                 raise ValueError("the tokenizer does not keep its special tokens apart")
@@ -228,8 +235,12 @@ class WordIds:
 
     def joined(self, texts: Iterable[bytes]) -> list[bytes]:
         split = list(map(self.split, texts))
-        self.learn(set().union(*split))
-        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
+        kinds = {ready: set().union(*(pieces for pieces, short in split if short is ready)) for ready in (True, False)}
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces.clear()
+        for ready, pieces in kinds.items():
+            self.learn(pieces, ready)
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces, _ in split]
 
     def encode(self, texts: list[bytes], end_id: int) -> dict[str, list]:
         """Number of ids and ids (16 bits each if they fit, else 32) of whole texts, each followed by

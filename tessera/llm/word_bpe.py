@@ -43,7 +43,7 @@ SHORT_WAY = {
 LATIN = re.compile("[\0-\u012f\u0131-\u017f]*")
 NUMBERS, BLANKS = "0-9²³¹¼½¾", "\x09-\x0d\x20\x85\xa0"
 LETTERS = "a-zªµºß-öø-\u017f"
-LATIN_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{LETTERS}{NUMBERS}{BLANKS}]+")
+LATIN_PIECES = re.compile(f"[{LETTERS}]+|[{NUMBERS}]|'(?:s|t|re|ve|m|ll|d)|[^{LETTERS}{NUMBERS}{BLANKS}]+")
 ENCODED = T.StructType([
     T.StructField("n_tokens", T.LongType()),
     T.StructField("ids_sha256", T.StringType()),

@@ -54,6 +54,16 @@ def test_documents_come_back_from_the_files(spark, docs, rows, none, library, sc
     assert read_token_shards(spark, f"{scratch}/empty").count() == 0
 
 
+def test_latin_pieces_are_merged_without_normalising_them_again(library):
+    # Made-up texts with accents, byte letters of two bytes, contractions and numbers.
+    texts = ["L'Été d'ÀÇÉ it's we'll '' 'tis x²5 naïve\u00a0Straße", "ŁÓDŹ ſ µm «quoted» $3.50 I'D", ""]
+    encoder = load_word_ids()
+    encoder.build()
+    encoder.library = object()
+    got = [np.frombuffer(ids, encoder.width).tolist() for ids in encoder.encode([t.encode() for t in texts], 2)["token_ids"]]
+    assert got == [library.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+
+
 def test_checksums_of_all_documents(spark, root, library, scratch):
     from tessera.llm.token_shards import document_token_shards
     from tessera.sources.tables import read_table
