@@ -136,7 +136,8 @@ def article_words(spark: SparkSession, root: str, path: str | None = None) -> Da
     word list with its counts is stored at ``path`` (default: a new folder), so that new articles can be cut alike."""
     articles = read_table(spark, root, "articles").where(F.col("body").isNotNull())
     words = learn_words(articles, "body")
-    write_table(spark.createDataFrame(list(words.items()), "word string, n bigint"), path or fresh_path(spark, "article_word_list"))
+    listed = pa.table([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
+    write_table(spark.createDataFrame(listed), path or fresh_path(spark, "article_word_list"))
     return cut_rows(articles.select("article_id", text_runs("body").alias("words")), "words", words)
 
 

@@ -73,6 +73,28 @@ def test_string_counts(spark):
     assert {row.word: row.n for row in got} == want
 
 
+def test_rare_strings_are_left_out_before_the_shuffle(spark):
+    """Only recurring strings are kept, with exact counts wherever the batches of a task end."""
+    runs = [("山水山水花", 1), ("花山水", 1), ("水", 2), ("𠀀花", 1)]
+    counts, first, last = Counter(), Counter(), Counter()
+    for run, n in runs:
+        for start, end in itertools.combinations(range(len(run) + 1), 2):
+            if end - start <= 4:
+                counts[run[start:end]] += n
+                first[run[start:end]] += n * (start == 0)
+                last[run[start:end]] += n * (end == len(run))
+    want = {(word, n, first[word], last[word]) for word, n in counts.items() if n > 1 or len(word) == 1}
+    rows = spark.createDataFrame(runs, "run string, n bigint")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        for size in (1, 2, 3, 10_000):
+            spark.conf.set(setting, size)
+            assert set(map(tuple, count_strings(rows, 4, least=2).collect())) == want
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_finds_planted_words_and_handles_odd_texts(spark, scratch):
     """Texts made up for the test: two fixed words among single characters in random order, and odd bodies."""
     draw = random.Random(5)
