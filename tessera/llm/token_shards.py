@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import json
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ SHARD_TOKENS = 1 << 22
 END_ID = 2
 PIECES_AT_ONCE = 2000
 CACHED_PIECES = 1_000_000
+# Ids that are moved together between planes; their places fit a processor's cache.
+NEAR = 1 << 16
 ENCODED = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType())])
 
 
@@ -86,7 +90,8 @@ class WaveletMatrix:
         for shift in reversed(range(int(ids.max()).bit_length() if size else 0)):
             bits = (ids & ids.dtype.type(1 << shift)).astype(bool)
             planes.append(Plane.of(bits))
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([ids[i:i + NEAR].take(np.flatnonzero(side[i:i + NEAR]))
+                                  for side in (~bits, bits) for i in range(0, size, NEAR)])
         return cls(size, planes)
 
     def ids(self) -> np.ndarray:
@@ -94,9 +99,12 @@ class WaveletMatrix:
         ids = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for shift, plane in enumerate(reversed(self.planes)):
             bits, moved = plane.bits(), ids
-            ids = np.empty_like(moved)
-            ids[~bits] = moved[: plane.zeros]
-            ids[bits] = moved[plane.zeros:] | ids.dtype.type(1 << shift)
+            ids, at = np.empty_like(moved), 0
+            for side, high in ((~bits, 0), (bits, 1 << shift)):
+                for i in range(0, self.size, NEAR):
+                    places = np.flatnonzero(side[i:i + NEAR])
+                    ids[i:i + NEAR][places] = moved[at:at + len(places)] | ids.dtype.type(high)
+                    at += len(places)
         return ids.astype("<u4")
 
     def access(self, places: np.ndarray) -> np.ndarray:
@@ -195,7 +203,7 @@ class WordIds:
         self.merger = Tokenizer.from_str(json.dumps(rules | {name: None for name in ("normalizer", "pre_tokenizer", "truncation", "padding")}))
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
         self.width = "<u2" if self.library.get_vocab_size() < 1 << 16 else "<u4"
-        self.pieces: dict[str, bytes] = {}
+        self.clear()
 
     def ids(self, text: str, ready: bool = False) -> np.ndarray:
         """Ids of a text, or of ``ready`` pieces of the short way with special tokens between them."""
@@ -210,37 +218,58 @@ class WordIds:
             return pieces, True
         return [word.decode() for word in text.split()], False
 
-    def learn(self, pieces: set[str], ready: bool) -> None:
-        """Encode the pieces not met before; ``ready`` if all are pieces of the short way."""
-        new = list(pieces.difference(self.pieces))
+    def clear(self) -> None:
+        """Forget all pieces. Each has a number, in the order in which they are met; ``starts`` and ``sizes`` tell where the
+        ids of a number stand in ``known``."""
+        self.numbers: defaultdict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.known = np.zeros(0, self.width)
+        self.starts = self.sizes = np.zeros(0, np.int64)
+
+    def learn(self, new: list[str], ready: bool) -> None:
+        """Encode the pieces with the next numbers; ``ready`` if all are pieces of the short way."""
         together = " ".join(new)
-        alone = new if not self.marks else []
+        alone = np.full(len(new), not self.marks)
         if any(mark in together for mark in self.marks):
-            alone = [piece for piece in new if any(mark in piece for mark in self.marks)]
-        for piece in alone:
-            self.pieces[piece] = self.ids(piece).tobytes()
-        new = [piece for piece in new if piece not in self.pieces] if alone else new
-        size = np.dtype(self.width).itemsize
-        for i in range(0, len(new), PIECES_AT_ONCE):
+            alone = np.array([any(mark in piece for mark in self.marks) for piece in new])
+        sizes, parts = np.zeros(len(new), np.int64), []
+        for i in np.flatnonzero(alone):
+            parts.append(self.ids(new[i]))
+            sizes[i] = len(parts[-1])
+        others = np.flatnonzero(~alone)
+        for i in range(0, len(others), PIECES_AT_ONCE):
             mark, mark_id = next(iter(self.marks.items()))
-            some = new[i:i + PIECES_AT_ONCE]
-            ids = self.ids(mark.join(some), ready)
-            ends = np.r_[np.flatnonzero(ids == mark_id), len(ids)]
-            if len(ends) != len(some):
+            some = others[i:i + PIECES_AT_ONCE]
+            ids = self.ids(mark.join([new[j] for j in some]), ready)
+            ends = np.r_[-1, np.flatnonzero(ids == mark_id), len(ids)]
+            if len(ends) != len(some) + 1:
                 raise ValueError("the tokenizer does not keep its special tokens apart")
-            content, start = ids.tobytes(), 0
-            for piece, end in zip(some, ends.tolist()):
-                self.pieces[piece] = content[size * start:size * end]
-                start = end + 1
+            parts.append(ids[ids != mark_id])
+            sizes[some] = np.diff(ends) - 1
+        order = np.r_[np.flatnonzero(alone), others]
+        starts = np.zeros(len(new), np.int64)
+        starts[order] = len(self.known) + np.cumsum(sizes[order]) - sizes[order]
+        self.known = np.concatenate([self.known, *parts])
+        self.starts, self.sizes = np.r_[self.starts, starts], np.r_[self.sizes, sizes]
 
     def joined(self, texts: Iterable[bytes]) -> list[bytes]:
         split = list(map(self.split, texts))
-        kinds = {ready: set().union(*(pieces for pieces, short in split if short is ready)) for ready in (True, False)}
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
-        for ready, pieces in kinds.items():
-            self.learn(pieces, ready)
-        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces, _ in split]
+        if len(self.numbers) > CACHED_PIECES:
+            self.clear()
+        numbers = [np.zeros(0, np.int64)] * len(split)
+        for ready in (True, False):
+            met = len(self.numbers)
+            for i, (pieces, short) in enumerate(split):
+                if short is ready:
+                    numbers[i] = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
+            if len(self.numbers) > met:
+                self.learn(list(islice(self.numbers, met, None)), ready)
+        pieces = np.concatenate([np.zeros(0, np.int64), *numbers])
+        sizes = self.sizes[pieces]
+        ends = np.r_[0, np.cumsum(sizes)]
+        content = self.known[np.repeat(self.starts[pieces] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
+        borders = (ends[np.cumsum([0, *map(len, numbers)])] * self.known.itemsize).tolist()
+        return [content[start:end] for start, end in pairwise(borders)]
 
     def encode(self, texts: list[bytes], end_id: int) -> dict[str, list]:
         """Number of ids and ids (16 bits each if they fit, else 32) of whole texts, each followed by

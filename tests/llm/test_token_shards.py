@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tessera.llm import token_shards
 from tessera.llm.token_shards import WaveletMatrix, count_tokens, find_token, load_word_ids, read_token_shards, write_token_shards
 
 
@@ -64,6 +65,26 @@ def test_latin_pieces_are_merged_without_normalising_them_again(library):
     assert got == [library.encode(t, add_special_tokens=False).ids + [2] for t in texts]
 
 
+def test_ids_are_moved_in_blocks(monkeypatch):
+    monkeypatch.setattr(token_shards, "NEAR", 5)
+    ids = np.arange(64, dtype=np.uint16) * 37 % 50
+    matrix = WaveletMatrix.of(ids)
+    assert matrix.ids().tolist() == ids.tolist()
+    assert all(matrix.find(i).tolist() == np.flatnonzero(ids == i).tolist() for i in range(50))
+
+
+def test_pieces_keep_their_ids_when_met_again_or_forgotten(library, monkeypatch):
+    # Made-up texts of both kinds, Latin and other.
+    texts = ["one two one", "раз two", "", "two, three раз one"]
+    want = [library.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    encoder = load_word_ids()
+    for cached in (1000, 1000, 0):
+        monkeypatch.setattr(token_shards, "CACHED_PIECES", cached)
+        got = encoder.encode([t.encode() for t in texts], 2)["token_ids"]
+        assert [np.frombuffer(ids, encoder.width).tolist() for ids in got] == want
+    assert list(encoder.numbers.values()) == list(range(len(encoder.sizes)))
+
+
 def test_checksums_of_all_documents(spark, root, library, scratch):
     from tessera.llm.token_shards import document_token_shards
     from tessera.sources.tables import read_table
