@@ -44,3 +44,19 @@ def test_null_ratings_are_refused(spark):
     ratings = spark.createDataFrame([(1, 1, 5.0), (2, 1, None)], "user_id long, movie_id long, rating double")
     with pytest.raises(Exception, match="null"):
         fit_als(ratings, rank=2, max_iter=1)
+
+
+def test_tasks_of_a_fit_stay_small_as_ratings_grow(spark, monkeypatch):
+    rows = [(u, m, float((u * m) % 5 + 1)) for u in range(400) for m in range(u % 7, 40, 9)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    blocks = []
+    deal = factors.deal
+
+    def watched(*args):
+        blocks.append(deal(*args))
+        return blocks[-1]
+
+    monkeypatch.setattr(factors, "deal", watched)
+    monkeypatch.setattr(factors, "RATINGS_OF_TASK", 100)
+    fit_als(ratings, rank=2, max_iter=1, reg=0.1)
+    assert blocks[0].getNumPartitions() >= len(rows) / 100
